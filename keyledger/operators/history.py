@@ -73,6 +73,40 @@ def _batch_list(events: DataFrame, batches: DataFrame, seq: str) -> DataFrame:
     )
 
 
+def annotate_events(
+    events: DataFrame,
+    batches: DataFrame,
+    keys: Sequence[str] = ("key",),
+    values: Sequence[str] = ("total_amount",),
+    seq: str = "batch_seq",
+) -> DataFrame:
+    """Each event with its key's neighbours: one window pass, shuffled once by key.
+
+    Adds ``_prev_seq``/``_next_seq`` (the key's previous and next batch with
+    a line), ``_prev_<v>`` for each value column, ``_next_cum`` (first
+    cumulative batch after this one) and ``_prev_next_cum`` (the same for the
+    previous event), and ``_deleted_at``: the cumulative batch that deletes
+    the key after this event, before its next line, or NULL.
+    """
+    keys = list(keys)
+    lookup = _bounded_broadcast(next_cumulative(_batch_list(events, batches, seq), seq), MAX_BROADCAST_BATCHES)
+    by_key = Window.partitionBy(*keys).orderBy(seq)
+    ev = events.join(lookup, seq, "left")
+    ev = ev.select(
+        "*",
+        F.lag(seq).over(by_key).alias("_prev_seq"),
+        F.lead(seq).over(by_key).alias("_next_seq"),
+        F.lag("_next_cum").over(by_key).alias("_prev_next_cum"),
+        *[F.lag(v).over(by_key).alias(f"_prev_{v}") for v in values],
+    )
+    deleted = F.when(
+        F.col("_next_cum").isNotNull()
+        & (F.col("_next_seq").isNull() | (F.col("_next_cum") < F.col("_next_seq"))),
+        F.col("_next_cum"),
+    )
+    return ev.withColumn("_deleted_at", deleted)
+
+
 def _history_rows(
     events: DataFrame,
     batches: DataFrame,

@@ -82,9 +82,9 @@ def latest_with_deletes(ev: DataFrame, batches: DataFrame) -> DataFrame:
     return latest if last_cum is None else latest.where(F.col("batch_seq") >= F.lit(last_cum))
 
 
-def stamped(df: DataFrame, seq_col: str = "batch_seq") -> DataFrame:
-    """Rows as open table rows: trip columns, current, effectiveDate, no end."""
-    return B.stamp(df, F.col(seq_col)).select(*TABLE_COLUMNS)
+def stamped(df: DataFrame, seq_col: str = "batch_seq", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows as open table rows: trip columns, current, effectiveDate, no end (plus ``extra``)."""
+    return B.stamp(df, F.col(seq_col)).select(*TABLE_COLUMNS, *extra)
 
 
 def sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
