@@ -89,7 +89,7 @@ def annotate_events(
     the key after this event, before its next line, or NULL.
     """
     keys = list(keys)
-    lookup = _bounded_broadcast(next_cumulative(_batch_list(events, batches, seq), seq), MAX_BROADCAST_BATCHES)
+    lookup = next_cumulative(batches.select(seq, "cumulative"), seq)
     by_key = Window.partitionBy(*keys).orderBy(seq)
     ev = events.join(lookup, seq, "left")
     ev = ev.select(
@@ -115,17 +115,23 @@ def _history_rows(
     columns: Sequence[str],
     seq: str,
     extra: Sequence[str] = (),
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Window core: kept events with ``effectiveDate``, ``endDate``, ``current``.
 
     ``events`` hold one row per (keys, seq).  ``extra`` columns ride along
     unchanged on each row (for example a flag marking a pre-existing row).
+    ``lookup`` is the next-cumulative table; by default it is derived from
+    ``batches``, which must then list every sequence the events use.  A
+    batch list is small (one row per batch), so Spark's own size estimate
+    plans it as a broadcast.
     """
     keys = list(keys)
     payload = list(dict.fromkeys([*columns, *extra]))
     types = {f.name: f.dataType for f in events.schema.fields}
 
-    lookup = _bounded_broadcast(next_cumulative(_batch_list(events, batches, seq), seq), MAX_BROADCAST_BATCHES)
+    if lookup is None:
+        lookup = next_cumulative(batches.select(seq, "cumulative"), seq)
     by_key = Window.partitionBy(*keys).orderBy(seq)
     ev = events.join(lookup, seq, "left").withColumn("_next", F.lead(seq).over(by_key))
     marker: Column = F.when(
@@ -172,8 +178,9 @@ def build_history(
 
     ``events``: one row per (keys, seq), non-null keys (use
     :func:`keyledger.operators.batches.batch_unique`).  ``batches``: one row
-    per applied batch, ``seq`` and boolean ``cumulative``; a cumulative batch
-    without events still closes every open row.  ``columns``: value columns
+    per applied batch, ``seq`` and boolean ``cumulative``, covering every
+    sequence of the events; a cumulative batch without events still closes
+    every open row.  ``columns``: value columns
     in output order (default: tracked columns).  Output: keys, columns,
     ``current``, ``effectiveDate``, ``endDate``.
     """
@@ -222,8 +229,10 @@ def continue_history(
         .withColumn("_base", F.lit(True))
     )
     new_events = events.select(*keys, seq, *columns).withColumn("_base", F.lit(False))
+    seqs = _batch_list(base_events, batches, seq)
+    lookup = _bounded_broadcast(next_cumulative(seqs, seq), MAX_BROADCAST_BATCHES)
     rows = _history_rows(
-        base_events.unionByName(new_events), batches, keys, tracked, columns, seq, extra=["_base"]
+        base_events.unionByName(new_events), batches, keys, tracked, columns, seq, extra=["_base"], lookup=lookup
     )
     closings = rows.where(F.col("_base") & F.col("endDate").isNotNull()).select(
         *keys, F.col("effectiveDate").alias("_eff"), F.col("endDate").alias("_close")

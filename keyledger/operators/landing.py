@@ -33,11 +33,8 @@ _TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _unquote(field: Column) -> Column:
-    trimmed = F.trim(field)
-    return F.when(
-        (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"'),
-        F.substring(trimmed, F.lit(2), F.length(trimmed) - F.lit(2)),
-    ).otherwise(trimmed)
+    """Trim a field and remove one pair of enclosing double quotes."""
+    return F.regexp_replace(F.trim(field), r'^"(.*)"$', "$1")
 
 
 def batch_number(file_name: Column) -> Column:
@@ -55,36 +52,39 @@ def classify_lines(lines: DataFrame, header: str = BATCH_HEADER) -> DataFrame:
     """Parse and check every line; adds ``batch_seq``, typed fields and ``reason``.
 
     ``reason`` is NULL for an accepted line, ``'skipped'`` for blank and
-    header lines, and otherwise names the first failed rule.
+    header lines, and otherwise names the first failed rule.  Each step is
+    its own projection, so every intermediate value is computed once.
     """
-    text = clean_line(F.col("line"), F.col("line_no"))
-    parts = F.split(text, ",", -1)
-    raw = {
-        "key": _unquote(F.get(parts, 0)),
-        "ts": _unquote(F.get(parts, 1)),
-        "dist": _unquote(F.get(parts, 2)),
-        "amt": _unquote(F.get(parts, 3)),
-    }
-    staged = lines.select(
-        "file_name",
-        "line_no",
-        batch_number(F.col("file_name")).alias("batch_seq"),
-        text.alias("_text"),
-        F.size(parts).alias("_n"),
-        *[v.alias(f"_{k}") for k, v in raw.items()],
+    staged = (
+        lines.select(
+            "file_name",
+            "line_no",
+            batch_number(F.col("file_name")).alias("batch_seq"),
+            clean_line(F.col("line"), F.col("line_no")).alias("_text"),
+        )
+        .withColumn("_parts", F.split(F.col("_text"), ",", -1))
+        .select(
+            "*",
+            F.size("_parts").alias("_n"),
+            *[_unquote(F.get(F.col("_parts"), i)).alias(f"_{name}") for i, name in enumerate(("key", "ts", "dist", "amt"))],
+        )
+        .select(
+            "*",
+            F.when(F.col("_key") == "", F.lit(None).cast("long")).otherwise(F.col("_key").try_cast("long")).alias("_key_v"),
+            F.regexp_replace(F.col("_ts"), "T", " ").try_cast("timestamp_ntz").alias("_ts_v"),
+            F.col("_dist").try_cast("double").alias("_dist_v"),
+            ((F.col("_amt") == "") | (F.lower(F.col("_amt")) == "null")).alias("_amt_null"),
+        )
     )
-    key_ok = (F.col("_key") == "") | F.col("_key").rlike(_INT)
-    key_val = F.when(F.col("_key") == "", F.lit(None).cast("long")).otherwise(F.col("_key").try_cast("long"))
-    ts_val = F.regexp_replace(F.col("_ts"), "T", " ").try_cast("timestamp_ntz")
-    ts_ok = F.col("_ts").rlike(_TS) & ts_val.isNotNull()
+    key_ok = (F.col("_key") == "") | (F.col("_key").rlike(_INT) & F.col("_key_v").isNotNull())
+    ts_ok = F.col("_ts").rlike(_TS) & F.col("_ts_v").isNotNull()
     dist_ok = F.col("_dist").rlike(_NUM)
-    amt_null = (F.col("_amt") == "") | (F.lower(F.col("_amt")) == "null")
-    amt_ok = amt_null | F.col("_amt").rlike(_NUM)
+    amt_ok = F.col("_amt_null") | F.col("_amt").rlike(_NUM)
     reason = (
         F.when((F.trim(F.col("_text")) == "") | (F.col("_text") == F.lit(header)), "skipped")
         .when(F.col("batch_seq").isNull(), "no_batch_number")
         .when(F.col("_n") != 4, "field_count")
-        .when(~key_ok | (key_val.isNull() & (F.col("_key") != "")), "bad_key")
+        .when(~key_ok, "bad_key")
         .when(~ts_ok, "bad_dropoff")
         .when(~dist_ok, "bad_distance")
         .when(~amt_ok, "bad_amount")
@@ -93,10 +93,10 @@ def classify_lines(lines: DataFrame, header: str = BATCH_HEADER) -> DataFrame:
         "file_name",
         "line_no",
         "batch_seq",
-        key_val.alias("key"),
-        ts_val.alias("tpep_dropoff_datetime"),
-        F.col("_dist").try_cast("double").alias("trip_distance"),
-        F.when(amt_null, F.lit(None).cast("double")).otherwise(F.col("_amt").try_cast("double")).alias("total_amount"),
+        F.col("_key_v").alias("key"),
+        F.col("_ts_v").alias("tpep_dropoff_datetime"),
+        F.col("_dist_v").alias("trip_distance"),
+        F.when(F.col("_amt_null"), F.lit(None).cast("double")).otherwise(F.col("_amt").try_cast("double")).alias("total_amount"),
         reason.alias("reason"),
         F.col("_text").alias("line"),
     )

@@ -42,19 +42,30 @@ def null_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.null_key_lines(feed(spark, data_dir))
 
 
+#: Batch lists longer than this stay distributed instead of becoming local.
+MAX_LOCAL_BATCHES = 100_000
+
+
 def applied_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that reached the feed, with their kind: ``batch_seq, kind, cumulative``.
 
     Manifest batches without lines are skipped; a batch missing from the
-    manifest counts as incremental.  One row per batch.
+    manifest counts as incremental.  One row per batch: the list is
+    computed once and kept as a small local relation (its size is the
+    number of batches, checked against :data:`MAX_LOCAL_BATCHES`), so that
+    later joins broadcast it instead of scanning the feed again.
     """
     kinds = tables.batch_kinds(tables.read_manifest(spark, data_dir))
     present = feed(spark, data_dir).select("batch_seq").distinct()
-    return present.join(kinds, "batch_seq", "left").select(
+    batches = present.join(kinds, "batch_seq", "left").select(
         "batch_seq",
         "kind",
         F.coalesce(F.col("cumulative"), F.lit(False)).alias("cumulative"),
     )
+    head = batches.limit(MAX_LOCAL_BATCHES + 1).collect()
+    if len(head) > MAX_LOCAL_BATCHES:
+        return batches
+    return spark.createDataFrame(head, "batch_seq INT, kind STRING, cumulative BOOLEAN")
 
 
 def feed_history(spark: SparkSession, data_dir: str, tracked=TRACKED, columns=TRIP_COLUMNS) -> DataFrame:

@@ -17,25 +17,13 @@ transactional table format there is no concurrency control.
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("generation", T.StringType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("batch_seq", T.IntegerType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
 
 class VersionNotFoundError(LookupError):
     """The requested version was never committed (or was not completed)."""
@@ -50,6 +38,10 @@ class VersionedTable:
         self._log_cache: list | None = None
 
     # -- log -----------------------------------------------------------------
+    # The log is metadata: one small JSON file per committed version, written
+    # and read by the driver through the Hadoop file system API, as table
+    # formats keep their commit logs.  Creating a file that already exists
+    # fails, so two writers cannot both commit the same version.
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_log"
@@ -58,15 +50,25 @@ class VersionedTable:
         base = f"{self.root}/data/{generation}"
         return base if version is None else f"{base}/version={version}"
 
-    def _entries(self) -> list:
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._log_path)
+        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _entries(self) -> list[dict]:
         if self._log_cache is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-            except Exception as exc:  # no log yet
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    rows = []
-                else:
-                    raise
+            jvm, path, fs = self._fs()
+            rows = []
+            if fs.exists(path):
+                for status in fs.listStatus(path):
+                    name = status.getPath().getName()
+                    if not name.endswith(".json"):
+                        continue
+                    stream = fs.open(status.getPath())
+                    try:
+                        rows.append(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+                    finally:
+                        stream.close()
             self._log_cache = rows
         return self._log_cache
 
@@ -76,28 +78,41 @@ class VersionedTable:
             return None
         return max(entries, key=lambda e: e["committed_at"])["generation"]
 
-    def _current(self) -> list:
+    def _current(self) -> list[dict]:
         gen = self._generation()
         return sorted((e for e in self._entries() if e["generation"] == gen), key=lambda e: e["version"])
 
     def _append_log(self, generation: str, rows: Sequence[tuple]) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        data = [(generation, int(v), op, None if b is None else int(b), int(n), now) for v, op, b, n in rows]
-        self.spark.createDataFrame(data, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        jvm, path, fs = self._fs()
+        fs.mkdirs(path)
+        for v, op, b, n in rows:
+            entry = {
+                "generation": generation,
+                "version": int(v),
+                "operation": op,
+                "batch_seq": None if b is None else int(b),
+                "row_count": int(n),
+                "committed_at": time.time_ns(),
+            }
+            target = jvm.org.apache.hadoop.fs.Path(path, f"{generation}-{int(v):010d}.json")
+            out = fs.create(target, False)
+            try:
+                out.write(bytearray(json.dumps(entry).encode("utf-8")))
+            finally:
+                out.close()
         self._log_cache = None
 
     def log(self) -> DataFrame:
-        """The committed versions of the current generation: version, operation, batch, rows."""
-        gen = self._generation()
-        cols = ["version", "batch_seq", "operation", "row_count"]
-        if gen is None:
-            return self.spark.createDataFrame([], LOG_SCHEMA).select(*cols)
-        return (
-            self.spark.read.schema(LOG_SCHEMA)
-            .parquet(self._log_path)
-            .where(F.col("generation") == F.lit(gen))
-            .select(*cols)
-        )
+        """The committed versions of the current generation: version, batch, operation, rows."""
+        rows = [
+            (e["version"], e["batch_seq"], e["operation"], e["row_count"]) for e in self._current()
+        ]
+        schema = "version INT, batch_seq INT, operation STRING, row_count BIGINT"
+        return self.spark.createDataFrame(rows, schema)
+
+    def entries(self) -> list[dict]:
+        """Log entries of the current generation, by version."""
+        return list(self._current())
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""

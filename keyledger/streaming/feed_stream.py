@@ -74,10 +74,7 @@ def dedupe_stream(spark: SparkSession, source: str, out_dir: str, files_per_trig
 
 
 def _committed(table: VersionedTable, tag: str) -> bool:
-    try:
-        return tag in {r["operation"] for r in table.log().collect()}
-    except Exception:
-        return False
+    return tag in {e["operation"] for e in table.entries()}
 
 
 def _commit(table: VersionedTable, df: DataFrame, tag: str) -> None:
