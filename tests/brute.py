@@ -315,3 +315,104 @@ def analytics(feed, manifest):
         })
     return dict(history=hist, deleted=deleted, returned=returned_list, audit=audit,
                 summary=summary, states=states, reconcile=reconcile)
+
+
+# ---------------------------------------------------------------- landing files
+import datetime as _dt  # noqa: E402
+import re as _re  # noqa: E402
+
+HEADER = "key,tpep_dropoff_datetime,trip_distance,total_amount"
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _unq(f):
+    f = f.strip()
+    if len(f) >= 2 and f[0] == '"' and f[-1] == '"':
+        return f[1:-1]
+    return f
+
+
+def parse_landing(rows):
+    """(accepted, rejected) landing lines by the ingestion rules."""
+    acc, rej = [], []
+    for r in rows:
+        line = r["line"]
+        if line.endswith("\r"):
+            line = line[:-1]
+        if r["line_no"] == 1 and line.startswith("﻿"):
+            line = line[1:]
+        if line.strip() == "" or line == HEADER:
+            continue
+        b = int(_re.search(r"batch=([0-9]+)", r["file_name"]).group(1))
+        parts = line.split(",")
+        base = {"file_name": r["file_name"], "line_no": r["line_no"], "batch_seq": b}
+        if len(parts) != 4:
+            rej.append(base)
+            continue
+        k, ts, dist, amt = (_unq(p) for p in parts)
+        ok = True
+        if k == "":
+            key = None
+        elif _re.fullmatch(r"[+-]?[0-9]+", k) and -(2**63) <= int(k) < 2**63:
+            key = int(k)
+        else:
+            ok = False
+        stamp = None
+        if ok and _re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}", ts):
+            try:
+                stamp = _dt.datetime.strptime(ts.replace("T", " "), "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                ok = False
+        else:
+            ok = False
+        if ok and not _re.fullmatch(_NUM, dist):
+            ok = False
+        if ok and not (amt == "" or amt.lower() == "null" or _re.fullmatch(_NUM, amt)):
+            ok = False
+        if not ok:
+            rej.append(base)
+            continue
+        acc.append({
+            **base, "key": key, "tpep_dropoff_datetime": stamp, "trip_distance": float(dist),
+            "total_amount": None if amt == "" or amt.lower() == "null" else float(amt),
+            "current": True, "effectiveDate": b, "endDate": None,
+        })
+    return acc, rej
+
+
+def landing_batches(accepted):
+    """batch -> {key: row with greatest (file_name, line_no)}, NULL keys aside."""
+    per = {}
+    for r in sorted(accepted, key=lambda r: (r["file_name"], r["line_no"])):
+        if r["key"] is not None:
+            per.setdefault(r["batch_seq"], {})[r["key"]] = r
+    return per
+
+
+def continue_fold(rows, per, cum, tracked=("total_amount",)):
+    """Apply batches ``per`` (batch -> {key: row}) to history ``rows`` (modified copies)."""
+    rows = [dict(r) for r in rows]
+    open_ = {}
+    for r in rows:
+        if r["key"] is not None and r["current"]:
+            cur = open_.get(r["key"])
+            if cur is None or r["effectiveDate"] > cur[0]["effectiveDate"]:
+                open_[r["key"]] = [r]
+            elif r["effectiveDate"] == cur[0]["effectiveDate"]:
+                cur.append(r)
+    for b in sorted(per):
+        batch = per[b]
+        for k, r in batch.items():
+            cur = open_.get(k)
+            if cur is not None and all(same(cur[0][c], r[c]) for c in tracked):
+                continue
+            for c in cur or []:
+                c["current"], c["endDate"] = False, b
+            new = {"key": k, **{c: r[c] for c in TRIP}, "current": True, "effectiveDate": b, "endDate": None}
+            rows.append(new)
+            open_[k] = [new]
+        if cum.get(b):
+            for k in [k for k in open_ if k not in batch]:
+                for c in open_.pop(k):
+                    c["current"], c["endDate"] = False, b
+    return rows
