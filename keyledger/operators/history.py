@@ -89,7 +89,7 @@ def annotate_events(
     the key after this event, before its next line, or NULL.
     """
     keys = list(keys)
-    lookup = next_cumulative(batches.select(seq, "cumulative"), seq)
+    lookup = _bounded_broadcast(next_cumulative(batches.select(seq, "cumulative"), seq), MAX_BROADCAST_BATCHES)
     by_key = Window.partitionBy(*keys).orderBy(seq)
     ev = events.join(lookup, seq, "left")
     ev = ev.select(
@@ -122,16 +122,15 @@ def _history_rows(
     ``events`` hold one row per (keys, seq).  ``extra`` columns ride along
     unchanged on each row (for example a flag marking a pre-existing row).
     ``lookup`` is the next-cumulative table; by default it is derived from
-    ``batches``, which must then list every sequence the events use.  A
-    batch list is small (one row per batch), so Spark's own size estimate
-    plans it as a broadcast.
+    ``batches``, which must then list every sequence the events use.  It has
+    one row per batch and is broadcast once its row count is checked.
     """
     keys = list(keys)
     payload = list(dict.fromkeys([*columns, *extra]))
     types = {f.name: f.dataType for f in events.schema.fields}
 
     if lookup is None:
-        lookup = next_cumulative(batches.select(seq, "cumulative"), seq)
+        lookup = _bounded_broadcast(next_cumulative(batches.select(seq, "cumulative"), seq), MAX_BROADCAST_BATCHES)
     by_key = Window.partitionBy(*keys).orderBy(seq)
     ev = events.join(lookup, seq, "left").withColumn("_next", F.lead(seq).over(by_key))
     marker: Column = F.when(

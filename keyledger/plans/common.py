@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyledger.operators import batches as B
 from keyledger.operators import history as H
 from keyledger.sources import tables
+from keyledger.sources.local import local_table
 
 #: Columns of a batch row besides its key.
 TRIP_COLUMNS = ["tpep_dropoff_datetime", "trip_distance", "total_amount"]
@@ -47,7 +48,7 @@ MAX_LOCAL_BATCHES = 100_000
 
 
 def applied_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches that reached the feed, with their kind: ``batch_seq, kind, cumulative``.
+    """Batches that reached the feed, with their kind: ``batch_seq, cumulative``.
 
     Manifest batches without lines are skipped; a batch missing from the
     manifest counts as incremental.  One row per batch: the list is
@@ -59,13 +60,12 @@ def applied_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     present = feed(spark, data_dir).select("batch_seq").distinct()
     batches = present.join(kinds, "batch_seq", "left").select(
         "batch_seq",
-        "kind",
         F.coalesce(F.col("cumulative"), F.lit(False)).alias("cumulative"),
     )
     head = batches.limit(MAX_LOCAL_BATCHES + 1).collect()
     if len(head) > MAX_LOCAL_BATCHES:
         return batches
-    return spark.createDataFrame(head, "batch_seq INT, kind STRING, cumulative BOOLEAN")
+    return local_table(spark, [tuple(r) for r in head], [("batch_seq", "INT"), ("cumulative", "BOOLEAN")])
 
 
 def feed_history(spark: SparkSession, data_dir: str, tracked=TRACKED, columns=TRIP_COLUMNS) -> DataFrame:

@@ -339,7 +339,7 @@ def parse_landing(rows):
         line = r["line"]
         if line.endswith("\r"):
             line = line[:-1]
-        if r["line_no"] == 1 and line.startswith("﻿"):
+        if r["line_no"] == 1 and line.startswith("\ufeff"):
             line = line[1:]
         if line.strip() == "" or line == HEADER:
             continue

@@ -16,7 +16,7 @@ ROW = ["file_name", "line_no", "batch_seq", "key", "tpep_dropoff_datetime", "tri
 
 # Invented dirty lines, made up for this test, one per validation rule.
 DIRTY = [
-    (1, "﻿key,tpep_dropoff_datetime,trip_distance,total_amount", None),
+    (1, "\ufeffkey,tpep_dropoff_datetime,trip_distance,total_amount", None),
     (2, "1,2026-03-01 10:00:00,1.5,10.25", "ok"),
     (3, "2,2026-03-01 10:00:00,1.5,10.25\r", "ok"),
     (4, "", None),
