@@ -1,0 +1,341 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+
+Each constant is a query over the input tables registered as views under
+their own names; the tests compare the Spark job with it.  They share a few
+common table expressions, written out in each statement so that every
+statement stands alone.
+"""
+
+# Lines read twice collapse; each batch keeps a key's highest line; manifest kinds.
+_EVENTS = """
+lines AS (SELECT DISTINCT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, total_amount FROM trip_feed),
+ev AS (
+  SELECT key, batch_seq, tpep_dropoff_datetime, trip_distance, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn
+    FROM lines WHERE key IS NOT NULL) WHERE rn = 1),
+kinds AS (
+  SELECT batch_seq, coalesce(lower(trim(arg_min(kind, delivered_at))) = 'cumulative', false) AS cum
+  FROM feed_batches GROUP BY batch_seq),
+batches AS (
+  SELECT b.batch_seq, coalesce(k.cum, false) AS cum,
+         row_number() OVER (ORDER BY b.batch_seq) - 1 AS version
+  FROM (SELECT DISTINCT batch_seq FROM trip_feed) b LEFT JOIN kinds k USING (batch_seq))
+"""
+
+# Type 2 history over all batches.
+_HISTORY = _EVENTS + """,
+nc AS (
+  SELECT b.batch_seq,
+         (SELECT min(c.batch_seq) FROM batches c WHERE c.cum AND c.batch_seq > b.batch_seq) AS next_cum
+  FROM batches b),
+ev2 AS (
+  SELECT e.*, n.next_cum, lead(e.batch_seq) OVER (PARTITION BY e.key ORDER BY e.batch_seq) AS nxt
+  FROM ev e JOIN nc n USING (batch_seq)),
+allev AS (
+  SELECT key, batch_seq AS s, false AS del, tpep_dropoff_datetime, trip_distance, total_amount FROM ev2
+  UNION ALL
+  SELECT key, next_cum, true, NULL, NULL, NULL FROM ev2
+  WHERE next_cum IS NOT NULL AND (nxt IS NULL OR next_cum < nxt)),
+marked AS (
+  SELECT *, lag(del) OVER w AS pdel, lag(total_amount) OVER w AS pamt, lag(s) OVER w AS ps
+  FROM allev WINDOW w AS (PARTITION BY key ORDER BY s)),
+kept AS (
+  SELECT *, lead(s) OVER (PARTITION BY key ORDER BY s) AS e FROM marked
+  WHERE ps IS NULL OR del OR pdel OR total_amount IS DISTINCT FROM pamt),
+history AS (
+  SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, e IS NULL AS current,
+         CAST(s AS INTEGER) AS effectiveDate, CAST(e AS INTEGER) AS endDate
+  FROM kept WHERE NOT del)
+"""
+
+BUILD_HISTORY_FEED_SQL = "WITH" + _HISTORY + "SELECT * FROM history"
+
+HISTORY_AS_OF_SQL = (
+    "WITH" + _HISTORY + "SELECT * FROM history WHERE effectiveDate <= 125 AND (endDate IS NULL OR endDate > 125)"
+)
+
+KEY_VERSION_COUNTS_SQL = (
+    "WITH"
+    + _HISTORY
+    + """SELECT key, count(*) AS versions, min(effectiveDate) AS first_batch, max(effectiveDate) AS last_batch,
+       bool_or(endDate IS NULL) AS is_open FROM history GROUP BY key"""
+)
+
+DELETED_KEYS_BY_CUMULATIVE_SQL = (
+    "WITH"
+    + _HISTORY
+    + """SELECT h.endDate AS batch_seq, h.key, h.total_amount AS last_amount FROM history h
+WHERE h.endDate IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM history n WHERE n.key = h.key AND n.effectiveDate = h.endDate)"""
+)
+
+AMOUNT_CHANGE_AUDIT_SQL = (
+    "WITH"
+    + _HISTORY
+    + """SELECT n.key, n.effectiveDate AS batch_seq, o.total_amount AS old_amount, n.total_amount AS new_amount
+FROM history n JOIN history o ON o.key = n.key AND o.endDate = n.effectiveDate"""
+)
+
+SYNC_LATEST_CUMULATIVE_SQL = (
+    "WITH"
+    + _EVENTS
+    + """,
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_seq DESC) AS rn FROM ev) WHERE rn = 1)
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+       batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate
+FROM latest
+WHERE batch_seq >= coalesce((SELECT max(batch_seq) FROM batches WHERE cum), -2147483648)"""
+)
+
+# Upsert replay state after version v: latest keyed row up to batch b_v, plus every NULL-key line.
+_UPSERT_STATE = (
+    _EVENTS
+    + """,
+upto AS (SELECT v.version, b.batch_seq AS b FROM batches v JOIN batches b ON b.version <= v.version),
+keyed AS (
+  SELECT u.version, e.* FROM (
+    SELECT u.version, e.key, max(e.batch_seq) AS last FROM ev e JOIN upto u ON e.batch_seq = u.b
+    GROUP BY u.version, e.key) u
+  JOIN ev e ON e.key = u.key AND e.batch_seq = u.last),
+loose AS (SELECT u.version, l.* FROM lines l JOIN upto u ON l.batch_seq = u.b WHERE l.key IS NULL),
+state AS (
+  SELECT version, key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+         batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate FROM keyed
+  UNION ALL
+  SELECT version, key, tpep_dropoff_datetime, trip_distance, total_amount, true,
+         batch_seq, CAST(NULL AS INTEGER) FROM loose)
+"""
+)
+
+_STATE_COLS = "key, tpep_dropoff_datetime, trip_distance, total_amount, current, effectiveDate, endDate"
+
+REPLAY_UPSERT_LATEST_SQL = (
+    "WITH" + _UPSERT_STATE + f"SELECT {_STATE_COLS} FROM state WHERE version = (SELECT max(version) FROM batches)"
+)
+TABLE_READ_VERSION_SQL = "WITH" + _UPSERT_STATE + f"SELECT {_STATE_COLS} FROM state WHERE version = 10"
+RESTORE_TABLE_VERSION_SQL = TABLE_READ_VERSION_SQL
+TABLE_READ_VERSIONS_SQL = (
+    "WITH" + _UPSERT_STATE + f"SELECT CAST(version AS INTEGER) AS version, {_STATE_COLS} FROM state WHERE version < 3"
+)
+TABLE_VERSION_LOG_SQL = (
+    "WITH"
+    + _UPSERT_STATE
+    + """SELECT CAST(b.version AS INTEGER) AS version, b.batch_seq,
+       CASE WHEN b.version = 0 THEN 'create' ELSE 'merge' END AS operation,
+       (SELECT count(*) FROM state s WHERE s.version = b.version) AS row_count
+FROM batches b"""
+)
+
+FIRST_SEEN_PER_KEY_SQL = """
+SELECT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_seq, line_no) AS rn
+  FROM trip_feed WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+BATCH_DEDUPE_KEEP_LAST_SQL = """
+SELECT key, batch_seq, line_no, vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+       trip_distance, payment_type, fare_amount, tip_amount, total_amount, store_and_fwd_flag, raw_extra
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn
+      FROM trip_feed WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+CONSOLIDATE_BATCHES_SQL = (
+    "WITH"
+    + _EVENTS
+    + """,
+base AS (SELECT max(batch_seq) AS b FROM batches WHERE cum),
+last_line AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_seq DESC, line_no DESC) AS rn
+  FROM lines WHERE batch_seq >= (SELECT b FROM base))
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount FROM last_line
+WHERE rn = 1 AND key IS DISTINCT FROM 0"""
+)
+
+FILTER_KEY_RANGE_SQL = "SELECT * FROM trip_feed WHERE key > 1000 AND key <= 200000"
+
+FILTER_EXCLUDE_KEY_SQL = "SELECT * FROM trip_feed WHERE key IS DISTINCT FROM 0"
+
+REVISE_AMOUNT_SQL = """
+SELECT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, (total_amount * 1.1) * 1.1 AS total_amount
+FROM trip_feed WHERE batch_seq = 139
+"""
+
+KEY_VALIDATION_REPORT_SQL = """
+WITH kinds AS (
+  SELECT batch_seq, lower(trim(arg_min(kind, delivered_at))) AS kind FROM feed_batches GROUP BY batch_seq),
+d AS (SELECT DISTINCT batch_seq, line_no, key FROM trip_feed),
+per_key AS (SELECT batch_seq, key, count(*) AS n FROM d GROUP BY batch_seq, key)
+SELECT s.batch_seq, k.kind, s.lines, s.distinct_lines, s.null_key_lines, s.keys, s.repeated_keys FROM (
+  SELECT f.batch_seq, count(*) AS lines,
+         (SELECT count(*) FROM d WHERE d.batch_seq = f.batch_seq) AS distinct_lines,
+         (SELECT count(*) FROM d WHERE d.batch_seq = f.batch_seq AND d.key IS NULL) AS null_key_lines,
+         (SELECT count(*) FROM per_key p WHERE p.batch_seq = f.batch_seq AND p.key IS NOT NULL) AS keys,
+         (SELECT count(*) FROM per_key p WHERE p.batch_seq = f.batch_seq AND p.key IS NOT NULL AND p.n >= 2) AS repeated_keys
+  FROM trip_feed f GROUP BY f.batch_seq) s LEFT JOIN kinds k USING (batch_seq)
+"""
+
+FEED_REJECTED_LINES_SQL = """
+WITH d AS (SELECT DISTINCT batch_seq, line_no, key FROM trip_feed)
+SELECT batch_seq, line_no, key, 'null_key' AS reason FROM d WHERE key IS NULL
+UNION ALL
+SELECT a.batch_seq, a.line_no, a.key, 'superseded' FROM d a
+WHERE a.key IS NOT NULL
+  AND EXISTS (SELECT 1 FROM d b WHERE b.batch_seq = a.batch_seq AND b.key = a.key AND b.line_no > a.line_no)
+"""
+
+MANIFEST_DELIVERY_CHECK_SQL = """
+WITH per AS (
+  SELECT batch_seq, lower(trim(arg_min(kind, delivered_at))) AS kind, count(*) AS deliveries,
+         min(delivered_at) AS first_delivered_at
+  FROM feed_batches GROUP BY batch_seq)
+SELECT p.batch_seq, p.kind, p.deliveries, p.first_delivered_at,
+       EXISTS (SELECT 1 FROM per q WHERE q.batch_seq > p.batch_seq AND q.first_delivered_at < p.first_delivered_at) AS late,
+       EXISTS (SELECT 1 FROM trip_feed f WHERE f.batch_seq = p.batch_seq) AS has_lines
+FROM per p
+"""
+
+LEGACY_HISTORY_NORMALIZE_SQL = """
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount,
+       coalesce(lower(trim("current")) = 'true', false) AS "current",
+       effectiveDate,
+       CASE WHEN endDate IS NULL OR lower(trim(endDate)) = 'null' THEN NULL ELSE CAST(trim(endDate) AS INTEGER) END AS endDate
+FROM trip_history WHERE key IS NOT NULL
+"""
+
+# Both sides batch-unique; target 120, source 121 (or 130 for the classification).
+_SIDES = """
+lines AS (SELECT DISTINCT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, total_amount FROM trip_feed),
+side AS (
+  SELECT key, batch_seq, tpep_dropoff_datetime, trip_distance, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn
+    FROM lines WHERE key IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT key, batch_seq, tpep_dropoff_datetime, trip_distance, total_amount FROM lines WHERE key IS NULL),
+t AS (SELECT * FROM side WHERE batch_seq = 120),
+s AS (SELECT * FROM side WHERE batch_seq = 121)
+"""
+
+MERGE_CLASSIFY_SQL = """
+WITH lines AS (SELECT DISTINCT key, batch_seq, line_no, total_amount FROM trip_feed WHERE key IS NOT NULL),
+side AS (SELECT key, batch_seq, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn FROM lines) WHERE rn = 1),
+t AS (SELECT * FROM side WHERE batch_seq = 120),
+s AS (SELECT * FROM side WHERE batch_seq = 130)
+SELECT coalesce(t.key, s.key) AS key,
+       CASE WHEN t.key IS NULL THEN 'source_only' WHEN s.key IS NULL THEN 'target_only'
+            WHEN t.total_amount IS NOT DISTINCT FROM s.total_amount THEN 'unchanged' ELSE 'changed' END AS class,
+       t.total_amount AS target_amount, s.total_amount AS source_amount
+FROM t FULL OUTER JOIN s ON t.key = s.key
+"""
+
+MERGE_UPSERT_STEP_SQL = (
+    "WITH"
+    + _SIDES
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+       batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate
+FROM t WHERE key IS NULL OR key NOT IN (SELECT key FROM s WHERE key IS NOT NULL)
+UNION ALL
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true, batch_seq, NULL FROM s"""
+)
+
+MERGE_CLOSE_CHANGED_SQL = (
+    "WITH"
+    + _SIDES
+    + """SELECT t.key, t.tpep_dropoff_datetime, t.trip_distance, t.total_amount,
+       NOT coalesce(t.total_amount <> s.total_amount, false) AS current,
+       t.batch_seq AS effectiveDate,
+       CASE WHEN coalesce(t.total_amount <> s.total_amount, false) THEN 121 END AS endDate
+FROM t LEFT JOIN s ON t.key = s.key"""
+)
+
+MERGE_INSERT_NEW_SQL = (
+    "WITH"
+    + _SIDES
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+       batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate FROM t
+UNION ALL
+SELECT CAST(NULL AS BIGINT), s.tpep_dropoff_datetime, s.trip_distance, s.total_amount, true, s.batch_seq, NULL
+FROM s WHERE s.key IS NULL OR s.key NOT IN (SELECT key FROM t WHERE key IS NOT NULL)"""
+)
+
+MERGE_UPDATE_ONLY_SQL = (
+    "WITH"
+    + _SIDES
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount,
+       CASE WHEN key IN (SELECT key FROM s WHERE key IS NOT NULL) THEN 121 ELSE 120 END AS start,
+       119 AS "end"
+FROM t"""
+)
+
+MERGE_PARTIAL_COLUMNS_SQL = (
+    "WITH"
+    + _SIDES
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount,
+       CASE WHEN key IN (SELECT key FROM s WHERE key IS NOT NULL) THEN 121 ELSE 120 END AS start,
+       119 AS "end"
+FROM t
+UNION ALL
+SELECT CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMP), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+       CAST(NULL AS INTEGER), 120
+FROM s WHERE s.key IS NULL OR s.key NOT IN (SELECT key FROM t WHERE key IS NOT NULL)"""
+)
+
+PROJECT_BATCH_COLUMNS_SQL = """
+SELECT row_number() OVER (ORDER BY src_file, src_row) - 1 AS key, tpep_dropoff_datetime, trip_distance, total_amount
+FROM trip_source
+"""
+
+ASSIGN_ROW_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY src_file, src_row) - 1 AS key, * FROM trip_source
+"""
+
+LEGACY_VS_FIRST_CUMULATIVE_SQL = (
+    "WITH"
+    + _EVENTS
+    + """,
+legacy AS (
+  SELECT key, arg_max(total_amount, effectiveDate) AS legacy_amount FROM (
+    SELECT * FROM trip_history WHERE key IS NOT NULL AND lower(trim("current")) = 'true'
+    QUALIFY effectiveDate = max(effectiveDate) OVER (PARTITION BY key)
+    ORDER BY total_amount DESC NULLS LAST) GROUP BY key),
+feed AS (SELECT key, total_amount AS feed_amount FROM ev WHERE batch_seq = (SELECT min(batch_seq) FROM batches WHERE cum))
+SELECT coalesce(l.key, f.key) AS key,
+       CASE WHEN f.key IS NULL THEN 'legacy_only' WHEN l.key IS NULL THEN 'feed_only'
+            WHEN l.legacy_amount IS NOT DISTINCT FROM f.feed_amount THEN 'unchanged' ELSE 'changed' END AS class,
+       l.legacy_amount, f.feed_amount
+FROM legacy l FULL OUTER JOIN feed f ON l.key = f.key"""
+)
+
+#: Query name -> reference SQL.
+REFERENCE_SQL = {
+    "first_seen_per_key": FIRST_SEEN_PER_KEY_SQL,
+    "batch_dedupe_keep_last": BATCH_DEDUPE_KEEP_LAST_SQL,
+    "consolidate_batches": CONSOLIDATE_BATCHES_SQL,
+    "filter_key_range": FILTER_KEY_RANGE_SQL,
+    "filter_exclude_key": FILTER_EXCLUDE_KEY_SQL,
+    "revise_amount": REVISE_AMOUNT_SQL,
+    "assign_row_key": ASSIGN_ROW_KEY_SQL,
+    "project_batch_columns": PROJECT_BATCH_COLUMNS_SQL,
+    "key_validation_report": KEY_VALIDATION_REPORT_SQL,
+    "feed_rejected_lines": FEED_REJECTED_LINES_SQL,
+    "manifest_delivery_check": MANIFEST_DELIVERY_CHECK_SQL,
+    "legacy_history_normalize": LEGACY_HISTORY_NORMALIZE_SQL,
+    "legacy_vs_first_cumulative": LEGACY_VS_FIRST_CUMULATIVE_SQL,
+    "merge_classify": MERGE_CLASSIFY_SQL,
+    "merge_upsert_step": MERGE_UPSERT_STEP_SQL,
+    "merge_close_changed": MERGE_CLOSE_CHANGED_SQL,
+    "merge_insert_new": MERGE_INSERT_NEW_SQL,
+    "merge_partial_columns": MERGE_PARTIAL_COLUMNS_SQL,
+    "merge_update_only": MERGE_UPDATE_ONLY_SQL,
+    "build_history_feed": BUILD_HISTORY_FEED_SQL,
+    "history_as_of": HISTORY_AS_OF_SQL,
+    "key_version_counts": KEY_VERSION_COUNTS_SQL,
+    "deleted_keys_by_cumulative": DELETED_KEYS_BY_CUMULATIVE_SQL,
+    "amount_change_audit": AMOUNT_CHANGE_AUDIT_SQL,
+    "sync_latest_cumulative": SYNC_LATEST_CUMULATIVE_SQL,
+    "replay_upsert_latest": REPLAY_UPSERT_LATEST_SQL,
+    "table_read_version": TABLE_READ_VERSION_SQL,
+    "table_read_versions": TABLE_READ_VERSIONS_SQL,
+    "restore_table_version": RESTORE_TABLE_VERSION_SQL,
+    "table_version_log": TABLE_VERSION_LOG_SQL,
+}
