@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART_SHIFT = 33  # monotonically_increasing_id() = partition index << 33 | row index
@@ -49,3 +49,51 @@ def with_position(
         .withColumn(name, (F.col("_off") + local + F.lit(int(start))).cast("long"))
         .drop("_part", "_off", "_mid")
     )
+
+
+#: Largest number of rows whose positions :func:`positions_of` computes by counting.
+MAX_COUNTED_ROWS = 1_000
+
+
+def positions_of(df: DataFrame, chosen: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
+    """Positions in ``order`` (zero-based) of a few ``chosen`` rows of ``df``, without sorting ``df``.
+
+    Each chosen row's position is the number of rows of ``df`` that sort
+    before it.  The chosen rows' order values (at most
+    :data:`MAX_COUNTED_ROWS` of them) go into one scan of ``df`` that sums
+    one condition per chosen row: a single narrow aggregation, no shuffle of
+    ``df``.  ``order`` must identify rows uniquely; NULLs sort first.
+    """
+    picked = chosen.select(*order).distinct().limit(MAX_COUNTED_ROWS + 1).collect()
+    if len(picked) > MAX_COUNTED_ROWS:
+        raise ValueError(f"positions_of counts at most {MAX_COUNTED_ROWS} rows")
+    if not picked:
+        return chosen.withColumn(name, F.lit(None).cast("long"))
+
+    def before(values) -> Column:
+        # Lexicographic "row < values" over the order columns, NULLs first.
+        test = F.lit(False)
+        equal = F.lit(True)
+        for c, v in zip(order, values):
+            col = F.col(c)
+            if v is None:
+                less = F.lit(False)
+                same = col.isNull()
+            else:
+                less = col.isNull() | (col < F.lit(v))
+                same = col == F.lit(v)
+            test = test | (equal & less)
+            equal = equal & same
+        return test
+
+    sums = df.select(*order).agg(
+        *[F.sum(F.when(before(list(r)), 1).otherwise(0)).alias(f"_p{i}") for i, r in enumerate(picked)]
+    ).first()
+    rows = [(*list(r), int(sums[f"_p{i}"] or 0)) for i, r in enumerate(picked)]
+    spark = df.sparkSession
+    types = {f.name: f.dataType for f in df.schema.fields}
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, types[c]) for c in order] + [T.StructField(name, T.LongType())])
+    found = spark.createDataFrame(rows, schema)
+    return chosen.join(F.broadcast(found), list(order))
