@@ -203,10 +203,34 @@ def continue_history(
     when a later line changes a tracked value, or a cumulative batch lacks the
     key, it is closed at that batch.  Every other existing row (closed rows,
     older current rows, rows with NULL keys) passes through unchanged.
-    ``events`` must be numbered after the rows they continue.
+    ``events`` must be numbered after the rows they continue.  When no new
+    batch is cumulative, only the keys the events carry are continued; the
+    other rows are passed through by an anti join on those keys.
     """
     keys = list(keys)
     columns = list(columns) if columns is not None else list(tracked)
+    has_cumulative = batches.where(F.col("cumulative")).limit(1).count() > 0
+    if not has_cumulative:
+        # Incremental batches change only the keys they carry: continue those
+        # and pass every other row through without moving it.
+        touched = events.select(*keys).distinct()
+        rest = history.join(touched, keys, "left_anti")
+        mine = history.join(touched, keys, "left_semi")
+        return rest.unionByName(
+            _continue_all(mine, events, batches, keys, tracked, columns, seq)
+        )
+    return _continue_all(history, events, batches, keys, tracked, columns, seq)
+
+
+def _continue_all(
+    history: DataFrame,
+    events: DataFrame,
+    batches: DataFrame,
+    keys: list[str],
+    tracked: Sequence[str],
+    columns: list[str],
+    seq: str,
+) -> DataFrame:
     hist_cols = history.columns
     key_null = F.col(keys[0]).isNull()
     for k in keys[1:]:

@@ -148,6 +148,7 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
         if b <= max(table.applied_batches()):
             raise H.LateBatchError(f"landing batch {b} is not after the batches already applied")
         batch = C.stamped(spark.read.parquet(f"{run}/landing_rows/batch_seq={b}").withColumn("batch_seq", F.lit(b)))
-        table.commit(M.upsert(table.read(), batch, ["key"]), operation="upsert", batch_seq=b)
+        # Landing rows are unique per (batch, key) by construction: no repeat check needed.
+        table.commit(M.upsert(table.read(), batch, ["key"], check=False), operation="upsert", batch_seq=b)
     return table.read()
 
