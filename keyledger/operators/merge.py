@@ -185,3 +185,16 @@ def close_changed_and_insert(
         matched_condition=lambda t, s: t("current") & (t(amount) != s(amount)),
         insert_values=insert,
     )
+
+
+def merge_cumulative(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("key",), check: bool = True) -> DataFrame:
+    """Apply a cumulative batch to a latest-state table (type 1).
+
+    Matched rows are replaced, new keys inserted, and every target row whose
+    key the batch lacks is deleted.  Every target row is therefore either
+    replaced or deleted, and the new state is the batch itself, in the
+    target's columns: no join with the target is needed.
+    """
+    if check:
+        assert_unique(source, list(keys))
+    return source.select(*target.columns)

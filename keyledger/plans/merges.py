@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators import batches as B
+from keyledger.operators import history as H
 from keyledger.operators import merge as M
 from keyledger.plans import common as C
 from keyledger.sources import storage
@@ -89,3 +90,41 @@ def merge_update_only(spark: SparkSession, data_dir: str, target: int = 120, sou
     t = _start_end_side(spark, data_dir, target)
     s = _start_end_side(spark, data_dir, source)
     return M.merge(t, s, ["key"], matched_set={"start": "s.start"})
+
+
+def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch made unique on its key and stamped as open table rows of that batch.
+
+    This is the form in which a batch enters every merge: trip columns,
+    ``current`` true, ``effectiveDate`` the batch number, no ``endDate``;
+    NULL-key lines are kept, one row per distinct line.
+    """
+    lines = C.feed(spark, data_dir)
+    keyed = B.batch_unique(lines.select("key", "batch_seq", "line_no", *C.TRIP_COLUMNS)).drop("line_no")
+    nulls = B.null_key_lines(lines).select("key", "batch_seq", *C.TRIP_COLUMNS)
+    return C.stamped(keyed.unionByName(nulls))
+
+
+def merge_close_insert(spark: SparkSession, data_dir: str, target: int = 120, source: int = 121) -> DataFrame:
+    """One close-changed-and-insert merge: revised rows close, unknown keys are inserted without key."""
+    t = _stamped_side(spark, data_dir, target)
+    s = _stamped_side(spark, data_dir, source)
+    return M.close_changed_and_insert(t, s, ["key"], insert_key=False)
+
+
+def merge_scd2(spark: SparkSession, data_dir: str, target: int = 120, source: int = 121) -> DataFrame:
+    """One type 2 merge: a revised row closes and gains a successor; new keys open rows.
+
+    The target is the batch stamped as a history; the source applies as an
+    incremental batch (NULL-key lines set aside).
+    """
+    hist = _stamped_side(spark, data_dir, target, with_null_keys=False)
+    src = batch_side(spark, data_dir, source, with_null_keys=False).drop("batch_seq")
+    return H.apply_batch(hist, src, source, cumulative=False, columns=C.TRIP_COLUMNS)
+
+
+def merge_cumulative(spark: SparkSession, data_dir: str, target: int = 120, source: int = 130) -> DataFrame:
+    """One cumulative batch applied to a latest-state table: keys it lacks are deleted."""
+    t = _stamped_side(spark, data_dir, target, with_null_keys=False)
+    s = _stamped_side(spark, data_dir, source, with_null_keys=False)
+    return M.merge_cumulative(t, s, ["key"])

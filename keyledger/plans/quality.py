@@ -31,7 +31,7 @@ def key_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("key").isNotNull() & (F.col("_lines") >= 2), 1)).alias("repeated_keys"),
     )
     kinds = tables.batch_kinds(tables.read_manifest(spark, data_dir)).select("batch_seq", "kind")
-    return per_batch.join(F.broadcast(kinds), "batch_seq", "left").select(
+    return per_batch.join(kinds, "batch_seq", "left").select(
         "batch_seq",
         "kind",
         *[F.col(c).cast("long").alias(c) for c in ["lines", "distinct_lines", "null_key_lines", "keys", "repeated_keys"]],

@@ -235,3 +235,24 @@ def replay_upsert_delivery_order(spark: SparkSession, data_dir: str) -> DataFram
     table.create_many(out, "version", _plan(apps, op="upsert"))
     return table.read()
 
+
+
+def table_create_or_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a table from the first batch, then replace it, as a fresh start does.
+
+    The second create starts a new generation: the table's versions are
+    only the new one, while the first write's files stay untouched.
+    """
+    versions = _batch_versions(spark, data_dir)
+    first = versions.where(F.col("version") == 0).first()["batch_seq"]
+    rows = C.events(spark, data_dir).where(F.col("batch_seq") == F.lit(first))
+    table = VersionedTable(spark, f"{storage.run_folder(spark, 'create_or_replace')}/state")
+    table.create(C.stamped(rows), batch_seq=first)
+    table.create(C.stamped(rows), batch_seq=first)
+    return table.read()
+
+
+def table_read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest complete version of the upsert replay's table."""
+    table = replay_upsert(spark, data_dir, f"{storage.run_folder(spark, 'read_latest')}/state")
+    return table.read()

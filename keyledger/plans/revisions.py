@@ -259,7 +259,7 @@ def history_skip_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     judged.where("refused").select("batch_seq", "delivered_at").write.mode("errorifexists").parquet(f"{run}/refused")
     accepted = judged.where(~F.col("refused")).select("batch_seq", "cumulative")
 
-    ev = C.events(spark, data_dir).join(F.broadcast(accepted.select("batch_seq")), "batch_seq", "left_semi")
+    ev = C.events(spark, data_dir).join(accepted.select("batch_seq"), "batch_seq", "left_semi")
     hist = H.build_history(ev, accepted, ["key"], C.TRACKED, C.TRIP_COLUMNS)
     versions = version_index(accepted.select("batch_seq"), ["batch_seq"])
     plan = [(r["version"], "create" if r["version"] == 0 else "merge", r["batch_seq"]) for r in versions.orderBy("version").collect()]
