@@ -1,18 +1,17 @@
-"""Table states after every batch, written in one job instead of one job per batch.
+"""Table states after every batch, computed in one pass instead of one job per batch.
 
 A replay that stores one version per batch holds, in version ``v``, every
-row valid at the ``v``-th batch.  Given each row's validity as a range of
-version numbers, one ``explode`` over that range yields all versions at once,
-ready for a single partitioned write.  The output is as large as all the
-versions together, which is what a full-copy version store holds anyway;
-the work is one scan and one write instead of a join and a write per batch.
+row valid at the ``v``-th batch.  Each row's validity is a range of version
+numbers ``[_from, _to)``, found with one window pass.  Stored as ranges
+(:meth:`keyledger.sources.versions.VersionedTable.create_ranged`) every
+distinct row state is written once, and a version is read with a filter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_VERSIONS = 1_000_000
@@ -32,47 +31,32 @@ def bounded(df: DataFrame, limit: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def explode_versions(
-    rows: DataFrame,
-    first: Column,
-    last: Column,
-    name: str = "version",
-) -> DataFrame:
-    """One copy of each row per version in ``[first, last]`` (inclusive), tagged ``name``."""
-    return rows.withColumn(name, F.explode(F.sequence(first.cast("int"), last.cast("int")))).where(
-        first.isNotNull() & (last >= first)
-    )
-
-
-def history_states(
+def history_ranges(
     history: DataFrame,
     versions: DataFrame,
     seq: str = "batch_seq",
     name: str = "version",
 ) -> DataFrame:
-    """Every version of a history: row ``r`` is in version ``v`` when ``effectiveDate <= b_v``.
+    """A history's rows with version ranges: the open form until its closing version, then the closed form.
 
-    In version ``v`` a row closed after ``b_v`` still shows as open.
     ``versions`` maps batch numbers ``seq`` to version numbers; every
     ``effectiveDate`` and ``endDate`` of the history must be one of them.
+    Output: the history's columns plus ``_from`` and ``_to`` (NULL: open-ended).
     """
     vmap = bounded(versions.select(F.col(seq).alias("_b"), F.col(name).alias("_v")))
-    last_v = versions.agg(F.max(name)).first()[0]
-    start = vmap.select(F.col("_b").alias("effectiveDate"), F.col("_v").alias("_start"))
-    end = vmap.select(F.col("_b").alias("endDate"), F.col("_v").alias("_end"))
+    start = vmap.select(F.col("_b").alias("effectiveDate"), F.col("_v").alias("_from"))
+    end = vmap.select(F.col("_b").alias("endDate"), F.col("_v").alias("_close"))
     tagged = history.join(start, "effectiveDate", "left").join(end, "endDate", "left")
-    out = explode_versions(tagged, F.col("_start"), F.lit(last_v), name)
-    closed = F.col("_end").isNotNull() & (F.col(name) >= F.col("_end"))
-    return out.select(
+    cols = history.columns
+    as_open = tagged.select(
         *[
-            (
-                F.when(closed, F.col("current")).otherwise(F.lit(True))
-                if c == "current"
-                else F.when(closed, F.col("endDate")).otherwise(F.lit(None).cast("int"))
-                if c == "endDate"
-                else F.col(c)
-            ).alias(c)
-            for c in history.columns
+            (F.lit(True) if c == "current" else F.lit(None).cast("int") if c == "endDate" else F.col(c)).alias(c)
+            for c in cols
         ],
-        name,
+        "_from",
+        F.col("_close").alias("_to"),
+    )
+    as_closed = tagged.where(F.col("_close").isNotNull()).select(
+        *[F.col(c) for c in cols], F.col("_close").alias("_from"), F.lit(None).cast("int").alias("_to")
     )
+    return as_open.where(F.col("_to").isNull() | (F.col("_to") > F.col("_from"))).unionByName(as_closed)

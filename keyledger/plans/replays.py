@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators import history as H
-from keyledger.operators.snapshots import bounded, explode_versions, version_index
+from keyledger.operators.snapshots import bounded, history_ranges, version_index
 from keyledger.plans import common as C
 from keyledger.plans.revisions import _deliveries
 from keyledger.sources import storage
@@ -31,20 +31,18 @@ def _plan(versions: DataFrame, first_op: str = "create", op: str = "merge") -> l
     return [(r["version"], first_op if r["version"] == 0 else op, r["batch_seq"]) for r in rows]
 
 
-def upsert_snapshots(events: DataFrame, nulls: DataFrame, versions: DataFrame, app: str = "version") -> DataFrame:
-    """Every version of an upsert table (last write wins, nothing deleted).
+def upsert_ranges(events: DataFrame, nulls: DataFrame, app: str = "version") -> DataFrame:
+    """Every version of an upsert table as row ranges (last write wins, nothing deleted).
 
     ``events``: keyed rows tagged with the version ``app`` that applies them;
     ``nulls``: NULL-key rows, likewise tagged.  A keyed row lives from its
     version until the next version that rewrites its key; a NULL-key row
     never matches, so it lives to the end.
     """
-    last_v = versions.agg(F.max("version")).first()[0]
     nxt = F.lead(app).over(Window.partitionBy("key").orderBy(app))
-    keyed = events.withColumn("_until", F.coalesce(nxt - F.lit(1), F.lit(last_v)))
-    keyed = explode_versions(keyed, F.col(app), F.col("_until"), "_v").drop("_until")
-    loose = explode_versions(nulls, F.col(app), F.lit(last_v), "_v")
-    return keyed.unionByName(loose).drop(app).withColumnRenamed("_v", "version")
+    keyed = events.withColumn("_from", F.col(app)).withColumn("_to", nxt)
+    loose = nulls.withColumn("_from", F.col(app)).withColumn("_to", F.lit(None).cast("int"))
+    return keyed.unionByName(loose).drop(app)
 
 
 def replay_upsert(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
@@ -53,9 +51,9 @@ def replay_upsert(spark: SparkSession, data_dir: str, root: str) -> VersionedTab
     vmap = bounded(versions.select("batch_seq", "version"))
     ev = C.events(spark, data_dir).join(vmap, "batch_seq")
     nulls = C.null_key_lines(spark, data_dir).select("key", "batch_seq", *C.TRIP_COLUMNS).join(vmap, "batch_seq")
-    states = upsert_snapshots(ev, nulls, versions)
+    rows = upsert_ranges(ev, nulls)
     table = VersionedTable(spark, root)
-    table.create_many(C.stamped(states, extra=("version",)), "version", _plan(versions))
+    table.create_ranged(C.stamped(rows, extra=("_from", "_to")), _plan(versions))
     return table
 
 
@@ -90,25 +88,23 @@ def table_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.log().select("version", "batch_seq", "operation", "row_count")
 
 
-def sync_snapshots(ev: DataFrame, batches: DataFrame, versions: DataFrame) -> DataFrame:
-    """Every version of the type 1 table with deletions.
+def sync_ranges(ev: DataFrame, batches: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every version of the type 1 table with deletions, as row ranges.
 
     A key's row from batch ``a`` lives until the key's next line or until a
     cumulative batch that lacks it, whichever comes first.
     """
-    last_v = versions.agg(F.max("version")).first()[0]
     ann = H.annotate_events(ev, batches, ["key"], [])
     vmap = bounded(versions.select("batch_seq", "version"))
     leaves = F.coalesce(F.col("_deleted_at"), F.col("_next_seq"))
-    ends = vmap.select(F.col("batch_seq").alias("_leave"), F.col("version").alias("_leave_v"))
+    ends = vmap.select(F.col("batch_seq").alias("_leave"), F.col("version").alias("_to"))
     rows = (
         ann.withColumn("_leave", leaves)
         .join(vmap, "batch_seq")
         .join(ends, "_leave", "left")
-        .withColumn("_until", F.coalesce(F.col("_leave_v") - F.lit(1), F.lit(last_v)))
+        .withColumn("_from", F.col("version"))
     )
-    out = explode_versions(rows, F.col("version"), F.col("_until"), "_v")
-    return C.stamped(out.drop("version").withColumnRenamed("_v", "version"), extra=("version",))
+    return C.stamped(rows, extra=("_from", "_to"))
 
 
 def sync_latest(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
@@ -116,9 +112,9 @@ def sync_latest(spark: SparkSession, data_dir: str, root: str) -> VersionedTable
     C.null_key_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/_quarantine")
     versions = _batch_versions(spark, data_dir)
     ev = C.events(spark, data_dir)
-    states = sync_snapshots(ev, C.applied_batches(spark, data_dir), versions)
+    rows = sync_ranges(ev, C.applied_batches(spark, data_dir), versions)
     table = VersionedTable(spark, root)
-    table.create_many(states, "version", _plan(versions))
+    table.create_ranged(rows, _plan(versions))
     return table
 
 
@@ -145,22 +141,16 @@ def version_diff(spark: SparkSession, data_dir: str, old: int = 29, new: int = 3
     ).where(F.col("change").isNotNull())
 
 
-def _close_insert_states(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Versions of a close-and-insert table from rows with ``batch_seq`` and ``_close`` batches."""
-    last_v = versions.agg(F.max("version")).first()[0]
-    vmap = bounded(versions.select("batch_seq", "version"))
-    closes = vmap.select(F.col("batch_seq").alias("_close"), F.col("version").alias("_close_v"))
-    tagged = rows.join(vmap, "batch_seq").join(closes, "_close", "left")
-    out = explode_versions(tagged, F.col("version"), F.lit(last_v), "_v")
-    closed = F.col("_close_v").isNotNull() & (F.col("_v") >= F.col("_close_v"))
-    return out.select(
+def _close_insert_ranges(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Version ranges of a close-and-insert table from rows with ``batch_seq`` and ``_close`` batches."""
+    hist = rows.select(
         "key",
         *C.TRIP_COLUMNS,
-        (~closed).alias("current"),
+        F.col("_close").isNull().alias("current"),
         F.col("batch_seq").cast("int").alias("effectiveDate"),
-        F.when(closed, F.col("_close")).cast("int").alias("endDate"),
-        F.col("_v").alias("version"),
+        F.col("_close").cast("int").alias("endDate"),
     )
+    return history_ranges(hist, versions)
 
 
 def close_insert_rows(ev: DataFrame, nulls: DataFrame, first_batch: int, keep_key: bool) -> DataFrame:
@@ -205,7 +195,7 @@ def _replay_close_insert(spark: SparkSession, data_dir: str, keep_key: bool, nam
         keep_key,
     )
     table = VersionedTable(spark, f"{storage.run_folder(spark, name)}/history")
-    table.create_many(_close_insert_states(rows, versions), "version", _plan(versions))
+    table.create_ranged(_close_insert_ranges(rows, versions), _plan(versions))
     return table.read()
 
 
@@ -229,10 +219,9 @@ def replay_upsert_delivery_order(spark: SparkSession, data_dir: str) -> DataFram
     app_map = bounded(apps.select("batch_seq", "version"))
     ev = C.events(spark, data_dir).join(app_map, "batch_seq")
     nulls = C.null_key_lines(spark, data_dir).select("key", "batch_seq", *C.TRIP_COLUMNS).join(app_map, "batch_seq")
-    states = upsert_snapshots(ev, nulls, apps)
-    out = C.stamped(states, extra=("version",))
+    rows = upsert_ranges(ev, nulls)
     table = VersionedTable(spark, f"{storage.run_folder(spark, 'upsert_delivery_order')}/state")
-    table.create_many(out, "version", _plan(apps, op="upsert"))
+    table.create_ranged(C.stamped(rows, extra=("_from", "_to")), _plan(apps, op="upsert"))
     return table.read()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.expressions import parse_text_flag, parse_text_int_or_null
 from keyledger.operators import batches as B
 from keyledger.operators import history as H
-from keyledger.operators.snapshots import history_states, version_index
+from keyledger.operators.snapshots import history_ranges, version_index
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 from keyledger.sources.versions import VersionedTable
@@ -198,7 +198,7 @@ def cumulative_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = C.applied_batches(spark, data_dir)
     cums = batches.where("cumulative").select("batch_seq")
     first_cum = cums.agg(F.min("batch_seq")).first()[0]
-    at_cum = ev.join(F.broadcast(cums.withColumn("_cum", F.lit(True))), "batch_seq", "left").where(
+    at_cum = ev.join(cums.withColumn("_cum", F.lit(True)), "batch_seq", "left").where(
         F.col("_cum").isNotNull()
     )
     shared = F.col("_prev_seq").isNotNull() & (F.col("_prev_next_cum") == F.col("batch_seq"))
@@ -264,7 +264,7 @@ def history_skip_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = version_index(accepted.select("batch_seq"), ["batch_seq"])
     plan = [(r["version"], "create" if r["version"] == 0 else "merge", r["batch_seq"]) for r in versions.orderBy("version").collect()]
     table = VersionedTable(spark, f"{run}/history")
-    table.create_many(history_states(hist, versions), "version", plan)
+    table.create_ranged(history_ranges(hist, versions), plan)
     return table.read().select(*C.TABLE_COLUMNS)
 
 

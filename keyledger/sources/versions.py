@@ -82,7 +82,7 @@ class VersionedTable:
         gen = self._generation()
         return sorted((e for e in self._entries() if e["generation"] == gen), key=lambda e: e["version"])
 
-    def _append_log(self, generation: str, rows: Sequence[tuple]) -> None:
+    def _append_log(self, generation: str, rows: Sequence[tuple], layout: str = "copy") -> None:
         jvm, path, fs = self._fs()
         fs.mkdirs(path)
         for v, op, b, n in rows:
@@ -92,6 +92,7 @@ class VersionedTable:
                 "operation": op,
                 "batch_seq": None if b is None else int(b),
                 "row_count": int(n),
+                "layout": layout,
                 "committed_at": time.time_ns(),
             }
             target = jvm.org.apache.hadoop.fs.Path(path, f"{generation}-{int(v):010d}.json")
@@ -181,6 +182,45 @@ class VersionedTable:
                 empty.write.mode("errorifexists").parquet(self._data_path(generation, v))
         self._append_log(generation, [(v, op, b, counts.get(v, 0)) for v, op, b in plan])
 
+    def create_ranged(
+        self,
+        df: DataFrame,
+        plan: Sequence[tuple[int, str, int | None]],
+        first: str = "_from",
+        until: str = "_to",
+    ) -> None:
+        """Store many versions at once, each distinct row once, as a new generation.
+
+        Every row of ``df`` carries the first version holding it (``first``)
+        and the first version no longer holding it (``until``, NULL when it
+        lasts to the newest).  A version is read with a filter on that
+        range, so storage grows with the number of row changes, not with
+        table size times versions.  ``plan`` lists every version
+        ``(version, operation, batch_seq)``, the first being 0.
+        """
+        generation = uuid.uuid4().hex
+        path = f"{self._data_path(generation)}/ranged"
+        (
+            df.withColumn(first, F.col(first).cast("int"))
+            .withColumn(until, F.col(until).cast("int"))
+            .sortWithinPartitions(first)
+            .write.mode("errorifexists")
+            .parquet(path)
+        )
+        stored = self.spark.read.parquet(path)
+        starts = stored.groupBy(F.col(first).alias("_v")).agg(F.count(F.lit(1)).alias("_d"))
+        ends = stored.where(F.col(until).isNotNull()).groupBy(F.col(until).alias("_v")).agg(
+            (-F.count(F.lit(1))).alias("_d")
+        )
+        deltas = {}
+        for r in starts.unionByName(ends).groupBy("_v").agg(F.sum("_d").alias("_d")).collect():
+            deltas[r["_v"]] = deltas.get(r["_v"], 0) + r["_d"]
+        rows, running = [], 0
+        for v, op, b in plan:
+            running += deltas.get(v, 0)
+            rows.append((v, op, b, running))
+        self._append_log(generation, rows, layout="ranged")
+
     def restore(self, version: int) -> int:
         """Write the content of ``version`` as a new newest version."""
         df = self.read(version)
@@ -188,6 +228,15 @@ class VersionedTable:
         return self.commit(df, operation="restore", batch_seq=entry["batch_seq"])
 
     # -- reads ---------------------------------------------------------------
+    def _entry(self, version: int) -> dict:
+        for e in self._current():
+            if e["version"] == version:
+                return e
+        raise VersionNotFoundError(f"version {version} of {self.root} was never committed")
+
+    def _ranged(self, generation: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self._data_path(generation)}/ranged")
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: newest); unknown versions raise."""
         current = self._current()
@@ -195,24 +244,48 @@ class VersionedTable:
             raise VersionNotFoundError(f"table {self.root} has no committed version")
         if version is None:
             version = current[-1]["version"]
-        if version not in {e["version"] for e in current}:
-            raise VersionNotFoundError(f"version {version} of {self.root} was never committed")
-        return self.spark.read.parquet(self._data_path(current[0]["generation"], version))
+        entry = self._entry(version)
+        if entry.get("layout") == "ranged":
+            v = F.lit(int(version))
+            return (
+                self._ranged(entry["generation"])
+                .where((F.col("_from") <= v) & (F.col("_to").isNull() | (F.col("_to") > v)))
+                .drop("_from", "_to")
+            )
+        return self.spark.read.parquet(self._data_path(entry["generation"], version))
 
     def read_versions(self, below: int | None = None, version_col: str = "version") -> DataFrame:
-        """Every committed version under ``below`` (default: all) in one scan, tagged by version.
+        """Every committed version under ``below`` (default: all) in one result, tagged by version.
 
-        The versions are partitions of one directory, so the version filter
-        prunes whole directories before any file is opened.
+        Copied versions are partitions of one directory, so the version
+        filter prunes whole directories before any file is opened; ranged
+        rows are expanded over the wanted versions they span.
         """
         current = self._current()
-        wanted = [e["version"] for e in current if below is None or e["version"] < below]
+        wanted = [e for e in current if below is None or e["version"] < below]
         if not wanted:
             raise VersionNotFoundError(f"no committed version of {self.root} below {below}")
         gen = current[0]["generation"]
-        df = (
-            self.spark.read.option("basePath", self._data_path(gen))
-            .parquet(*[self._data_path(gen, v) for v in wanted])
-            .withColumn(version_col, F.col(version_col).cast("int"))
-        )
-        return df.select(version_col, *[c for c in df.columns if c != version_col])
+        parts = []
+        copies = [e["version"] for e in wanted if e.get("layout") != "ranged"]
+        if copies:
+            df = (
+                self.spark.read.option("basePath", self._data_path(gen))
+                .parquet(*[self._data_path(gen, v) for v in copies])
+                .withColumn(version_col, F.col(version_col).cast("int"))
+            )
+            parts.append(df.select(version_col, *[c for c in df.columns if c != version_col]))
+        ranged = [e["version"] for e in wanted if e.get("layout") == "ranged"]
+        if ranged:
+            lo, hi = min(ranged), max(ranged)
+            rows = self._ranged(gen).where(
+                (F.col("_from") <= F.lit(hi)) & (F.col("_to").isNull() | (F.col("_to") > F.lit(lo)))
+            )
+            last = F.least(F.coalesce(F.col("_to") - F.lit(1), F.lit(hi)), F.lit(hi))
+            first = F.greatest(F.col("_from"), F.lit(lo))
+            rows = rows.withColumn(version_col, F.explode(F.sequence(first, last))).drop("_from", "_to")
+            parts.append(rows.select(version_col, *[c for c in rows.columns if c != version_col]))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
