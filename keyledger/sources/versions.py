@@ -82,7 +82,9 @@ class VersionedTable:
         gen = self._generation()
         return sorted((e for e in self._entries() if e["generation"] == gen), key=lambda e: e["version"])
 
-    def _append_log(self, generation: str, rows: Sequence[tuple], layout: str = "copy") -> None:
+    def _append_log(
+        self, generation: str, rows: Sequence[tuple], layout: str = "copy", ids=None, order=None
+    ) -> None:
         jvm, path, fs = self._fs()
         fs.mkdirs(path)
         for v, op, b, n in rows:
@@ -93,6 +95,8 @@ class VersionedTable:
                 "batch_seq": None if b is None else int(b),
                 "row_count": int(n),
                 "layout": layout,
+                "ids": ids,
+                "order": order,
                 "committed_at": time.time_ns(),
             }
             target = jvm.org.apache.hadoop.fs.Path(path, f"{generation}-{int(v):010d}.json")
@@ -221,6 +225,43 @@ class VersionedTable:
             rows.append((v, op, b, running))
         self._append_log(generation, rows, layout="ranged")
 
+    def commit_changes(
+        self,
+        df: DataFrame,
+        ids: Sequence[str],
+        order: Sequence[str],
+        operation: str = "changes",
+        batch_seq: int | None = None,
+    ) -> int:
+        """Append changed rows as the next version, merged on read (no rewrite of the table).
+
+        A reader of this version takes, for each ``ids`` value, the row with
+        the highest ``order`` among the newest full copy and the change sets
+        after it.  :meth:`compact` writes a full copy again.
+        """
+        gen = self._generation()
+        if gen is None:
+            gen = uuid.uuid4().hex
+            version = 0
+        else:
+            version = self.latest_version() + 1
+        n = self._write(df, gen, version)
+        self._append_log(gen, [(version, operation, batch_seq, n)], layout="changes", ids=list(ids), order=list(order))
+        return version
+
+    def compact(self, operation: str = "compact") -> int:
+        """Write the newest version as a full copy, so that reads stop merging change sets."""
+        return self.commit(self.read(), operation=operation)
+
+    def changes_since_copy(self) -> int:
+        """How many change sets a read of the newest version merges."""
+        n = 0
+        for e in reversed(self._current()):
+            if e.get("layout") != "changes":
+                break
+            n += 1
+        return n
+
     def restore(self, version: int) -> int:
         """Write the content of ``version`` as a new newest version."""
         df = self.read(version)
@@ -245,6 +286,8 @@ class VersionedTable:
         if version is None:
             version = current[-1]["version"]
         entry = self._entry(version)
+        if entry.get("layout") == "changes":
+            return self._merge_on_read(entry)
         if entry.get("layout") == "ranged":
             v = F.lit(int(version))
             return (
@@ -254,6 +297,29 @@ class VersionedTable:
             )
         return self.spark.read.parquet(self._data_path(entry["generation"], version))
 
+    def _merge_on_read(self, entry: dict) -> DataFrame:
+        """Newest row per id over the last full copy and the change sets after it."""
+        chain = [e for e in self._current() if e["version"] <= entry["version"]]
+        start = 0
+        for i, e in enumerate(chain):
+            if e.get("layout") != "changes":
+                start = i
+        parts = [self.read(chain[start]["version"])] if chain[start].get("layout") != "changes" else []
+        gen = entry["generation"]
+        parts += [
+            self.spark.read.parquet(self._data_path(gen, e["version"]))
+            for e in chain[start:]
+            if e.get("layout") == "changes"
+        ]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        ids, order = list(entry["ids"]), list(entry["order"])
+        rest = [c for c in rows.columns if c not in ids and c not in order]
+        packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_r")
+        merged = rows.groupBy(*ids).agg(packed)
+        return merged.select(*ids, *[F.col("_r")[c].alias(c) for c in order + rest]).select(*rows.columns)
+
     def read_versions(self, below: int | None = None, version_col: str = "version") -> DataFrame:
         """Every committed version under ``below`` (default: all) in one result, tagged by version.
 

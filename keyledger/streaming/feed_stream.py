@@ -8,7 +8,8 @@ its output independent of arrival order:
   state and appends to a Parquet file sink (exactly once by its commit log);
 * the latest state is a streaming ``max`` per trip key of
   ``(batch_seq, line_no, row)``, so a late older line can never win; each
-  micro-batch's changed groups are upserted into a versioned table;
+  micro-batch appends only its changed rows to a versioned table that is
+  merged on read and compacted every few micro-batches;
 * the history keeps batch-unique events (a streaming ``max`` per batch and
   key) and rebuilds the history of the keys a micro-batch touched.  When a
   micro-batch brings the first line of a cumulative batch, every key may be
@@ -28,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators import history as H
-from keyledger.operators import merge as M
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 from keyledger.sources.tables import FEED_SCHEMA
@@ -91,25 +91,36 @@ def _line_id() -> F.Column:
     )
 
 
-def upsert_stream(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> VersionedTable:
-    """Keep the latest-state table at ``root`` current from the feed stream."""
+def upsert_stream(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int | None = None,
+    compact_every: int = 10,
+) -> VersionedTable:
+    """Keep the latest-state table at ``root`` current from the feed stream.
+
+    Each micro-batch appends only the rows it changed (merged on read); every
+    ``compact_every`` micro-batches the table is written as a full copy.
+    """
     lines = read_feed_stream(spark, source, files_per_trigger)
     latest = lines.groupBy(_line_id().alias("_id")).agg(
         F.max(F.struct("batch_seq", "line_no", "key", *C.TRIP_COLUMNS)).alias("_r")
     )
-    rows = latest.select("_id", "_r.key", *[f"_r.{c}" for c in C.TRIP_COLUMNS], "_r.batch_seq")
+    rows = latest.select(
+        "_id", "_r.key", *[f"_r.{c}" for c in C.TRIP_COLUMNS], "_r.batch_seq", F.col("_r.line_no").alias("_line_no")
+    )
     table = VersionedTable(spark, f"{root}/state")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         tag = f"stream:{epoch}"
         if _committed(table, tag):
             return
-        updates = C.stamped(batch, extra=("_id",))
-        if table.versions():
-            merged = M.upsert(table.read(), updates, ["_id"], check=False)
-        else:
-            merged = updates
-        _commit(table, merged, tag)
+        updates = C.stamped(batch, extra=("_id", "_line_no")).withColumnRenamed("effectiveDate", "_seq")
+        updates = updates.withColumn("effectiveDate", F.col("_seq"))
+        table.commit_changes(updates, ids=["_id"], order=["_seq", "_line_no"], operation=tag)
+        if table.changes_since_copy() >= compact_every:
+            table.compact(operation=f"compact:{epoch}")
 
     q = (
         rows.writeStream.outputMode("update")
@@ -148,24 +159,17 @@ def history_stream(
         staged = f"{root}/_incoming/{epoch}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(staged)
         batch = spark.read.parquet(staged)
-        keyed = batch.where(F.col("key").isNotNull()).select("batch_seq", "key", *C.TRIP_COLUMNS)
+        keyed = batch.where(F.col("key").isNotNull()).select("batch_seq", "key", "line_no", *C.TRIP_COLUMNS)
         loose = batch.where(F.col("key").isNull()).select("batch_seq", "line_no", "key", *C.TRIP_COLUMNS)
-        had = ev_table.versions()
         old_batches = set()
-        if had:
-            old_events = ev_table.read()
-            old_batches = {r[0] for r in old_events.select("batch_seq").distinct().collect()}
-            all_events = M.upsert(old_events, keyed, ["batch_seq", "key"], check=False)
-        else:
-            all_events = keyed
+        if ev_table.versions():
+            old_batches = {r[0] for r in ev_table.read().select("batch_seq").distinct().collect()}
         if not _committed(ev_table, tag):
-            _commit(ev_table, all_events, tag)
+            ev_table.commit_changes(keyed, ids=["batch_seq", "key"], order=["line_no"], operation=tag)
         if not _committed(quarantine, tag):
-            q_old = quarantine.read() if quarantine.versions() else None
-            q_new = loose if q_old is None else M.upsert(q_old, loose, ["batch_seq", "line_no"], check=False)
-            _commit(quarantine, q_new, tag)
+            quarantine.commit_changes(loose, ids=["batch_seq", "line_no"], order=["line_no"], operation=tag)
 
-        stored = ev_table.read()
+        stored = ev_table.read().select("batch_seq", "key", *C.TRIP_COLUMNS)
         batch_list = stored.select("batch_seq").distinct().join(kinds, "batch_seq", "left").select(
             "batch_seq", F.coalesce(F.col("cumulative"), F.lit(False)).alias("cumulative")
         )
