@@ -68,11 +68,13 @@ def applied_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [tuple(r) for r in head], [("batch_seq", "INT"), ("cumulative", "BOOLEAN")])
 
 
-def feed_history(spark: SparkSession, data_dir: str, tracked=TRACKED, columns=TRIP_COLUMNS) -> DataFrame:
+def feed_history(
+    spark: SparkSession, data_dir: str, tracked=TRACKED, columns=TRIP_COLUMNS, batches: DataFrame | None = None
+) -> DataFrame:
     """Type 2 history of the whole feed (cumulative batches close missing keys)."""
     return H.build_history(
         events(spark, data_dir, columns),
-        applied_batches(spark, data_dir),
+        batches if batches is not None else applied_batches(spark, data_dir),
         keys=["key"],
         tracked=tracked,
         columns=columns,

@@ -84,8 +84,9 @@ def apply_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = storage.run_folder(spark, "apply_landing")
     table = VersionedTable(spark, f"{run}/history")
-    last_feed = C.applied_batches(spark, data_dir).agg(F.max("batch_seq")).first()[0]
-    table.create(C.feed_history(spark, data_dir), batch_seq=last_feed, operation="build")
+    feed_batches = C.applied_batches(spark, data_dir)
+    last_feed = feed_batches.agg(F.max("batch_seq")).first()[0]
+    table.create(C.feed_history(spark, data_dir, batches=feed_batches), batch_seq=last_feed, operation="build")
 
     classified = landing_classified(spark, data_dir)
     LV.rejected_lines(classified).write.mode("errorifexists").parquet(f"{run}/quarantine")
@@ -94,7 +95,7 @@ def apply_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     late = accepted.where(F.col("batch_seq") <= F.lit(applied))
     late.select("batch_seq", "file_name", "line_no").write.mode("errorifexists").parquet(f"{run}/refused")
     rows, batch_list = _landing_batches(spark, data_dir, accepted.where(F.col("batch_seq") > F.lit(applied)))
-    last = rows.agg(F.max("batch_seq")).first()[0]
+    last = batch_list.agg(F.max("batch_seq")).first()[0]
     extended = H.continue_history(
         table.read(), rows, batch_list, keys=["key"], tracked=C.TRACKED, columns=C.TRIP_COLUMNS
     )
