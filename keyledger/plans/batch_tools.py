@@ -126,3 +126,50 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = C.feed_history(spark, data_dir)
     out = with_position(hist, ["key", "effectiveDate"], name="row_pos", start=1)
     return out.select("row_pos", *C.TABLE_COLUMNS)
+
+
+# Expected results in SQL (DuckDB dialect, the tables as views by name); the tests
+# compare each job with its statement.
+
+FIRST_SEEN_PER_KEY_SQL = """
+SELECT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_seq, line_no) AS rn
+  FROM trip_feed WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+BATCH_DEDUPE_KEEP_LAST_SQL = """
+SELECT key, batch_seq, line_no, vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+       trip_distance, payment_type, fare_amount, tip_amount, total_amount, store_and_fwd_flag, raw_extra
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn
+      FROM trip_feed WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+CONSOLIDATE_BATCHES_SQL = (
+    "WITH"
+    + C.FEED_EVENTS_CTE_SQL
+    + """,
+base AS (SELECT max(batch_seq) AS b FROM batches WHERE cum),
+last_line AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_seq DESC, line_no DESC) AS rn
+  FROM lines WHERE batch_seq >= (SELECT b FROM base))
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount FROM last_line
+WHERE rn = 1 AND key IS DISTINCT FROM 0"""
+)
+
+FILTER_KEY_RANGE_SQL = "SELECT * FROM trip_feed WHERE key > 1000 AND key <= 200000"
+
+FILTER_EXCLUDE_KEY_SQL = "SELECT * FROM trip_feed WHERE key IS DISTINCT FROM 0"
+
+REVISE_AMOUNT_SQL = """
+SELECT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, (total_amount * 1.1) * 1.1 AS total_amount
+FROM trip_feed WHERE batch_seq = 139
+"""
+
+ASSIGN_ROW_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY src_file, src_row) - 1 AS key, * FROM trip_source
+"""
+
+PROJECT_BATCH_COLUMNS_SQL = """
+SELECT row_number() OVER (ORDER BY src_file, src_row) - 1 AS key, tpep_dropoff_datetime, trip_distance, total_amount
+FROM trip_source
+"""

@@ -112,3 +112,22 @@ def upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = B.keep_one(ev, ["key"], ["batch_seq"], keep="last")
     nulls = null_key_lines(spark, data_dir).select("key", "batch_seq", *TRIP_COLUMNS)
     return stamped(keyed.unionByName(nulls))
+
+
+
+# SQL (DuckDB) common table expressions for the feed: distinct lines, batch-unique
+# events, manifest kinds and the batch list with version numbers.
+FEED_EVENTS_CTE_SQL = """
+lines AS (SELECT DISTINCT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, total_amount FROM trip_feed),
+ev AS (
+  SELECT key, batch_seq, tpep_dropoff_datetime, trip_distance, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn
+    FROM lines WHERE key IS NOT NULL) WHERE rn = 1),
+kinds AS (
+  SELECT batch_seq, coalesce(lower(trim(arg_min(kind, delivered_at))) = 'cumulative', false) AS cum
+  FROM feed_batches GROUP BY batch_seq),
+batches AS (
+  SELECT b.batch_seq, coalesce(k.cum, false) AS cum,
+         row_number() OVER (ORDER BY b.batch_seq) - 1 AS version
+  FROM (SELECT DISTINCT batch_seq FROM trip_feed) b LEFT JOIN kinds k USING (batch_seq))
+"""

@@ -16,6 +16,7 @@ from keyledger.operators import landing as LV
 from keyledger.operators import merge as M
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
+from keyledger.sources.local import local_table
 from keyledger.sources.versions import VersionedTable
 
 
@@ -72,6 +73,10 @@ def _landing_batches(spark: SparkSession, data_dir: str, accepted: DataFrame) ->
     batch_list = present.join(kinds, "batch_seq", "left").select(
         "batch_seq", F.coalesce(F.col("cumulative"), F.lit(False)).alias("cumulative")
     )
+    # One row per pending batch: kept as a local relation so that joins broadcast it.
+    listed = batch_list.limit(C.MAX_LOCAL_BATCHES + 1).collect()
+    if len(listed) <= C.MAX_LOCAL_BATCHES:
+        batch_list = local_table(spark, [tuple(r) for r in listed], [("batch_seq", "INT"), ("cumulative", "BOOLEAN")])
     return rows, batch_list
 
 

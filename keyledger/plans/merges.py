@@ -128,3 +128,85 @@ def merge_cumulative(spark: SparkSession, data_dir: str, target: int = 120, sour
     t = _stamped_side(spark, data_dir, target, with_null_keys=False)
     s = _stamped_side(spark, data_dir, source, with_null_keys=False)
     return M.merge_cumulative(t, s, ["key"])
+
+
+# Expected results in SQL (DuckDB dialect, the tables as views by name); the tests
+# compare each job with its statement.
+
+# SQL (DuckDB) common table expressions: batches 120 (target) and 121 (source), batch-unique.
+BATCH_SIDES_CTE_SQL = """
+lines AS (SELECT DISTINCT key, batch_seq, line_no, tpep_dropoff_datetime, trip_distance, total_amount FROM trip_feed),
+side AS (
+  SELECT key, batch_seq, tpep_dropoff_datetime, trip_distance, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn
+    FROM lines WHERE key IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT key, batch_seq, tpep_dropoff_datetime, trip_distance, total_amount FROM lines WHERE key IS NULL),
+t AS (SELECT * FROM side WHERE batch_seq = 120),
+s AS (SELECT * FROM side WHERE batch_seq = 121)
+"""
+
+MERGE_CLASSIFY_SQL = """
+WITH lines AS (SELECT DISTINCT key, batch_seq, line_no, total_amount FROM trip_feed WHERE key IS NOT NULL),
+side AS (SELECT key, batch_seq, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_seq, key ORDER BY line_no DESC) AS rn FROM lines) WHERE rn = 1),
+t AS (SELECT * FROM side WHERE batch_seq = 120),
+s AS (SELECT * FROM side WHERE batch_seq = 130)
+SELECT coalesce(t.key, s.key) AS key,
+       CASE WHEN t.key IS NULL THEN 'source_only' WHEN s.key IS NULL THEN 'target_only'
+            WHEN t.total_amount IS NOT DISTINCT FROM s.total_amount THEN 'unchanged' ELSE 'changed' END AS class,
+       t.total_amount AS target_amount, s.total_amount AS source_amount
+FROM t FULL OUTER JOIN s ON t.key = s.key
+"""
+
+MERGE_UPSERT_STEP_SQL = (
+    "WITH"
+    + BATCH_SIDES_CTE_SQL
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+       batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate
+FROM t WHERE key IS NULL OR key NOT IN (SELECT key FROM s WHERE key IS NOT NULL)
+UNION ALL
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true, batch_seq, NULL FROM s"""
+)
+
+MERGE_CLOSE_CHANGED_SQL = (
+    "WITH"
+    + BATCH_SIDES_CTE_SQL
+    + """SELECT t.key, t.tpep_dropoff_datetime, t.trip_distance, t.total_amount,
+       NOT coalesce(t.total_amount <> s.total_amount, false) AS current,
+       t.batch_seq AS effectiveDate,
+       CASE WHEN coalesce(t.total_amount <> s.total_amount, false) THEN 121 END AS endDate
+FROM t LEFT JOIN s ON t.key = s.key"""
+)
+
+MERGE_INSERT_NEW_SQL = (
+    "WITH"
+    + BATCH_SIDES_CTE_SQL
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+       batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate FROM t
+UNION ALL
+SELECT CAST(NULL AS BIGINT), s.tpep_dropoff_datetime, s.trip_distance, s.total_amount, true, s.batch_seq, NULL
+FROM s WHERE s.key IS NULL OR s.key NOT IN (SELECT key FROM t WHERE key IS NOT NULL)"""
+)
+
+MERGE_UPDATE_ONLY_SQL = (
+    "WITH"
+    + BATCH_SIDES_CTE_SQL
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount,
+       CASE WHEN key IN (SELECT key FROM s WHERE key IS NOT NULL) THEN 121 ELSE 120 END AS start,
+       119 AS "end"
+FROM t"""
+)
+
+MERGE_PARTIAL_COLUMNS_SQL = (
+    "WITH"
+    + BATCH_SIDES_CTE_SQL
+    + """SELECT key, tpep_dropoff_datetime, trip_distance, total_amount,
+       CASE WHEN key IN (SELECT key FROM s WHERE key IS NOT NULL) THEN 121 ELSE 120 END AS start,
+       119 AS "end"
+FROM t
+UNION ALL
+SELECT CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMP), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+       CAST(NULL AS INTEGER), 120
+FROM s WHERE s.key IS NULL OR s.key NOT IN (SELECT key FROM t WHERE key IS NOT NULL)"""
+)

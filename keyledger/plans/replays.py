@@ -245,3 +245,61 @@ def table_read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest complete version of the upsert replay's table."""
     table = replay_upsert(spark, data_dir, f"{storage.run_folder(spark, 'read_latest')}/state")
     return table.read()
+
+
+# Expected results in SQL (DuckDB dialect, the tables as views by name); the tests
+# compare each job with its statement.
+
+SYNC_LATEST_CUMULATIVE_SQL = (
+    "WITH"
+    + C.FEED_EVENTS_CTE_SQL
+    + """,
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_seq DESC) AS rn FROM ev) WHERE rn = 1)
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+       batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate
+FROM latest
+WHERE batch_seq >= coalesce((SELECT max(batch_seq) FROM batches WHERE cum), -2147483648)"""
+)
+
+# SQL (DuckDB): the upsert table after every version, as common table expressions.
+UPSERT_STATES_CTE_SQL = (
+    C.FEED_EVENTS_CTE_SQL
+    + """,
+upto AS (SELECT v.version, b.batch_seq AS b FROM batches v JOIN batches b ON b.version <= v.version),
+keyed AS (
+  SELECT u.version, e.* FROM (
+    SELECT u.version, e.key, max(e.batch_seq) AS last FROM ev e JOIN upto u ON e.batch_seq = u.b
+    GROUP BY u.version, e.key) u
+  JOIN ev e ON e.key = u.key AND e.batch_seq = u.last),
+loose AS (SELECT u.version, l.* FROM lines l JOIN upto u ON l.batch_seq = u.b WHERE l.key IS NULL),
+state AS (
+  SELECT version, key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
+         batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate FROM keyed
+  UNION ALL
+  SELECT version, key, tpep_dropoff_datetime, trip_distance, total_amount, true,
+         batch_seq, CAST(NULL AS INTEGER) FROM loose)
+"""
+)
+
+_STATE_COLS_SQL = "key, tpep_dropoff_datetime, trip_distance, total_amount, current, effectiveDate, endDate"
+
+REPLAY_UPSERT_LATEST_SQL = (
+    "WITH" + UPSERT_STATES_CTE_SQL + f"SELECT {_STATE_COLS_SQL} FROM state WHERE version = (SELECT max(version) FROM batches)"
+)
+
+TABLE_READ_VERSION_SQL = "WITH" + UPSERT_STATES_CTE_SQL + f"SELECT {_STATE_COLS_SQL} FROM state WHERE version = 10"
+
+RESTORE_TABLE_VERSION_SQL = TABLE_READ_VERSION_SQL
+
+TABLE_READ_VERSIONS_SQL = (
+    "WITH" + UPSERT_STATES_CTE_SQL + f"SELECT CAST(version AS INTEGER) AS version, {_STATE_COLS_SQL} FROM state WHERE version < 3"
+)
+
+TABLE_VERSION_LOG_SQL = (
+    "WITH"
+    + UPSERT_STATES_CTE_SQL
+    + """SELECT CAST(b.version AS INTEGER) AS version, b.batch_seq,
+       CASE WHEN b.version = 0 THEN 'create' ELSE 'merge' END AS operation,
+       (SELECT count(*) FROM state s WHERE s.version = b.version) AS row_count
+FROM batches b"""
+)

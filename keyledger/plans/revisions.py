@@ -373,3 +373,85 @@ def legacy_vs_first_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return j.select("key", cls.alias("class"), "legacy_amount", "feed_amount")
 
+
+# Expected results in SQL (DuckDB dialect, the tables as views by name); the tests
+# compare each job with its statement.
+
+# SQL (DuckDB) for the type 2 history of the feed, as common table expressions.
+FEED_HISTORY_CTE_SQL = C.FEED_EVENTS_CTE_SQL + """,
+nc AS (
+  SELECT b.batch_seq,
+         (SELECT min(c.batch_seq) FROM batches c WHERE c.cum AND c.batch_seq > b.batch_seq) AS next_cum
+  FROM batches b),
+ev2 AS (
+  SELECT e.*, n.next_cum, lead(e.batch_seq) OVER (PARTITION BY e.key ORDER BY e.batch_seq) AS nxt
+  FROM ev e JOIN nc n USING (batch_seq)),
+allev AS (
+  SELECT key, batch_seq AS s, false AS del, tpep_dropoff_datetime, trip_distance, total_amount FROM ev2
+  UNION ALL
+  SELECT key, next_cum, true, NULL, NULL, NULL FROM ev2
+  WHERE next_cum IS NOT NULL AND (nxt IS NULL OR next_cum < nxt)),
+marked AS (
+  SELECT *, lag(del) OVER w AS pdel, lag(total_amount) OVER w AS pamt, lag(s) OVER w AS ps
+  FROM allev WINDOW w AS (PARTITION BY key ORDER BY s)),
+kept AS (
+  SELECT *, lead(s) OVER (PARTITION BY key ORDER BY s) AS e FROM marked
+  WHERE ps IS NULL OR del OR pdel OR total_amount IS DISTINCT FROM pamt),
+history AS (
+  SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, e IS NULL AS current,
+         CAST(s AS INTEGER) AS effectiveDate, CAST(e AS INTEGER) AS endDate
+  FROM kept WHERE NOT del)
+"""
+
+BUILD_HISTORY_FEED_SQL = "WITH" + FEED_HISTORY_CTE_SQL + "SELECT * FROM history"
+
+HISTORY_AS_OF_SQL = (
+    "WITH" + FEED_HISTORY_CTE_SQL + "SELECT * FROM history WHERE effectiveDate <= 125 AND (endDate IS NULL OR endDate > 125)"
+)
+
+KEY_VERSION_COUNTS_SQL = (
+    "WITH"
+    + FEED_HISTORY_CTE_SQL
+    + """SELECT key, count(*) AS versions, min(effectiveDate) AS first_batch, max(effectiveDate) AS last_batch,
+       bool_or(endDate IS NULL) AS is_open FROM history GROUP BY key"""
+)
+
+DELETED_KEYS_BY_CUMULATIVE_SQL = (
+    "WITH"
+    + FEED_HISTORY_CTE_SQL
+    + """SELECT h.endDate AS batch_seq, h.key, h.total_amount AS last_amount FROM history h
+WHERE h.endDate IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM history n WHERE n.key = h.key AND n.effectiveDate = h.endDate)"""
+)
+
+AMOUNT_CHANGE_AUDIT_SQL = (
+    "WITH"
+    + FEED_HISTORY_CTE_SQL
+    + """SELECT n.key, n.effectiveDate AS batch_seq, o.total_amount AS old_amount, n.total_amount AS new_amount
+FROM history n JOIN history o ON o.key = n.key AND o.endDate = n.effectiveDate"""
+)
+
+LEGACY_HISTORY_NORMALIZE_SQL = """
+SELECT key, tpep_dropoff_datetime, trip_distance, total_amount,
+       coalesce(lower(trim("current")) = 'true', false) AS "current",
+       effectiveDate,
+       CASE WHEN endDate IS NULL OR lower(trim(endDate)) = 'null' THEN NULL ELSE CAST(trim(endDate) AS INTEGER) END AS endDate
+FROM trip_history WHERE key IS NOT NULL
+"""
+
+LEGACY_VS_FIRST_CUMULATIVE_SQL = (
+    "WITH"
+    + C.FEED_EVENTS_CTE_SQL
+    + """,
+legacy AS (
+  SELECT key, arg_max(total_amount, effectiveDate) AS legacy_amount FROM (
+    SELECT * FROM trip_history WHERE key IS NOT NULL AND lower(trim("current")) = 'true'
+    QUALIFY effectiveDate = max(effectiveDate) OVER (PARTITION BY key)
+    ORDER BY total_amount DESC NULLS LAST) GROUP BY key),
+feed AS (SELECT key, total_amount AS feed_amount FROM ev WHERE batch_seq = (SELECT min(batch_seq) FROM batches WHERE cum))
+SELECT coalesce(l.key, f.key) AS key,
+       CASE WHEN f.key IS NULL THEN 'legacy_only' WHEN l.key IS NULL THEN 'feed_only'
+            WHEN l.legacy_amount IS NOT DISTINCT FROM f.feed_amount THEN 'unchanged' ELSE 'changed' END AS class,
+       l.legacy_amount, f.feed_amount
+FROM legacy l FULL OUTER JOIN feed f ON l.key = f.key"""
+)

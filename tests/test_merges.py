@@ -1,4 +1,4 @@
-"""Merges: the hand-traced checked-in revisions, and single merges over the feed."""
+"""Merges: three small revision batches traced by hand, and single merges over the feed."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _ts(s):
     return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
 
 
-# The three checked-in revision batches of the trip experiment.
+# Three small revision batches: a seed of eight trips and two revisions of some of them.
 F1_ROWS = {
     1: ("2018-12-01 01:11:37", 2.3), 2: ("2018-12-01 00:36:23", 0.0), 3: ("2018-12-01 00:43:11", 3.9),
     4: ("2018-12-01 01:15:13", 12.8), 5: ("2018-12-01 00:29:26", 18.8), 6: ("2018-12-01 01:09:07", 1.0),
