@@ -6,7 +6,9 @@ pyarrow, independently of the Spark plans under test.
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
+import re as _re
 
 import pyarrow.parquet as pq
 
@@ -318,8 +320,6 @@ def analytics(feed, manifest):
 
 
 # ---------------------------------------------------------------- landing files
-import datetime as _dt  # noqa: E402
-import re as _re  # noqa: E402
 
 HEADER = "key,tpep_dropoff_datetime,trip_distance,total_amount"
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
