@@ -131,52 +131,71 @@ def _per_batch(batch_list: DataFrame, counts: DataFrame, cols: list[str]) -> Dat
     return out.select("batch_seq", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: new keys, returns, revisions, unchanged resends, and deletions it made."""
-    ev = _annotated(spark, data_dir)
+def _event_class() -> F.Column:
+    """What a batch-unique line does to the history: new key, return, revision or resend."""
     returned = F.col("_prev_seq").isNotNull() & (F.col("_prev_next_cum") < F.col("batch_seq"))
-    cls = (
+    return (
         F.when(F.col("_prev_seq").isNull(), "new_keys")
         .when(returned, "returned")
         .when(~F.col("_prev_total_amount").eqNullSafe(F.col("total_amount")), "changed")
         .otherwise("unchanged")
     )
-    kinds = ["new_keys", "returned", "changed", "unchanged"]
-    per_line = ev.groupBy("batch_seq").agg(*[F.count(F.when(cls == k, 1)).alias(k) for k in kinds])
-    deletions = (
-        ev.where(F.col("_deleted_at").isNotNull())
-        .groupBy(F.col("_deleted_at").alias("batch_seq"))
-        .agg(F.count(F.lit(1)).alias("deleted"))
+
+
+def _per_batch_tally(ev: DataFrame, items: list[F.Column], names: list[str]) -> DataFrame:
+    """Sum named per-event contributions by batch in one aggregation.
+
+    Each item is a struct ``(b, name, n)``; events contribute to several
+    batches (the batch of the line, the batch that deletes it), so the items
+    are exploded first and summed by ``(b, name)`` with a map-side combine.
+    """
+    return (
+        ev.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_t"))
+        .groupBy(F.col("_t.b").alias("batch_seq"))
+        .agg(*[F.sum(F.when(F.col("_t.name") == n, F.col("_t.n"))).alias(n) for n in names])
     )
-    batches = C.applied_batches(spark, data_dir)
-    return _per_batch(batches, per_line.join(deletions, "batch_seq", "full"), [*kinds, "deleted"])
+
+
+def _item(batch: F.Column, name: str, n: int = 1, when: F.Column | None = None) -> F.Column:
+    """One contribution ``n`` to counter ``name`` of batch ``batch`` (NULL when ``when`` fails)."""
+    value = F.struct(batch.cast("int").alias("b"), F.lit(name).alias("name"), F.lit(n).cast("long").alias("n"))
+    return value if when is None else F.when(when, value)
+
+
+def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: new keys, returns, revisions, unchanged resends, and deletions it made."""
+    ev = _annotated(spark, data_dir)
+    cls = _event_class()
+    kinds = ["new_keys", "returned", "changed", "unchanged"]
+    items = [_item(F.col("batch_seq"), k, when=cls == k) for k in kinds]
+    items.append(_item(F.col("_deleted_at"), "deleted", when=F.col("_deleted_at").isNotNull()))
+    tally = _per_batch_tally(ev, items, [*kinds, "deleted"])
+    return _per_batch(C.applied_batches(spark, data_dir), tally, [*kinds, "deleted"])
 
 
 def state_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each batch: rows of the upsert table, the type 1 table, and the type 2 history.
 
-    Each count is a running sum over batches of per-batch changes, so every
-    aggregate result has one row per batch; the running sums are windows
-    over that batch list only.
+    All counts come from one window pass over the batch-unique lines.  A
+    line of a new key adds an upsert row; a line makes its key present in
+    the type 1 table until its next line or its deletion; a history row
+    opens at every new, returned or revised line and closes at a revision or
+    a deletion.  Per-batch changes are summed in one aggregation and turned
+    into running totals over the batch list (one row per batch).
     """
     ev = _annotated(spark, data_dir)
-    hist = C.feed_history(spark, data_dir)
-    first_seen = ev.where(F.col("_prev_seq").isNull()).groupBy("batch_seq").agg(F.count(F.lit(1)).alias("d_up"))
+    cls = _event_class()
     leaves = F.coalesce(F.col("_deleted_at"), F.col("_next_seq"))
-    type1 = (
-        ev.select(F.col("batch_seq").alias("b"), F.lit(1).alias("d"))
-        .unionByName(ev.where(leaves.isNotNull()).select(leaves.alias("b"), F.lit(-1).alias("d")))
-        .groupBy(F.col("b").alias("batch_seq"))
-        .agg(F.sum("d").alias("d_t1"))
-    )
-    opened = hist.groupBy(F.col("effectiveDate").alias("batch_seq")).agg(F.count(F.lit(1)).alias("d_hist"))
-    closed = (
-        hist.where(F.col("endDate").isNotNull())
-        .groupBy(F.col("endDate").alias("batch_seq"))
-        .agg(F.count(F.lit(1)).alias("d_closed"))
-    )
-    deltas = first_seen.join(type1, "batch_seq", "full").join(opened, "batch_seq", "full").join(closed, "batch_seq", "full")
-    per = _per_batch(C.applied_batches(spark, data_dir), deltas, ["d_up", "d_t1", "d_hist", "d_closed"])
+    items = [
+        _item(F.col("batch_seq"), "d_up", when=cls == "new_keys"),
+        _item(F.col("batch_seq"), "d_t1"),
+        _item(leaves, "d_t1", -1, when=leaves.isNotNull()),
+        _item(F.col("batch_seq"), "d_hist", when=cls != "unchanged"),
+        _item(F.col("batch_seq"), "d_closed", when=cls == "changed"),
+        _item(F.col("_deleted_at"), "d_closed", when=F.col("_deleted_at").isNotNull()),
+    ]
+    cols = ["d_up", "d_t1", "d_hist", "d_closed"]
+    per = _per_batch(C.applied_batches(spark, data_dir), _per_batch_tally(ev, items, cols), cols)
     upto = Window.orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)
     return per.select(
         "batch_seq",
@@ -193,30 +212,28 @@ def cumulative_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     A key's line in cumulative batch ``c`` is shared with the state when the
     key's previous line was not deleted before ``c``; otherwise it is
     unannounced.  State keys missing from ``c`` are the keys ``c`` deletes.
+    Counted in one aggregation over the annotated lines.
     """
     ev = _annotated(spark, data_dir)
     batches = C.applied_batches(spark, data_dir)
     cums = batches.where("cumulative").select("batch_seq")
     first_cum = cums.agg(F.min("batch_seq")).first()[0]
-    at_cum = ev.join(cums.withColumn("_cum", F.lit(True)), "batch_seq", "left").where(
-        F.col("_cum").isNotNull()
-    )
+    at_cum = ev.join(cums.withColumn("_cum", F.lit(True)), "batch_seq", "left")
+    is_cum = F.col("_cum").isNotNull()
     shared = F.col("_prev_seq").isNotNull() & (F.col("_prev_next_cum") == F.col("batch_seq"))
-    per_line = at_cum.groupBy("batch_seq").agg(
-        F.count(F.lit(1)).alias("batch_keys"),
-        F.count(F.when(~shared, 1)).alias("unannounced"),
-        F.count(F.when(shared & ~F.col("_prev_total_amount").eqNullSafe(F.col("total_amount")), 1)).alias("changed"),
-        F.count(F.when(shared & F.col("_prev_total_amount").eqNullSafe(F.col("total_amount")), 1)).alias("unchanged"),
-    )
-    missing = (
-        ev.where(F.col("_deleted_at").isNotNull())
-        .groupBy(F.col("_deleted_at").alias("batch_seq"))
-        .agg(F.count(F.lit(1)).alias("missing"))
-    )
+    same = F.col("_prev_total_amount").eqNullSafe(F.col("total_amount"))
+    items = [
+        _item(F.col("batch_seq"), "batch_keys", when=is_cum),
+        _item(F.col("batch_seq"), "unannounced", when=is_cum & ~shared),
+        _item(F.col("batch_seq"), "changed", when=is_cum & shared & ~same),
+        _item(F.col("batch_seq"), "unchanged", when=is_cum & shared & same),
+        _item(F.col("_deleted_at"), "missing", when=F.col("_deleted_at").isNotNull()),
+    ]
+    cols = ["batch_keys", "unannounced", "changed", "unchanged", "missing"]
     out = _per_batch(
         cums.where(F.col("batch_seq") > F.lit(first_cum)) if first_cum is not None else cums,
-        per_line.join(missing, "batch_seq", "full"),
-        ["batch_keys", "unannounced", "changed", "unchanged", "missing"],
+        _per_batch_tally(at_cum, items, cols),
+        cols,
     )
     return out.select(
         "batch_seq",
