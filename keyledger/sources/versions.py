@@ -22,7 +22,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 class VersionNotFoundError(LookupError):
@@ -249,6 +249,23 @@ class VersionedTable:
         self._append_log(gen, [(version, operation, batch_seq, n)], layout="changes", ids=list(ids), order=list(order))
         return version
 
+    def commit_group_changes(
+        self, df: DataFrame, groups: Sequence[str], operation: str = "group_changes", batch_seq: int | None = None
+    ) -> int:
+        """Append rows that replace, group by group, the rows of earlier versions (merged on read).
+
+        For every ``groups`` value present in ``df``, a reader of this version
+        sees exactly the rows of ``df``; other groups keep their rows.  Use
+        it when a change rewrites all rows of a key, such as its history.
+        """
+        gen = self._generation()
+        if gen is None:
+            return self.create(df, batch_seq, operation=operation)
+        version = self.latest_version() + 1
+        n = self._write(df, gen, version)
+        self._append_log(gen, [(version, operation, batch_seq, n)], layout="groups", ids=list(groups))
+        return version
+
     def compact(self, operation: str = "compact") -> int:
         """Write the newest version as a full copy, so that reads stop merging change sets."""
         return self.commit(self.read(), operation=operation)
@@ -257,7 +274,7 @@ class VersionedTable:
         """How many change sets a read of the newest version merges."""
         n = 0
         for e in reversed(self._current()):
-            if e.get("layout") != "changes":
+            if e.get("layout") not in ("changes", "groups"):
                 break
             n += 1
         return n
@@ -288,6 +305,8 @@ class VersionedTable:
         entry = self._entry(version)
         if entry.get("layout") == "changes":
             return self._merge_on_read(entry)
+        if entry.get("layout") == "groups":
+            return self._replace_groups_on_read(entry)
         if entry.get("layout") == "ranged":
             v = F.lit(int(version))
             return (
@@ -320,6 +339,19 @@ class VersionedTable:
         merged = rows.groupBy(*ids).agg(packed)
         return merged.select(*ids, *[F.col("_r")[c].alias(c) for c in order + rest]).select(*rows.columns)
 
+    def _replace_groups_on_read(self, entry: dict) -> DataFrame:
+        """Per group, the rows of the newest version that wrote it (last full copy or a change set)."""
+        chain = [e for e in self._current() if e["version"] <= entry["version"]]
+        start = max(i for i, e in enumerate(chain) if e.get("layout") not in ("changes", "groups"))
+        gen = entry["generation"]
+        rows = self.read(chain[start]["version"]).withColumn("_v", F.lit(chain[start]["version"]))
+        for e in chain[start + 1 :]:
+            part = self.spark.read.parquet(self._data_path(gen, e["version"]))
+            rows = rows.unionByName(part.withColumn("_v", F.lit(e["version"])))
+        groups = list(entry["ids"])
+        newest = F.max("_v").over(Window.partitionBy(*groups))
+        return rows.withColumn("_newest", newest).where(F.col("_v") == F.col("_newest")).drop("_v", "_newest")
+
     def read_versions(self, below: int | None = None, version_col: str = "version") -> DataFrame:
         """Every committed version under ``below`` (default: all) in one result, tagged by version.
 

@@ -11,9 +11,10 @@ its output independent of arrival order:
   micro-batch appends only its changed rows to a versioned table that is
   merged on read and compacted every few micro-batches;
 * the history keeps batch-unique events (a streaming ``max`` per batch and
-  key) and rebuilds the history of the keys a micro-batch touched.  When a
-  micro-batch brings the first line of a cumulative batch, every key may be
-  closed by it, and the whole history is rebuilt.
+  key) and rebuilds the history of the keys a micro-batch touched, appended
+  as a group change set.  When a micro-batch brings the first line of a
+  cumulative batch, every key may be closed by it, and the whole history is
+  rebuilt.
 
 A micro-batch whose version is already committed (the stream stopped after
 writing but before checkpointing) is skipped on replay, so nothing is
@@ -139,8 +140,16 @@ def history_stream(
     manifest: DataFrame,
     root: str,
     files_per_trigger: int | None = None,
+    compact_every: int = 10,
 ) -> VersionedTable:
-    """Maintain the type 2 history at ``root`` from the feed stream; NULL-key lines quarantined."""
+    """Maintain the type 2 history at ``root`` from the feed stream; NULL-key lines quarantined.
+
+    A micro-batch rebuilds the history of the keys it touched and appends
+    those keys' rows as a group change set (merged on read); the first line
+    of a new cumulative batch rebuilds everything as a full copy.  The event
+    and quarantine tables take change sets; every ``compact_every`` change
+    sets a table is written as a full copy.
+    """
     lines = read_feed_stream(spark, source, files_per_trigger)
     own_line = F.when(F.col("key").isNull(), F.col("line_no"))
     events = lines.groupBy("batch_seq", "key", own_line.alias("_null_line")).agg(
@@ -166,6 +175,8 @@ def history_stream(
             old_batches = {r[0] for r in ev_table.read().select("batch_seq").distinct().collect()}
         if not _committed(ev_table, tag):
             ev_table.commit_changes(keyed, ids=["batch_seq", "key"], order=["line_no"], operation=tag)
+            if ev_table.changes_since_copy() >= compact_every:
+                ev_table.compact(operation=f"compact:{epoch}")
         if not _committed(quarantine, tag):
             quarantine.commit_changes(loose, ids=["batch_seq", "line_no"], order=["line_no"], operation=tag)
 
@@ -180,14 +191,15 @@ def history_stream(
         ]
         if not hist_table.versions() or new_cums:
             history = H.build_history(stored, batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS)
+            _commit(hist_table, history.select(*C.TABLE_COLUMNS), tag)
         else:
             touched = keyed.select("key").distinct()
-            kept = hist_table.read().join(touched, "key", "left_anti")
             redone = H.build_history(
                 stored.join(touched, "key", "left_semi"), batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS
             )
-            history = kept.unionByName(redone)
-        _commit(hist_table, history.select(*C.TABLE_COLUMNS), tag)
+            hist_table.commit_group_changes(redone.select(*C.TABLE_COLUMNS), ["key"], operation=tag)
+            if hist_table.changes_since_copy() >= compact_every:
+                hist_table.compact(operation=f"compact:{epoch}")
 
     q = (
         rows.writeStream.outputMode("update")
