@@ -222,6 +222,30 @@ def continue_history(
     return _continue_all(history, events, batches, keys, tracked, columns, seq)
 
 
+def continue_touched(
+    history: DataFrame,
+    events: DataFrame,
+    batches: DataFrame,
+    keys: Sequence[str] = ("key",),
+    tracked: Sequence[str] = ("total_amount",),
+    columns: Sequence[str] | None = None,
+    seq: str = "batch_seq",
+) -> DataFrame:
+    """All rows, after continuation, of the keys that incremental ``events`` carry.
+
+    The other keys' rows are unchanged by incremental batches, so a store can
+    replace just these keys' rows (see
+    :meth:`keyledger.sources.versions.VersionedTable.commit_group_changes`).
+    """
+    keys = list(keys)
+    columns = list(columns) if columns is not None else list(tracked)
+    if batches.where(F.col("cumulative")).limit(1).count() > 0:
+        raise ValueError("a cumulative batch can close any key; continue the whole history instead")
+    touched = events.select(*keys).distinct()
+    mine = history.join(touched, keys, "left_semi")
+    return _continue_all(mine, events, batches, keys, tracked, columns, seq)
+
+
 def _continue_all(
     history: DataFrame,
     events: DataFrame,

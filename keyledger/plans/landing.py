@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from keyledger.operators import history as H
 from keyledger.operators import landing as LV
-from keyledger.operators import merge as M
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 from keyledger.sources.local import local_table
@@ -101,10 +100,18 @@ def apply_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     late.select("batch_seq", "file_name", "line_no").write.mode("errorifexists").parquet(f"{run}/refused")
     rows, batch_list = _landing_batches(spark, data_dir, accepted.where(F.col("batch_seq") > F.lit(applied)))
     last = batch_list.agg(F.max("batch_seq")).first()[0]
-    extended = H.continue_history(
-        table.read(), rows, batch_list, keys=["key"], tracked=C.TRACKED, columns=C.TRIP_COLUMNS
-    )
-    table.commit(extended.select(*C.TABLE_COLUMNS), operation="landing", batch_seq=last)
+    if batch_list.where("cumulative").limit(1).count() == 0:
+        # Incremental catch-up: only the keys the batches carry change; their
+        # rows replace the stored ones, merged on read.
+        changed = H.continue_touched(
+            table.read(), rows, batch_list, keys=["key"], tracked=C.TRACKED, columns=C.TRIP_COLUMNS
+        )
+        table.commit_group_changes(changed.select(*C.TABLE_COLUMNS), ["key"], operation="landing", batch_seq=last)
+    else:
+        extended = H.continue_history(
+            table.read(), rows, batch_list, keys=["key"], tracked=C.TRACKED, columns=C.TRIP_COLUMNS
+        )
+        table.commit(extended.select(*C.TABLE_COLUMNS), operation="landing", batch_seq=last)
     return table.read()
 
 
@@ -140,6 +147,7 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the pending batches, in order, into the latest-state table; one version each."""
     run = storage.run_folder(spark, "upsert_landing")
     table = VersionedTable(spark, f"{run}/state")
+    # The type 1 state has no NULL keys; landing NULL keys are set aside below.
     last_feed = C.applied_batches(spark, data_dir).agg(F.max("batch_seq")).first()[0]
     table.create(C.sync_state(spark, data_dir), batch_seq=last_feed, operation="sync")
 
@@ -154,7 +162,9 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
         if b <= max(table.applied_batches()):
             raise H.LateBatchError(f"landing batch {b} is not after the batches already applied")
         batch = C.stamped(spark.read.parquet(f"{run}/landing_rows/batch_seq={b}").withColumn("batch_seq", F.lit(b)))
-        # Landing rows are unique per (batch, key) by construction: no repeat check needed.
-        table.commit(M.upsert(table.read(), batch, ["key"], check=False), operation="upsert", batch_seq=b)
+        # Landing rows are unique per (batch, key) and numbered after every
+        # stored row, so the upsert is "newest row per key": the batch is
+        # appended as a change set and merged on read.
+        table.commit_changes(batch, ids=["key"], order=["effectiveDate"], operation="upsert", batch_seq=b)
     return table.read()
 
