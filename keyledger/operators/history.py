@@ -62,17 +62,6 @@ def _bounded_broadcast(small: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(small) if n <= limit else small
 
 
-def _batch_list(events: DataFrame, batches: DataFrame, seq: str) -> DataFrame:
-    """Every sequence that occurs, flagged cumulative when the batch list says so."""
-    seen = events.select(F.col(seq)).distinct().withColumn("cumulative", F.lit(False))
-    return (
-        batches.select(F.col(seq), F.col("cumulative").cast("boolean"))
-        .unionByName(seen)
-        .groupBy(seq)
-        .agg(F.max("cumulative").alias("cumulative"))
-    )
-
-
 def annotate_events(
     events: DataFrame,
     batches: DataFrame,
@@ -269,20 +258,44 @@ def _continue_all(
         & (F.col("effectiveDate") == F.max(F.when(F.col("current"), F.col("effectiveDate"))).over(latest_open)),
     )
     marked = keyed.unionByName(history.where(key_null).withColumn("_is_open", F.lit(False)))
+    # Base rows come before every new batch, so the first cumulative batch
+    # after any of them is the first cumulative new batch: they all take one
+    # sequence just before the new batches and keep their own start aside.
+    first_new = batches.agg(F.min(seq)).first()[0]
+    if first_new is None:
+        return history
+    before = int(first_new) - 1
+    seq_type = events.schema[seq].dataType
     base_events = (
         marked.where("_is_open")
         .dropDuplicates([*keys, "effectiveDate"])
-        .select(*keys, F.col("effectiveDate").cast(events.schema[seq].dataType).alias(seq), *columns)
-        .withColumn("_base", F.lit(True))
+        .select(
+            *keys,
+            F.lit(before).cast(seq_type).alias(seq),
+            *columns,
+            F.lit(True).alias("_base"),
+            F.col("effectiveDate").alias("_base_eff"),
+        )
+    )
+    new_events = events.select(
+        *keys, seq, *columns, F.lit(False).alias("_base"), F.lit(None).cast("int").alias("_base_eff")
+    )
+    seqs = batches.select(seq, F.col("cumulative").cast("boolean")).unionByName(
+        batches.sparkSession.createDataFrame([(before, False)], batches.select(seq, "cumulative").schema)
     )
-    new_events = events.select(*keys, seq, *columns).withColumn("_base", F.lit(False))
-    seqs = _batch_list(base_events, batches, seq)
     lookup = _bounded_broadcast(next_cumulative(seqs, seq), MAX_BROADCAST_BATCHES)
     rows = _history_rows(
-        base_events.unionByName(new_events), batches, keys, tracked, columns, seq, extra=["_base"], lookup=lookup
+        base_events.unionByName(new_events),
+        batches,
+        keys,
+        tracked,
+        columns,
+        seq,
+        extra=["_base", "_base_eff"],
+        lookup=lookup,
     )
     closings = rows.where(F.col("_base") & F.col("endDate").isNotNull()).select(
-        *keys, F.col("effectiveDate").alias("_eff"), F.col("endDate").alias("_close")
+        *keys, F.col("_base_eff").alias("_eff"), F.col("endDate").alias("_close")
     )
     fresh = rows.where(~F.col("_base")).select(*hist_cols)
     open_rows = marked.where("_is_open").drop("_is_open")
