@@ -87,8 +87,10 @@ class VersionedTable:
     ) -> None:
         jvm, path, fs = self._fs()
         fs.mkdirs(path)
-        for v, op, b, n in rows:
+        for row in rows:
+            v, op, b, n = row[:4]
             entry = {
+                "path": row[4] if len(row) > 4 else None,
                 "generation": generation,
                 "version": int(v),
                 "operation": op,
@@ -134,16 +136,21 @@ class VersionedTable:
         return [e["batch_seq"] for e in self._current() if e["batch_seq"] is not None]
 
     # -- writes --------------------------------------------------------------
-    def _write(self, df: DataFrame, generation: str, version: int) -> int:
-        path = self._data_path(generation, version)
+    def _write(self, df: DataFrame, generation: str, version: int) -> tuple[str, int]:
+        """Write a version's rows to a fresh attempt folder; return its path and row count.
+
+        A writer that died before committing leaves an attempt that no log
+        entry names: a retry writes beside it, and readers never see it.
+        """
+        path = f"{self._data_path(generation)}/attempts/v{version}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
+        return path, self.spark.read.parquet(path).count()
 
     def create(self, df: DataFrame, batch_seq: int | None = None, operation: str = "create") -> int:
         """Replace the table (and the view of its earlier versions) with ``df`` as version 0."""
         generation = uuid.uuid4().hex
-        n = self._write(df, generation, 0)
-        self._append_log(generation, [(0, operation, batch_seq, n)])
+        path, n = self._write(df, generation, 0)
+        self._append_log(generation, [(0, operation, batch_seq, n, path)])
         return 0
 
     def commit(self, df: DataFrame, operation: str = "merge", batch_seq: int | None = None) -> int:
@@ -156,8 +163,8 @@ class VersionedTable:
         if gen is None:
             return self.create(df, batch_seq, operation="create")
         version = self.latest_version() + 1
-        n = self._write(df, gen, version)
-        self._append_log(gen, [(version, operation, batch_seq, n)])
+        path, n = self._write(df, gen, version)
+        self._append_log(gen, [(version, operation, batch_seq, n, path)])
         return version
 
     def create_many(
@@ -245,8 +252,10 @@ class VersionedTable:
             version = 0
         else:
             version = self.latest_version() + 1
-        n = self._write(df, gen, version)
-        self._append_log(gen, [(version, operation, batch_seq, n)], layout="changes", ids=list(ids), order=list(order))
+        path, n = self._write(df, gen, version)
+        self._append_log(
+            gen, [(version, operation, batch_seq, n, path)], layout="changes", ids=list(ids), order=list(order)
+        )
         return version
 
     def commit_group_changes(
@@ -262,8 +271,8 @@ class VersionedTable:
         if gen is None:
             return self.create(df, batch_seq, operation=operation)
         version = self.latest_version() + 1
-        n = self._write(df, gen, version)
-        self._append_log(gen, [(version, operation, batch_seq, n)], layout="groups", ids=list(groups))
+        path, n = self._write(df, gen, version)
+        self._append_log(gen, [(version, operation, batch_seq, n, path)], layout="groups", ids=list(groups))
         return version
 
     def compact(self, operation: str = "compact") -> int:
@@ -292,6 +301,9 @@ class VersionedTable:
                 return e
         raise VersionNotFoundError(f"version {version} of {self.root} was never committed")
 
+    def _copy_path(self, entry: dict) -> str:
+        return entry.get("path") or self._data_path(entry["generation"], entry["version"])
+
     def _ranged(self, generation: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._data_path(generation)}/ranged")
 
@@ -314,7 +326,7 @@ class VersionedTable:
                 .where((F.col("_from") <= v) & (F.col("_to").isNull() | (F.col("_to") > v)))
                 .drop("_from", "_to")
             )
-        return self.spark.read.parquet(self._data_path(entry["generation"], version))
+        return self.spark.read.parquet(self._copy_path(entry))
 
     def _merge_on_read(self, entry: dict) -> DataFrame:
         """Newest row per id over the last full copy and the change sets after it."""
@@ -324,12 +336,7 @@ class VersionedTable:
             if e.get("layout") != "changes":
                 start = i
         parts = [self.read(chain[start]["version"])] if chain[start].get("layout") != "changes" else []
-        gen = entry["generation"]
-        parts += [
-            self.spark.read.parquet(self._data_path(gen, e["version"]))
-            for e in chain[start:]
-            if e.get("layout") == "changes"
-        ]
+        parts += [self.spark.read.parquet(self._copy_path(e)) for e in chain[start:] if e.get("layout") == "changes"]
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
@@ -343,10 +350,9 @@ class VersionedTable:
         """Per group, the rows of the newest version that wrote it (last full copy or a change set)."""
         chain = [e for e in self._current() if e["version"] <= entry["version"]]
         start = max(i for i, e in enumerate(chain) if e.get("layout") not in ("changes", "groups"))
-        gen = entry["generation"]
         rows = self.read(chain[start]["version"]).withColumn("_v", F.lit(chain[start]["version"]))
         for e in chain[start + 1 :]:
-            part = self.spark.read.parquet(self._data_path(gen, e["version"]))
+            part = self.spark.read.parquet(self._copy_path(e))
             rows = rows.unionByName(part.withColumn("_v", F.lit(e["version"])))
         groups = list(entry["ids"])
         newest = F.max("_v").over(Window.partitionBy(*groups))
@@ -365,13 +371,10 @@ class VersionedTable:
             raise VersionNotFoundError(f"no committed version of {self.root} below {below}")
         gen = current[0]["generation"]
         parts = []
-        copies = [e["version"] for e in wanted if e.get("layout") != "ranged"]
-        if copies:
-            df = (
-                self.spark.read.option("basePath", self._data_path(gen))
-                .parquet(*[self._data_path(gen, v) for v in copies])
-                .withColumn(version_col, F.col(version_col).cast("int"))
-            )
+        for e in wanted:
+            if e.get("layout") == "ranged":
+                continue
+            df = self.read(e["version"]).withColumn(version_col, F.lit(int(e["version"])))
             parts.append(df.select(version_col, *[c for c in df.columns if c != version_col]))
         ranged = [e["version"] for e in wanted if e.get("layout") == "ranged"]
         if ranged:

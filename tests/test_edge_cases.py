@@ -148,3 +148,16 @@ def test_group_changes_replace_whole_groups(spark):
     table.commit_group_changes(spark.createDataFrame([(1, 3, 3.0)], schema), ["key"])
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 3, 3.0), (2, 1, 5.0)]
     assert sorted(tuple(r) for r in table.read(0).collect()) == [(1, 1, 1.0), (1, 2, 2.0), (2, 1, 5.0)]
+
+
+def test_uncommitted_attempt_is_ignored(spark):
+    root = f"{storage.run_folder(spark, 't-attempt')}/t"
+    table = VersionedTable(spark, root)
+    df = spark.createDataFrame([(1, 1.0)], "key BIGINT, v DOUBLE")
+    table.create(df)
+    gen = table.entries()[0]["generation"]
+    # A write that died before its log entry: rows on disk, no commit.
+    spark.createDataFrame([(9, 9.0)], "key BIGINT, v DOUBLE").write.parquet(f"{root}/data/{gen}/attempts/v1-deadbeef0000")
+    assert table.commit(df.limit(0)) == 1
+    assert table.read().count() == 0 and table.read(0).count() == 1
+    assert sorted(r["key"] for r in table.read_versions().collect()) == [1]
