@@ -2,17 +2,23 @@
 
 Layout under a table root::
 
-    <root>/data/<generation>/version=<n>/part-*.parquet
-    <root>/_log/part-*.parquet        one row per committed version
-
-A version counts only once its log row is written, after its data, so a
-reader never sees a half-written version.  ``create`` replaces a table by
-starting a new generation: earlier versions disappear from the log's view,
-while their files stay untouched (nothing is deleted).  Every version is a
-full copy of the table, so storage grows with table size times versions; a
-type 2 history with :func:`keyledger.operators.history.as_of` is the compact
-way to keep long histories.  One writer at a time is assumed; unlike a
-transactional table format there is no concurrency control.
+    <root>/data/<generation>/attempts/v<n>-<id>/   one written version (full copy or change set)
+    <root>/data/<generation>/ranged/               many versions as row ranges [_from, _to)
+    <root>/data/<generation>/version=<n>/          many versions written in one partitioned job
+    <root>/_log/<generation>-<n>.json              one commit per version, naming its data
+
+A version counts only once its log file is written, after its data, so a
+reader never sees a half-written version, and a writer that died before
+committing leaves an attempt folder that nothing reads.  ``create`` replaces
+a table by starting a new generation: earlier versions disappear from the
+log's view, while their files stay untouched (nothing is deleted).
+
+A version is stored in one of four ways: a full copy; row ranges shared by
+many versions (replays); a change set whose newest row per id wins; or a
+change set that replaces whole groups (a key's history).  Change sets are
+merged on read and compacted into a full copy on request.  One writer at a
+time is assumed; unlike a transactional table format there is no
+concurrency control.
 """
 
 from __future__ import annotations
