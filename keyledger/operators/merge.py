@@ -198,3 +198,24 @@ def merge_cumulative(target: DataFrame, source: DataFrame, keys: Sequence[str] =
     if check:
         assert_unique(source, list(keys))
     return source.select(*target.columns)
+
+
+def replay(table, batches, step, seed_operation: str = "create", operation: str = "merge") -> None:
+    """Fold batches into a versioned table: the first seeds it, each later one is merged in.
+
+    ``batches`` yields ``(batch_seq, DataFrame)`` in the order to apply;
+    ``step(current, batch)`` returns the next state (for example
+    :func:`upsert` or :func:`close_changed_and_insert`).  Each state is
+    committed as a version of ``table`` (a
+    :class:`keyledger.sources.versions.VersionedTable`) and read back before
+    the next step, which keeps every step's plan short however many batches
+    there are.  A table with one version per batch can often be written in
+    one pass instead (see :mod:`keyledger.operators.snapshots`).
+    """
+    seeded = False
+    for seq, batch in batches:
+        if not seeded:
+            table.create(batch, batch_seq=seq, operation=seed_operation)
+            seeded = True
+        else:
+            table.commit(step(table.read(), batch), operation=operation, batch_seq=seq)

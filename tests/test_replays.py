@@ -91,3 +91,24 @@ def test_delivery_order_replay(spark, data_dir):
     feed, man = _inputs(data_dir)
     rows, _ = brute.delivery_fold(feed, man)
     assert_same_rows(P.replay_upsert_delivery_order(spark, data_dir), rows, TABLE)
+
+
+def test_step_wise_replay_equals_one_pass(spark, sf001):
+    from keyledger.operators import merge as M
+    from keyledger.plans import common as C
+    from keyledger.sources.versions import VersionedTable
+
+    feed = brute.read_rows(f"{sf001}/trip_feed.parquet")
+    ev = C.events(spark, sf001)
+    nulls = C.null_key_lines(spark, sf001).select("key", "batch_seq", *brute.TRIP)
+    order = sorted({r["batch_seq"] for r in feed})[:6]
+    steps = [
+        (b, C.stamped(ev.where(f"batch_seq = {b}").unionByName(nulls.where(f"batch_seq = {b}"))))
+        for b in order
+    ]
+    table = VersionedTable(spark, f"{storage.run_folder(spark, 't-fold')}/state")
+    M.replay(table, steps, lambda cur, batch: M.upsert(cur, batch, ["key"]))
+    expected = brute.upsert_versions(feed)
+    assert table.versions() == list(range(len(order)))
+    for v in range(len(order)):
+        assert_same_rows(table.read(v), expected[v], TABLE)
