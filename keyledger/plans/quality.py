@@ -126,3 +126,36 @@ SELECT p.batch_seq, p.kind, p.deliveries, p.first_delivered_at,
        EXISTS (SELECT 1 FROM trip_feed f WHERE f.batch_seq = p.batch_seq) AS has_lines
 FROM per p
 """
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Per delivered batch: lines that reach the feed long after the trip, and trips ending before they start.
+
+    A line is late when its drop-off date lies more than ``days`` days before
+    the business date of the batch that delivered it (the batch's first
+    manifest entry).  Lines read twice count once.  Output: ``batch_seq,
+    business_date, lines, late_lines, oldest_dropoff, pickup_after_dropoff``.
+    """
+    lines = (
+        C.feed(spark, data_dir)
+        .select("batch_seq", "line_no", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+        .dropDuplicates(["batch_seq", "line_no"])
+    )
+    dates = (
+        tables.read_manifest(spark, data_dir)
+        .groupBy("batch_seq")
+        .agg(F.min_by("business_date", "delivered_at").alias("business_date"))
+    )
+    late = F.datediff(F.col("business_date"), F.to_date(F.col("tpep_dropoff_datetime"))) > F.lit(int(days))
+    return (
+        lines.join(dates, "batch_seq", "left")
+        .groupBy("batch_seq", "business_date")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(late, 1)).alias("late_lines"),
+            F.min("tpep_dropoff_datetime").alias("oldest_dropoff"),
+            F.count(F.when(F.col("tpep_pickup_datetime") > F.col("tpep_dropoff_datetime"), 1)).alias(
+                "pickup_after_dropoff"
+            ),
+        )
+    )

@@ -106,3 +106,29 @@ def test_legacy_vs_first_cumulative(spark, data_dir):
         cls = "feed_only" if k not in legacy else "legacy_only" if k not in first else "unchanged" if brute.same(la, fa) else "changed"
         exp.append({"key": k, "class": cls, "legacy_amount": la, "feed_amount": fa})
     assert_same_rows(R.legacy_vs_first_cumulative(spark, data_dir), exp)
+
+
+def test_late_arrival_report(spark, data_dir):
+    feed = brute.read_rows(f"{data_dir}/trip_feed.parquet")
+    man = brute.read_rows(f"{data_dir}/feed_batches.parquet")
+    biz = {}
+    for m in sorted(man, key=lambda m: m["delivered_at"]):
+        biz.setdefault(m["batch_seq"], m["business_date"])
+    per = {}
+    for (b, _), r in brute.distinct_lines(feed).items():
+        per.setdefault(b, []).append(r)
+    exp = []
+    for b, rows in per.items():
+        d = biz.get(b)
+        exp.append({
+            "batch_seq": b,
+            "business_date": d,
+            "lines": len(rows),
+            "late_lines": sum(1 for r in rows if d is not None and (d - r["tpep_dropoff_datetime"].date()).days > 14),
+            "oldest_dropoff": min(r["tpep_dropoff_datetime"] for r in rows),
+            "pickup_after_dropoff": sum(
+                1 for r in rows
+                if r["tpep_pickup_datetime"] is not None and r["tpep_pickup_datetime"] > r["tpep_dropoff_datetime"]
+            ),
+        })
+    assert_same_rows(Q.late_arrival_report(spark, data_dir), exp)
