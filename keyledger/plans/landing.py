@@ -168,3 +168,15 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
         table.commit_changes(batch, ids=["key"], order=["effectiveDate"], operation="upsert", batch_seq=b)
     return table.read()
 
+
+
+def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pending file and reason: how many lines validation sets aside.
+
+    One row per (file_name, batch_seq, reason) with ``lines`` and the first
+    such ``line_no``, to judge whether a landing batch is fit to apply.
+    """
+    rejected = LV.rejected_lines(landing_classified(spark, data_dir))
+    return rejected.groupBy("file_name", "batch_seq", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
+    )

@@ -130,3 +130,15 @@ def test_extend_legacy_history(spark, data_dir):
 
 def test_sync_state_is_last_version(spark, sf001):
     assert_same_rows(P.sync_latest_cumulative(spark, sf001), P.C.sync_state(spark, sf001).collect(), TABLE)
+
+
+def test_landing_quarantine_report(spark, data_dir):
+    _, rej = _landing(data_dir)
+    per = {}
+    for r in rej:
+        per[r["file_name"]] = per.get(r["file_name"], 0) + 1
+    got = {}
+    for r in L.landing_quarantine_report(spark, data_dir).collect():
+        got[r["file_name"]] = got.get(r["file_name"], 0) + r["lines"]
+        assert r["reason"] in {"field_count", "bad_key", "bad_dropoff", "bad_distance", "bad_amount", "no_batch_number"}
+    assert got == per
