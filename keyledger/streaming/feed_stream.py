@@ -170,9 +170,13 @@ def history_stream(
         batch = spark.read.parquet(staged)
         keyed = batch.where(F.col("key").isNotNull()).select("batch_seq", "key", "line_no", *C.TRIP_COLUMNS)
         loose = batch.where(F.col("key").isNull()).select("batch_seq", "line_no", "key", *C.TRIP_COLUMNS)
+        # Batches seen before this micro-batch: the events as they stood before
+        # its commit (which a replay after a stop may already find written).
+        mine = [e["version"] for e in ev_table.entries() if e["operation"] == tag]
+        before = (mine[0] - 1) if mine else (ev_table.versions() or [-1])[-1]
         old_batches = set()
-        if ev_table.versions():
-            old_batches = {r[0] for r in ev_table.read().select("batch_seq").distinct().collect()}
+        if before >= 0:
+            old_batches = {r[0] for r in ev_table.read(before).select("batch_seq").distinct().collect()}
         if not _committed(ev_table, tag):
             ev_table.commit_changes(keyed, ids=["batch_seq", "key"], order=["line_no"], operation=tag)
             if ev_table.changes_since_copy() >= compact_every:
