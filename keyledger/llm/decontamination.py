@@ -131,6 +131,27 @@ def _found(words: Words, items: _Items) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.array([k[0] for k in keys], np.int64), np.array([k[1] for k in keys], np.int64), np.array([best[k] for k in keys], np.int64)
 
 
+def _passes(docs: DataFrame, benchmark: DataFrame) -> list:
+    """The items to look for, as broadcasts of a bounded size."""
+    rows = benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
+    starts = range(0, max(len(rows), 1), ITEMS_PER_PASS)
+    return [docs.sparkSession.sparkContext.broadcast(_items(rows[a : a + ITEMS_PER_PASS])) for a in starts]
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` contains no item (see :func:`find_items`)."""
+    for shared in _passes(docs, benchmark):
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for part, texts in chunks(batches, "text", 4 << 20):
+                clean = np.ones(len(texts), dtype=bool)
+                clean[_found(texts.lowered().words(), shared.value)[0]] = False
+                yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Items of ``benchmark`` (item_id, text) that documents contain: doc_id, row_key, item_id, edits.
 
@@ -142,11 +163,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     to a corpus; a large one is looked for in several passes.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    rows = benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
     schema = "doc_id long, row_key long, item_id long, edits long"
     found = None
-    for a in range(0, max(len(rows), 1), ITEMS_PER_PASS):
-        shared = docs.sparkSession.sparkContext.broadcast(_items(rows[a : a + ITEMS_PER_PASS]))
+    for shared in _passes(docs, benchmark):
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for part, texts in chunks(batches, "text", 4 << 20):
