@@ -28,7 +28,7 @@ from keyledger.llm.text_arrays import Texts, chunks, span_hashes, texts_of
 WINDOW_WORDS = 64
 
 #: Labelled documents from which the network learns, of each class at most.
-SAMPLE_TOXIC, SAMPLE_OTHER = 2000, 4000
+SAMPLE_TOXIC, SAMPLE_OTHER = 1000, 2000
 
 #: Bytes of the prefixes whose embeddings stand for a word's characters.
 PREFIXES = (4, 5, 6, 7, 8)
@@ -36,6 +36,9 @@ PREFIXES = (4, 5, 6, 7, 8)
 #: A missed toxic document counts as much as this many clean ones that are taken for toxic.
 MISSED_WEIGHT = 3
 
+#: Windows that are read side by side.
+_BLOCK = 4096
+
 _BUCKETS, _WIDTH, _STATE = 1 << 16, 4, 8
 _ROUNDS, _EPOCHS, _BATCH, _STEPS, _RATE, _TABLE_RATE = 3, 3, 128, 300, 0.01, 0.003
 
@@ -48,7 +51,7 @@ class Windows:
     words: np.ndarray  # window by place: number of a distinct word, or -1 after the text's end
     text: np.ndarray  # of each window
 
-    def take(self, which: np.ndarray) -> Windows:
+    def take(self, which: np.ndarray | slice) -> Windows:
         return Windows(self.features, self.words[which], self.text[which])
 
 
@@ -67,8 +70,8 @@ def windows_of(texts: Texts) -> Windows:
     at = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * half
     places = at[:, None] + np.arange(WINDOW_WORDS)
     inside = places < counts[text][:, None]
-    held = np.append(number[where], 0)
-    return Windows(features, np.where(inside, held[np.minimum(words.bounds[text][:, None] + places, len(held) - 1)], -1), text)
+    held = np.append(number[where], 0).astype(np.int32)
+    return Windows(features, np.where(inside, held[np.minimum(words.bounds[text][:, None] + places, len(held) - 1)], np.int32(-1)), text)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -161,7 +164,8 @@ class Network:
 
     def text_logits(self, windows: Windows, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """Of each text its highest window's logit and number."""
-        logits = self.logits(windows)
+        blocks = range(0, len(windows.text), _BLOCK)
+        logits = np.concatenate([self.logits(_compact(windows.take(slice(a, a + _BLOCK)))) for a in blocks]) if len(blocks) > 2 else self.logits(windows)
         order = np.lexsort((-logits, windows.text))
         top = order[np.searchsorted(windows.text[order], np.arange(texts))]
         return logits[top], top
