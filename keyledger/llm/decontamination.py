@@ -1,6 +1,6 @@
 """Find benchmark items in documents, also slightly edited ones.
 
-Windows as long as an item are laid over a document wherever it shares two
+Windows as long as an item are laid over a document wherever it shares three
 consecutive words with the item, aligned so that these words fall together.
 A window and its item are compared by the CGK random-walk embedding: both
 are read by walks that, at each step, write down the current character and
@@ -25,47 +25,52 @@ from keyledger.llm.text_arrays import Words, chunks, run_hashes, texts_of
 #: An item is found when this share of its characters or fewer are edited.
 MOST_EDITS = 0.15
 
-#: Samples of the embedding, and places in each: half of all places equal is enough in 99 of 100 cases.
-SAMPLES, SAMPLED_PLACES = 36, 3
+#: Samples of the embedding, and places in each: a fifth of all places equal is enough in 3 of 5 cases, a third in 99 of 100.
+SAMPLES, SAMPLED_PLACES = 120, 3
 
 #: Items that are looked for in one pass over the documents; they go to every task.
 ITEMS_PER_PASS = 20_000
 
-_RANDOM = np.random.default_rng(31)
+#: Consecutive words that a document must share with an item for a window to be looked at.
+RUN_WORDS = 3
 
 
 @dataclass(frozen=True)
 class _Items:
-    """Benchmark items: lowered bytes, and where each pair of consecutive words stands."""
+    """Benchmark items: lowered bytes, samples of their embeddings, and where each run of words stands."""
 
     ids: list[int]
     texts: list[np.ndarray]
-    pairs: np.ndarray
+    runs: np.ndarray
     item: np.ndarray
     offset: np.ndarray
     moves: np.ndarray
+    sizes: np.ndarray
     places: np.ndarray
+    samples: np.ndarray
 
 
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of two consecutive words, and the first word of each; a text of one word pairs it with itself."""
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of consecutive words in one text, and the first word of each."""
     hashes, owner = words.hashes(), words.text_index()
-    runs = run_hashes(hashes, 2)
-    at = np.flatnonzero(owner[1:] == owner[:-1])
+    runs = run_hashes(hashes, RUN_WORDS)
+    at = np.flatnonzero(owner[: len(runs)] == owner[RUN_WORDS - 1 : RUN_WORDS - 1 + len(runs)])
     return runs[at], at
 
 
 def _items(rows: list) -> _Items:
+    random = np.random.default_rng(31)
     texts = texts_of(pa.array([r.text for r in rows], pa.string())).lowered()
     words = texts.words()
-    pairs, at = _pairs(words)
-    order = np.argsort(pairs, kind="stable")
+    runs, at = _runs(words)
+    order = np.argsort(runs, kind="stable")
     owner = words.text_index()[at]
-    held = [_plain(texts.data[a:b]) for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
-    longest = max((len(x) for x in held), default=1)
-    moves = _RANDOM.integers(0, 2, (2 * longest, 256), dtype=np.int32)
-    places = _RANDOM.random((SAMPLES, SAMPLED_PLACES))
-    return _Items([r.item_id for r in rows], held, pairs[order], owner[order], (words.start[at] - texts.offsets[owner])[order], moves, places)
+    data, sizes = _plain(texts.data), np.diff(texts.offsets)
+    held = [data[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
+    moves = random.integers(0, 2, (2 * int(sizes.max(initial=1)), 256), dtype=np.int32)
+    places = (random.random((SAMPLES, SAMPLED_PLACES)) * 1.5 * sizes[:, None, None]).astype(np.int64)
+    samples = sampled(data, texts.offsets[:-1], sizes, moves, places) if len(data) else places
+    return _Items([r.item_id for r in rows], held, runs[order], owner[order], (words.start[at] - texts.offsets[owner])[order], moves, sizes, places, samples)
 
 
 def _plain(data: np.ndarray) -> np.ndarray:
@@ -73,16 +78,15 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return np.where((data < 33) & (data > 8), np.uint8(32), data)
 
 
-def embed(data: np.ndarray, start: np.ndarray, size: int, moves: np.ndarray) -> np.ndarray:
-    """The CGK embedding of windows ``data[start:start + size]``, one row of ``2 * size`` characters each."""
-    out = np.zeros((2 * size, len(start)), dtype=np.uint8)
-    at = start.astype(np.int64)
-    end = at + size
-    for step in range(2 * size):
-        seen = np.where(at < end, data[np.minimum(at, len(data) - 1)], np.uint8(0))
-        out[step] = seen
+def sampled(data: np.ndarray, start: np.ndarray, size: np.ndarray, moves: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The characters at ``places`` of the CGK embedding of each window ``data[start:start + size]``."""
+    steps = int(places.max(initial=0)) + 1
+    out = np.zeros((steps, len(start)), dtype=np.uint8)
+    at, end = start.astype(np.int64), start + size
+    for step in range(steps):
+        out[step] = seen = np.where(at < end, data[np.minimum(at, len(data) - 1)], np.uint8(0))
         at += moves[step][seen]
-    return out.T
+    return out[places, np.arange(len(start))[:, None, None]]
 
 
 def edit_distances(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -99,8 +103,8 @@ def edit_distances(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
 
 def _found(words: Words, items: _Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, item, edits) of items that texts of a chunk hold; one entry for each text and item."""
-    pairs, at = _pairs(words)
-    low, high = np.searchsorted(items.pairs, pairs, "left"), np.searchsorted(items.pairs, pairs, "right")
+    runs, at = _runs(words)
+    low, high = np.searchsorted(items.runs, runs, "left"), np.searchsorted(items.runs, runs, "right")
     hit = np.flatnonzero(high > low)
     times = (high - low)[hit]
     entry = np.repeat(low[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -109,15 +113,21 @@ def _found(words: Words, items: _Items) -> tuple[np.ndarray, np.ndarray, np.ndar
     offsets, data = words.texts.offsets, _plain(words.texts.data)
     start = np.maximum(words.start[word] - items.offset[entry], offsets[text])
     item, start, text = np.unique(np.stack([item, start, text]), axis=1)
+    alike = np.zeros(len(item), dtype=bool)
+    for a in range(0, len(item), 8192):
+        j = item[a : a + 8192]
+        seen = sampled(data, start[a : a + 8192], items.sizes[j], items.moves, items.places[j])
+        alike[a : a + 8192] = (seen == items.samples[j]).all(axis=2).any(axis=1)
+    item, start, text = item[alike], start[alike], text[alike]
     out = []
     for j in np.unique(item):
         own = items.texts[j]
         s, t = start[item == j], text[item == j]
         size, most = len(own), int(MOST_EDITS * len(own))
-        places = (items.places * 1.5 * size).astype(np.int64)
-        mine = embed(own, np.zeros(1), size, items.moves)[0]
-        alike = (embed(data, s, size, items.moves)[:, places] == mine[places]).all(axis=2).any(axis=1)
-        s, t = s[alike], t[alike]
+        same = s + size <= offsets[t + 1]
+        same[same] = (data[s[same][:, None] + np.arange(size)] == own).all(axis=1)
+        out += [(x, int(j), 0) for x in t[same].tolist()]
+        s, t = s[~same], t[~same]
         for a in range(0, len(s), 512):
             first, last = s[a : a + 512] - most, offsets[t[a : a + 512] + 1]
             columns = first[:, None] + np.arange(size + 2 * most)
@@ -158,7 +168,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A-Z count as small letters and all white space as spaces.  ``edits`` is
     the least edit distance between the item and a part of the document.
     ``row_key`` is ``xxhash64(doc_id, text)``.  Null texts contain nothing;
-    items of fewer than two words, and null ones, are not looked for.
+    items of fewer than three words, and null ones, are not looked for.
     Repeated rows are found as often as they come.  Benchmarks are small next
     to a corpus; a large one is looked for in several passes.
     """
