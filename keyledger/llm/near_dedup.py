@@ -12,9 +12,10 @@ estimate than independent permutations do.
 
 Equal sets form one class before anything is compared.  Classes that agree in
 all lanes of a band meet in a bucket.  There, every class is first compared
-with the least one; components of the links found that way are then compared
-across, where they still share buckets, so large groups of near copies need
-few comparisons and no link between components is missed.
+with the one that has the fewest shingles of its own, the likeliest original.
+Components of the links found that way are then compared across, where they
+still share buckets, so large groups of near copies need few comparisons and
+no link between components is missed.
 """
 
 from __future__ import annotations
@@ -136,10 +137,24 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("u"), "u").join(side("v"), "v").where(100 * shared >= LEAST_PERCENT * union).select("u", "v")
 
 
+def _with_own_shingles(sets: DataFrame) -> DataFrame:
+    """For each set its size, and how many of its shingles no other set of ``sets`` has: set_id, size, own."""
+    each = sets.select("set_id", F.explode("elements").alias("element"))
+    alone = each.groupBy("element").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+    own = alone.groupBy("set_id").agg(F.count("*").alias("own"))
+    return sets.select("set_id", F.size("elements").cast("long").alias("size")).join(own, "set_id", "left").fillna(0, ["own"])
+
+
 def _alike(a: str, b: str) -> Column:
-    """Whether two sketches differ in no more bits than those of linked sets do."""
+    """Whether two sets may be linked: by their sketches, and by what they can share at most.
+
+    Shingles that no other set has are never shared.  In a group of copies
+    with edits of their own this bound comes close to the true overlap.
+    """
     differ = lambda i: F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}")))
-    return differ(0) + differ(1) <= MOST_DIFFERENT_BITS
+    most = F.least(F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own"))
+    enough = 100 * most >= LEAST_PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
+    return enough & (differ(0) + differ(1) <= MOST_DIFFERENT_BITS)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -151,8 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     in it, the one with that ``doc_id`` (of several, the least ``row_key``).
     A document without words, or a null text, is a group of its own.  Null
     ``doc_id``s come last, so ``component_id`` is null only where all are.
-    Repeated rows are alike in all columns.  Writes two tables under the
-    session's shared folder.
+    Repeated rows are alike in all columns.  Writes intermediate tables under
+    the session's shared folder.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-dedup")
@@ -163,28 +178,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = filled.groupBy("set_id").agg(
         F.min("row_key").alias("row_key"), *[F.any_value(c).alias(c) for c in ("bits_0", "bits_1", "bands")]
     )
-    entries = classes.select(F.explode("bands").alias("bucket"), F.struct("set_id", "bits_0", "bits_1").alias("one"))
-    shared = entries.groupBy("bucket").agg(F.min("one").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = materialize(entries.join(shared, "bucket"), f"{folder}/buckets")
+    entries = classes.select(F.explode("bands").alias("bucket"), "set_id", "bits_0", "bits_1")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    met = materialize(entries.join(shared, "bucket", "left_semi"), f"{folder}/buckets")
 
-    meeting = met.select(F.col("one.set_id").alias("set_id")).distinct()
+    meeting = met.select("set_id").distinct()
     texts = keyed.join(classes.select("set_id", "row_key").join(meeting, "set_id", "left_semi"), "row_key", "left_semi")
     sets = materialize(texts.select("text").mapInArrow(_with_sets, "set_id long, elements array<long>").dropDuplicates(["set_id"]), f"{folder}/sets")
+    sized = _with_own_shingles(sets)
+    one = F.struct("own", "set_id", "size", "bits_0", "bits_1").alias("one")
+    members = materialize(met.join(sized, "set_id").select("bucket", one), f"{folder}/members")
 
     pair = lambda a, b: [F.col(f"{a}.set_id").alias("u"), F.col(f"{b}.set_id").alias("v")]
-    first = met.where((F.col("one.set_id") != F.col("least.set_id")) & _alike("one", "least")).select(*pair("one", "least"))
-    links = _linked(first.distinct(), sets).checkpoint()
+    plainest = members.groupBy("bucket").agg(F.min("one").alias("least"))
+    first = members.join(plainest, "bucket").where((F.col("one.set_id") != F.col("least.set_id")) & _alike("one", "least"))
+    links = _linked(first.select(*pair("one", "least")).distinct(), sets).checkpoint()
     group = connected_components(links).checkpoint()
 
-    grouped = met.select("bucket", "one").join(group.withColumnRenamed("node", "set_id"), F.col("one.set_id") == F.col("set_id"), "left")
-    grouped = grouped.select("bucket", "one", F.coalesce("component", "one.set_id").alias("component"))
+    of_group = members.join(group, F.col("one.set_id") == F.col("node"), "left")
+    grouped = of_group.select("bucket", "one", F.coalesce("component", "one.set_id").alias("component"))
     several = grouped.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("bucket")
     open_ = grouped.join(several, "bucket", "left_semi")
     left = open_.select("bucket", F.col("one").alias("left"), F.col("component").alias("of_left"))
     right = open_.select("bucket", F.col("one").alias("right"), F.col("component").alias("of_right"))
-    across = left.join(right, "bucket").where((F.col("of_left") < F.col("of_right")) & _alike("left", "right")).select(*pair("left", "right")).distinct()
-    more = _linked(across.join(first.distinct(), (F.least(across.u, across.v) == F.least(first.u, first.v)) & (F.greatest(across.u, across.v) == F.greatest(first.u, first.v)), "left_anti"), sets)
-    group = connected_components(links.union(more))
+    across = left.join(right, "bucket").where((F.col("of_left") < F.col("of_right")) & _alike("left", "right"))
+    group = connected_components(links.union(_linked(across.select(*pair("left", "right")).distinct(), sets)))
 
     member = filled.select("doc_id", "row_key", "set_id")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
