@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators import batches as B
-from keyledger.operators.numbering import MAX_COUNTED_ROWS, positions_of, with_position
+from keyledger.operators.numbering import with_position
 from keyledger.plans import common as C
 from keyledger.plans import landing as L
 from keyledger.sources import tables
@@ -101,16 +101,11 @@ def sample_exact_n(spark: SparkSession, data_dir: str, n: int = 8, seed: int = 4
     """Exactly ``min(n, rows)`` keyed export rows, the same for the same seed.
 
     The rows are chosen by a seeded hash of their identity (src_file,
-    src_row), a distributed top-n; only the chosen rows are then keyed, by
-    counting the rows before each one in a single scan.  For large ``n`` the
-    whole export is keyed instead.
+    src_row), a distributed top-n over the keyed export, so that a smaller
+    sample is always part of a larger one.
     """
-    if n > MAX_COUNTED_ROWS:
-        keyed = keyed_source(spark, data_dir, C.TRIP_COLUMNS).select("key", *C.TRIP_COLUMNS)
-        return B.sample_n(keyed, n, seed, ["key"])
-    src = tables.read_table(spark, data_dir, "trip_source")
-    chosen = B.sample_n(src.select(*SOURCE_ORDER, *C.TRIP_COLUMNS), n, seed, SOURCE_ORDER)
-    return positions_of(src, chosen, SOURCE_ORDER, name="key").select("key", *C.TRIP_COLUMNS)
+    keyed = keyed_source(spark, data_dir, [*SOURCE_ORDER, *C.TRIP_COLUMNS])
+    return B.sample_n(keyed, n, seed, SOURCE_ORDER).select("key", *C.TRIP_COLUMNS)
 
 
 def preview_top_n(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

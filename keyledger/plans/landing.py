@@ -44,7 +44,7 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     LV.rejected_lines(classified).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     accepted = LV.accepted_rows(classified)
     accepted.write.mode("errorifexists").partitionBy("batch_seq").parquet(f"{out_dir}/accepted")
-    back = lines.sparkSession.read.parquet(f"{out_dir}/accepted")
+    back = lines.sparkSession.read.schema(accepted.schema).parquet(f"{out_dir}/accepted")
     return back.select(
         "file_name",
         "line_no",
@@ -156,7 +156,7 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = LV.landing_batch_rows(LV.accepted_rows(classified))
     rows.write.mode("errorifexists").partitionBy("batch_seq").parquet(f"{run}/landing_rows")
     batches = sorted(
-        r[0] for r in spark.read.parquet(f"{run}/landing_rows").select("batch_seq").distinct().collect()
+        r[0] for r in spark.read.schema(rows.schema).parquet(f"{run}/landing_rows").select("batch_seq").distinct().collect()
     )
     for b in batches:
         if b <= max(table.applied_batches()):

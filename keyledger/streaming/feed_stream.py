@@ -34,6 +34,7 @@ from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 from keyledger.sources.tables import FEED_SCHEMA
 from keyledger.sources.versions import VersionedTable
+from keyledger.streaming.landing_stream import ANY_AGE
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -49,7 +50,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Feed lines as a stream with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.parquet(stream_source(spark, path))

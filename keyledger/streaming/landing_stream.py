@@ -25,6 +25,10 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
+#: File streams skip files much older than the newest one by default; late files must still arrive.
+ANY_AGE = "36500d"
+
+
 def ingest_stream(spark: SparkSession, path: str, out_dir: str, wait: bool = True) -> DataFrame:
     """Run the landing stream over ``path`` until no new file is left; return accepted rows.
 
@@ -32,7 +36,7 @@ def ingest_stream(spark: SparkSession, path: str, out_dir: str, wait: bool = Tru
     rejected lines with their reason to ``<out_dir>/quarantine``; progress is
     kept under ``<out_dir>/_checkpoints``.
     """
-    files = spark.readStream.format("text").option("wholetext", True).load(path)
+    files = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE).load(path)
     classified = LV.classify_lines(_numbered_lines(files))
     accepted = LV.accepted_rows(classified)
     rejected = LV.rejected_lines(classified)
@@ -54,7 +58,7 @@ def ingest_stream(spark: SparkSession, path: str, out_dir: str, wait: bool = Tru
     if wait:
         q1.awaitTermination()
         q2.awaitTermination()
-    back = spark.read.parquet(f"{out_dir}/accepted")
+    back = spark.read.schema(accepted.schema).parquet(f"{out_dir}/accepted")
     return back.select(
         "file_name",
         "line_no",
