@@ -42,7 +42,12 @@ LANES = BANDS * BAND_LANES
 #: Each lane leaves one bit; of 128, linked sets differ in 16 on average, in more than this once in two million pairs.
 MOST_DIFFERENT_BITS = 35
 
+#: 64-bit words of a parity sketch, which holds for each of its cells whether a set has an odd number of shingles there.
+PARITY_WORDS = 8
+
 _OPEN = np.uint64(2**64 - 1)
+_PARITIES = [f"parity_{i}" for i in range(PARITY_WORDS)]
+_SETS_SCHEMA = ", ".join(["set_id long", "elements array<long>", *[f"{c} long" for c in _PARITIES]])
 
 
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +125,29 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parities(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One parity sketch of ``PARITY_WORDS`` words for each set.
+
+    Where two sketches differ, one set has a shingle that the other lacks, so
+    the number of differing bits never exceeds that of unshared shingles.
+    """
+    out = np.zeros((len(bounds) - 1) * PARITY_WORDS, dtype=np.uint64)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    cell = mix(elements) % np.uint64(64 * PARITY_WORDS)
+    np.bitwise_xor.at(out, owner * PARITY_WORDS + (cell >> np.uint64(6)).astype(np.int64), np.uint64(1) << (cell & np.uint64(63)))
+    return out.reshape(-1, PARITY_WORDS)
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in chunks(batches, "text"):
         elements, bounds = shingles(texts.lowered().words())
         yield pa.RecordBatch.from_arrays(
-            [_long(_set_ids(elements, bounds)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), _long(elements))],
-            names=["set_id", "elements"],
+            [
+                _long(_set_ids(elements, bounds)),
+                pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), _long(elements)),
+                *[_long(word) for word in parities(elements, bounds).T],
+            ],
+            names=["set_id", "elements", *_PARITIES],
         )
 
 
@@ -138,23 +160,27 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _with_own_shingles(sets: DataFrame) -> DataFrame:
-    """For each set its size, and how many of its shingles no other set of ``sets`` has: set_id, size, own."""
+    """For each set its size, its parity sketch, and how many of its shingles no other set of ``sets`` has (own)."""
     each = sets.select("set_id", F.explode("elements").alias("element"))
     alone = each.groupBy("element").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
     own = alone.groupBy("set_id").agg(F.count("*").alias("own"))
-    return sets.select("set_id", F.size("elements").cast("long").alias("size")).join(own, "set_id", "left").fillna(0, ["own"])
+    return sets.select("set_id", F.size("elements").cast("long").alias("size"), *_PARITIES).join(own, "set_id", "left").fillna(0, ["own"])
 
 
 def _alike(a: str, b: str) -> Column:
     """Whether two sets may be linked: by their sketches, and by what they can share at most.
 
     Shingles that no other set has are never shared.  In a group of copies
-    with edits of their own this bound comes close to the true overlap.
+    with edits of their own this bound comes close to the true overlap.  The
+    parity sketches bound the unshared shingles from below, closely for sets
+    of up to some hundred, so that copies edited in different places part.
     """
-    differ = lambda i: F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}")))
+    apart = lambda c: F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")))
     most = F.least(F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own"))
     enough = 100 * most >= LEAST_PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
-    return enough & (differ(0) + differ(1) <= MOST_DIFFERENT_BITS)
+    unshared = sum((apart(c) for c in _PARITIES[1:]), apart(_PARITIES[0]))
+    few = (100 + LEAST_PERCENT) * unshared <= (100 - LEAST_PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    return enough & few & (apart("bits_0") + apart("bits_1") <= MOST_DIFFERENT_BITS)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -184,9 +210,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     meeting = met.select("set_id").distinct()
     texts = keyed.join(classes.select("set_id", "row_key").join(meeting, "set_id", "left_semi"), "row_key", "left_semi")
-    sets = materialize(texts.select("text").mapInArrow(_with_sets, "set_id long, elements array<long>").dropDuplicates(["set_id"]), f"{folder}/sets")
+    sets = materialize(texts.select("text").mapInArrow(_with_sets, _SETS_SCHEMA).dropDuplicates(["set_id"]), f"{folder}/sets")
     sized = _with_own_shingles(sets)
-    one = F.struct("own", "set_id", "size", "bits_0", "bits_1").alias("one")
+    one = F.struct("own", "set_id", "size", "bits_0", "bits_1", *_PARITIES).alias("one")
     members = materialize(met.join(sized, "set_id").select("bucket", one), f"{folder}/members")
 
     pair = lambda a, b: [F.col(f"{a}.set_id").alias("u"), F.col(f"{b}.set_id").alias("v")]

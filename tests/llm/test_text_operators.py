@@ -81,6 +81,17 @@ def test_near_duplicates(docs):
     assert {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 7), (None, None)} <= found
 
 
+def test_parity_sketches_never_exceed_the_difference():
+    random = np.random.default_rng(5)
+    pool = random.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [np.unique(random.choice(pool, n)) for n in (0, 1, 5, 60, 300, 900)]
+    found = near_dedup.parities(np.concatenate(sets), np.append(0, np.cumsum([len(x) for x in sets])))
+    for a, x in zip(sets, found):
+        for b, y in zip(sets, found):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+    assert np.bitwise_count(found[0] ^ found[2]).sum() == 5
+
+
 def test_packing_round_trip(docs):
     tokenizer = packing.read_tokenizer()
     encoding = packing.byte_level_encoding(tokenizer)
