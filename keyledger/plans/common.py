@@ -47,17 +47,22 @@ def null_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_LOCAL_BATCHES = 100_000
 
 
-def applied_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def applied_batches(spark: SparkSession, data_dir: str, with_empty: bool = False) -> DataFrame:
     """Batches that reached the feed, with their kind: ``batch_seq, cumulative``.
 
-    Manifest batches without lines are skipped; a batch missing from the
-    manifest counts as incremental.  One row per batch: the list is
+    Manifest batches without lines are skipped, unless ``with_empty`` asks
+    for those below the highest delivered batch (later ones are pending); a
+    batch missing from the manifest counts as incremental.  One row per batch: the list is
     computed once and kept as a small local relation (its size is the
     number of batches, checked against :data:`MAX_LOCAL_BATCHES`), so that
     later joins broadcast it instead of scanning the feed again.
     """
     kinds = tables.batch_kinds(tables.read_manifest(spark, data_dir))
     present = feed(spark, data_dir).select("batch_seq").distinct()
+    if with_empty:
+        highest = present.agg(F.max("batch_seq").alias("highest"))
+        listed = kinds.join(F.broadcast(highest), F.col("batch_seq") < F.col("highest")).select("batch_seq")
+        present = present.union(listed).distinct()
     batches = present.join(kinds, "batch_seq", "left").select(
         "batch_seq",
         F.coalesce(F.col("cumulative"), F.lit(False)).alias("cumulative"),
@@ -103,7 +108,7 @@ def stamped(df: DataFrame, seq_col: str = "batch_seq", extra: tuple[str, ...] =
 def sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final type 1 table with deletions: one row per present key."""
     ev = events(spark, data_dir)
-    return stamped(latest_with_deletes(ev, applied_batches(spark, data_dir)))
+    return stamped(latest_with_deletes(ev, applied_batches(spark, data_dir, with_empty=True)))
 
 
 def upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:

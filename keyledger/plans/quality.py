@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.plans import common as C
-from keyledger.sources import tables
+from keyledger.sources import storage, tables
 
 
 def key_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +41,20 @@ def key_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines a keyed merge sets aside: without key, or superseded by a later line of the key.
 
-    The winning line per (batch, key) comes from a map-side combined
-    ``max``; lines are then compared with it by a join on (batch, key),
-    which adaptive execution splits when one key dominates a batch.
+    The last line of every key sent more than once in a batch comes from a
+    map-side combined ``max`` and is written out.  Lines are then joined with
+    that table on (batch, key).  Both inputs of the join are plain shuffles,
+    so adaptive execution splits it when one key dominates a batch.
     """
     lines = C.feed(spark, data_dir).select("batch_seq", "line_no", "key").dropDuplicates(["batch_seq", "line_no"])
-    winners = (
+    repeated = (
         lines.where(F.col("key").isNotNull())
         .groupBy("batch_seq", "key")
-        .agg(F.max("line_no").alias("_last"))
+        .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+        .where(F.col("_first") < F.col("_last"))
+        .drop("_first")
     )
+    winners = storage.materialize(repeated, f"{storage.run_folder(spark, 'rejected_lines')}/last_lines")
     keyed = lines.where(F.col("key").isNotNull()).join(winners, ["batch_seq", "key"])
     superseded = keyed.where(F.col("line_no") < F.col("_last")).select(
         "batch_seq", "line_no", "key", F.lit("superseded").alias("reason")

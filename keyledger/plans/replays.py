@@ -108,11 +108,15 @@ def sync_ranges(ev: DataFrame, batches: DataFrame, versions: DataFrame) -> DataF
 
 
 def sync_latest(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
-    """Type 1 replay with deletions at ``root``: one version per batch, NULL keys quarantined."""
+    """Type 1 replay with deletions at ``root``: one version per batch, NULL keys quarantined.
+
+    A batch delivered without lines has a version too: a cumulative one
+    empties the table, an incremental one leaves it as it was.
+    """
     C.null_key_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/_quarantine")
-    versions = _batch_versions(spark, data_dir)
-    ev = C.events(spark, data_dir)
-    rows = sync_ranges(ev, C.applied_batches(spark, data_dir), versions)
+    batches = C.applied_batches(spark, data_dir, with_empty=True)
+    versions = version_index(batches, ["batch_seq"])
+    rows = sync_ranges(C.events(spark, data_dir), batches, versions)
     table = VersionedTable(spark, root)
     table.create_ranged(rows, _plan(versions))
     return table
@@ -227,17 +231,18 @@ def replay_upsert_delivery_order(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def table_create_or_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a table from the first batch, then replace it, as a fresh start does.
+    """Replace a table that holds the last batch by the first batch, as a fresh start does.
 
-    The second create starts a new generation: the table's versions are
-    only the new one, while the first write's files stay untouched.
+    Lines without a key are rows of the table like any other.  The second
+    create starts a new generation: the table's versions are only the new
+    one, while the first write's files stay untouched.
     """
-    versions = _batch_versions(spark, data_dir)
-    first = versions.where(F.col("version") == 0).first()["batch_seq"]
-    rows = C.events(spark, data_dir).where(F.col("batch_seq") == F.lit(first))
+    first, last = C.applied_batches(spark, data_dir).agg(F.min("batch_seq"), F.max("batch_seq")).first()
+    nulls = C.null_key_lines(spark, data_dir).select("key", "batch_seq", *C.TRIP_COLUMNS)
+    rows = C.events(spark, data_dir).unionByName(nulls)
     table = VersionedTable(spark, f"{storage.run_folder(spark, 'create_or_replace')}/state")
-    table.create(C.stamped(rows), batch_seq=first)
-    table.create(C.stamped(rows), batch_seq=first)
+    for batch in (last, first):
+        table.create(C.stamped(rows.where(F.col("batch_seq") == F.lit(batch))), batch_seq=batch)
     return table.read()
 
 
@@ -258,7 +263,8 @@ latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY
 SELECT key, tpep_dropoff_datetime, trip_distance, total_amount, true AS current,
        batch_seq AS effectiveDate, CAST(NULL AS INTEGER) AS endDate
 FROM latest
-WHERE batch_seq >= coalesce((SELECT max(batch_seq) FROM batches WHERE cum), -2147483648)"""
+WHERE batch_seq >= coalesce(
+  (SELECT max(batch_seq) FROM kinds WHERE cum AND batch_seq <= (SELECT max(batch_seq) FROM trip_feed)), -2147483648)"""
 )
 
 # SQL (DuckDB): the upsert table after every version, as common table expressions.

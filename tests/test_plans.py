@@ -61,3 +61,27 @@ def test_filters_reach_the_scan(spark, sf001):
     text = plan(T.revise_amount(spark, sf001))
     assert "EqualTo(batch_seq,139)" in text
     assert "raw_extra" not in text.split("ReadSchema:")[1].splitlines()[0]
+
+
+def test_a_dominant_key_is_split_when_lines_are_rejected(spark, tmp_path):
+    lines = spark.range(200_000).selectExpr("IF(id % 2 = 0, 0, id % 50000) AS key", "100 AS batch_seq", "id AS line_no")
+    lines.write.parquet(f"{tmp_path}/trip_feed.parquet")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        found = Q.feed_rejected_lines(spark, str(tmp_path))
+        assert len(found.collect()) == 200_000 - 25_001
+        final = found._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in final
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -63,6 +63,15 @@ def test_sync_every_version(spark, data_dir):
         assert_same_rows(table.read(v), expected[v][1], TABLE)
 
 
+def test_an_empty_cumulative_batch_empties_the_table(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/trip_feed.parquet").where("batch_seq <> 120").write.parquet(f"{tmp_path}/trip_feed.parquet")
+    spark.read.parquet(f"{sf001}/feed_batches.parquet").write.parquet(f"{tmp_path}/feed_batches.parquet")
+    table = P.sync_latest(spark, str(tmp_path), f"{storage.run_folder(spark, 't')}/state")
+    assert table.versions() == list(range(40))
+    assert table.read(19).count() > 0 and table.read(20).count() == 0
+    assert {r.effectiveDate for r in table.read(21).collect()} == {121}
+
+
 def test_version_diff(spark, data_dir):
     feed, man = _inputs(data_dir)
     states = brute.sync_versions(feed, man)

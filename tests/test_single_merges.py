@@ -43,7 +43,8 @@ def test_merge_close_insert(spark, data_dir):
 
 
 def test_create_or_replace_and_latest(spark, data_dir):
-    feed, per, _ = _per(data_dir)
+    feed, per, nulls = _per(data_dir)
     first = min(per)
-    assert_same_rows(R.table_create_or_replace(spark, data_dir), [brute.stamp(r, first) for r in per[first].values()], TABLE)
+    exp = [brute.stamp(r, first) for r in [*per[first].values(), *(r for r in nulls if r["batch_seq"] == first)]]
+    assert_same_rows(R.table_create_or_replace(spark, data_dir), exp, TABLE)
     assert_same_rows(R.table_read_latest(spark, data_dir), brute.upsert_versions(feed)[-1], TABLE)
