@@ -14,6 +14,7 @@ where they lie, without a shuffle.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -243,14 +244,25 @@ def _scale(logits: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
 
 
 def train_on(docs: DataFrame, labels: DataFrame, usable: Column) -> Network:
-    """A network from documents (doc_id, text) and labels (doc_id, toxic), of which only ``usable`` ids are looked at."""
+    """A network from documents (doc_id, text) and labels (doc_id, toxic), of which only ``usable`` ids are looked at.
+
+    One task trains it on the bounded sample; the driver holds the network
+    only, never the texts.  Of several texts with one id the least counts.
+    """
     known = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     pick = lambda toxic, n: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     sample = pick(1, SAMPLE_TOXIC).union(pick(0, SAMPLE_OTHER))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow().sort_by("doc_id")
-    toxic = counts.get(1, 0)
-    return train(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.int64), toxic / max(1, sum(counts.values())))
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        network = train(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.int64), share)
+        return pa.table({"network": pa.array([pickle.dumps(network)], pa.binary())})
+
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    trained = texts.groupBy().applyInArrow(fit, "network binary").first()
+    return pickle.loads(trained.network) if trained else train([], np.zeros(0, np.int64), share)
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
