@@ -185,6 +185,19 @@ def test_toxicity_on_unseen_texts():
     assert np.mean((network.scores(logits) >= 0.5) == labels[450:]) > 0.95
 
 
+def test_toxicity_training_with_repeated_ids_and_without_texts(spark):
+    # Made-up texts; every id comes twice, and the lesser text counts.
+    texts = [f"badword{i} b" if i % 3 == 0 else f"plain{i} b" for i in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(i, "z " + t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    every = labels.doc_id.isNotNull()
+    expected = toxicity.train(texts, np.array([int(i % 3 == 0) for i in range(60)]), 1 / 3)
+    np.testing.assert_allclose(toxicity.train_on(docs, labels, every).p["word"], expected.p["word"], atol=1e-3)
+    unlearned = toxicity.train_on(docs.limit(0), labels, every)
+    assert toxicity.without_toxic(docs, unlearned).count() == docs.count()
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for result in (
