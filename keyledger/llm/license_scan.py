@@ -1,8 +1,8 @@
 """Find licence notices in texts with an exact set-similarity join against templates.
 
-A text is looked at in blocks: its lines, long ones in overlapping stretches.
-A block meets a template when it holds at least nine tenths of the
-template's distinct words.  The join never compares a block with a template
+A text is looked at in blocks: overlapping stretches of words that run across
+line breaks, since notices are often wrapped.  A block meets a template when
+it holds at least nine tenths of the template's distinct words.  The join never compares a block with a template
 it cannot meet:
 
 * words are ordered by how many documents hold them, rarest first, over the
@@ -32,7 +32,7 @@ from keyledger.llm.text_arrays import NOT_ALPHANUMERIC, Words, chunks, texts_of
 #: Share of a template's distinct words that a block must hold.
 LEAST_CONTAINMENT = 0.9
 
-#: Lines with more words are looked at in stretches of this many, each starting half a stretch after the last.
+#: Words of a block, or twice those of the longest template if that is more.  Blocks start half a block apart, so one holds all of a notice.
 BLOCK_WORDS = 128
 
 #: Phrases that name a licence by themselves, by label.
@@ -89,6 +89,7 @@ class _Templates:
     def __init__(self, templates: Mapping[str, str], least: float) -> None:
         self.labels, words = list(templates), _words(list(templates.values()))
         hashes, owner = words.hashes(), words.text_index()
+        self.step = max(BLOCK_WORDS // 2, int(words.counts().max(initial=0)))
         self.vocabulary = np.unique(hashes)
         self.holds = np.zeros((len(self.labels), len(self.vocabulary)), dtype=bool)
         self.holds[owner, np.searchsorted(self.vocabulary, hashes)] = True
@@ -106,13 +107,11 @@ class _Templates:
 
     def join(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(first word of the block, template, share held), for every block and template that meet."""
-        line = np.cumsum(words.texts.data == 10)[words.start] if len(words) else words.start
-        starts = np.flatnonzero(np.append(True, (np.diff(line) > 0) | (np.diff(words.text_index()) > 0)))[: len(words)]
-        lengths = np.diff(np.append(starts, len(words)))
-        pieces = np.maximum(1, -(-(lengths - BLOCK_WORDS // 2) // (BLOCK_WORDS // 2)))
+        lengths = words.counts()
+        pieces = np.where(lengths > 0, np.maximum(1, -(-(lengths - self.step) // self.step)), 0)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first = np.repeat(starts, pieces) + nth * (BLOCK_WORDS // 2)
-        size = np.minimum(np.repeat(starts + lengths, pieces) - first, BLOCK_WORDS)
+        first = np.repeat(words.bounds[:-1], pieces) + nth * self.step
+        size = np.minimum(np.repeat(words.bounds[1:], pieces) - first, 2 * self.step)
 
         at, known = _look_up(hashes, self.vocabulary)
         rare = self.prefix.any(axis=0)[self.rank[at]] & known

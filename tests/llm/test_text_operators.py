@@ -124,6 +124,18 @@ def test_licences(docs):
     assert found[4].n_words == 0 and found[4].blocks == []
 
 
+def test_licences_across_line_breaks_and_blocks(spark):
+    # Made-up texts: notices wrapped as in source headers, and a long template at every place of a long line.
+    mit, bsd = license_scan.TEMPLATES["mit-notice"], license_scan.TEMPLATES["bsd"]
+    wrapped = [mit.replace("a copy ", "a copy\n * "), bsd.replace("without ", "without\n# ")]
+    long = " ".join(f"term{i}" for i in range(100))
+    rows = [*enumerate(wrapped), *((10 + k, "x " * k + long + " y" * 300) for k in range(0, 200, 9))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = license_scan.license_notices(table, license_scan.TEMPLATES | {"long": long}).collect()
+    labels = {r.doc_id: {b.label for b in r.blocks} for r in found}
+    assert labels == {0: {"mit-notice"}, 1: {"bsd"}} | {i: {"long"} for i, _ in rows[2:]}
+
+
 def test_language_model(docs):
     model, counts = lm_scoring.train(docs)
     rows = lm_scoring.score(docs, model, counts).collect()
