@@ -144,6 +144,20 @@ def test_language_model(docs):
     assert len(rows) == len(ROWS) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
 
 
+def test_every_ngram_is_counted_however_large_the_corpus(spark, monkeypatch):
+    # Made-up texts: most of the tokens are one word, and "rare pair here" comes twice among them.
+    monkeypatch.setattr(lm_scoring, "LEAST_SHARE", 0.01)
+    monkeypatch.setattr(lm_scoring, "FILTER_PLACES", 500)
+    texts = ["rare pair here", "rare pair here", *(f"once{i} " + "x " * 50 for i in range(40))]
+    model, _ = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(model.filters) > 1
+    tokens = lm_scoring.tokens_of(text_arrays.texts_of(pa.array(["rare pair here", "once7 x x", "here rare"])))
+    counts, shares, _ = model.shares(tokens, model.filters)
+    assert counts.tolist()[:3] == [2, 2, 2] and counts[4] == 1
+    assert shares[1].tolist()[:6] == [0, 1, 1, 1, 0, 1] and shares[2].tolist()[:7] == [0, 0, 1, 1, 0, 0, 1]
+    assert shares[1:, -2:].tolist() == [[0, 0], [0, 0]]
+
+
 def test_filter_levels():
     items = text_arrays.mix(np.arange(3000, dtype=np.uint64))
     counts = np.random.default_rng(2).integers(1, 1000, 3000)
