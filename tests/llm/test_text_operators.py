@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 
 import numpy as np
@@ -48,12 +47,6 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, row_key int, score string")
 
 
-@pytest.fixture(autouse=True, scope="session")
-def importable_workers():
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
-
-
 def words(text):
     return (text or "").encode().split()
 
