@@ -35,10 +35,13 @@ LENGTH_WEIGHT = 90
 QUERY_TERMS = 1 << 18
 
 #: Bytes of text whose documents share strata.
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 8 << 20
+
+#: Strata that a task puts in the order of their bounds; their bounds for all queries are held together.
+STRATA_ORDERED = 256
 
 #: Scores that are added up at once.
-_ADDED = 1 << 21
+_ADDED = 1 << 18
 
 _STRATUM = "m int, docs array<long>, terms array<long>, first array<int>, tf array<int>, size array<int>, places array<int>"
 
@@ -281,9 +284,10 @@ def search(index: Index, items: DataFrame, k: int = 10) -> DataFrame:
             queries = shared.value
             best = _Best(len(queries), k)
             for batch in batches:
-                strata = [_Stratum.of(row, queries) for row in _rows(batch)]
-                for stratum in sorted(strata, key=lambda s: -s.bounds.max()):
-                    stratum.search(queries, best)
+                for a in range(0, batch.num_rows, STRATA_ORDERED):
+                    strata = [_Stratum.of(row, queries) for row in _rows(batch.slice(a, STRATA_ORDERED))]
+                    for stratum in sorted(strata, key=lambda s: -s.bounds.max()):
+                        stratum.search(queries, best)
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(best.query)), pa.array(best.doc), pa.array(best.score)], names=["item_id", "doc_id", "score"])
 
         found = found.union(index.strata.mapInArrow(run, "item_id long, doc_id long, score long"))
