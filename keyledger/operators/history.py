@@ -112,7 +112,8 @@ def _history_rows(
     unchanged on each row (for example a flag marking a pre-existing row).
     ``lookup`` is the next-cumulative table; by default it is derived from
     ``batches``, which must then list every sequence the events use.  It has
-    one row per batch and is broadcast once its row count is checked.
+    one row per batch and is broadcast once its row count is checked.  Events
+    meet it on ``seq`` and on the scope columns it may have besides.
     """
     keys = list(keys)
     payload = list(dict.fromkeys([*columns, *extra]))
@@ -121,7 +122,8 @@ def _history_rows(
     if lookup is None:
         lookup = _bounded_broadcast(next_cumulative(batches.select(seq, "cumulative"), seq), MAX_BROADCAST_BATCHES)
     by_key = Window.partitionBy(*keys).orderBy(seq)
-    ev = events.join(lookup, seq, "left").withColumn("_next", F.lead(seq).over(by_key))
+    on = [c for c in lookup.columns if c != "_next_cum"]
+    ev = events.join(lookup, on, "left").withColumn("_next", F.lead(seq).over(by_key))
     marker: Column = F.when(
         F.col("_next_cum").isNotNull() & (F.col("_next").isNull() | (F.col("_next_cum") < F.col("_next"))),
         F.col("_next_cum"),
@@ -176,6 +178,31 @@ def build_history(
     return _history_rows(events, batches, keys, tracked, columns, seq)
 
 
+def build_histories(
+    events: DataFrame,
+    batches: DataFrame,
+    scope: Sequence[str],
+    keys: Sequence[str] = ("key",),
+    tracked: Sequence[str] = ("total_amount",),
+    columns: Sequence[str] | None = None,
+    seq: str = "batch_seq",
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Type 2 histories over several sets of batches, all in one pass.
+
+    A set is named by the ``scope`` columns: ``batches`` lists the batches of
+    each set, and ``events`` carry the set they are applied in.  Every set
+    gives the history that :func:`build_history` builds from it.  ``extra``
+    columns ride along on each row.  Output: scope, keys, columns, extra,
+    ``current``, ``effectiveDate``, ``endDate``.
+    """
+    after = Window.partitionBy(*scope).orderBy(seq).rowsBetween(1, Window.unboundedFollowing)
+    lookup = batches.select(*scope, seq, F.min(F.when(F.col("cumulative"), F.col(seq))).over(after).alias("_next_cum"))
+    columns = list(columns) if columns is not None else list(tracked)
+    lookup = _bounded_broadcast(lookup, MAX_BROADCAST_BATCHES)
+    return _history_rows(events, batches, [*scope, *keys], tracked, columns, seq, extra=extra, lookup=lookup)
+
+
 def continue_history(
     history: DataFrame,
     events: DataFrame,

@@ -191,13 +191,24 @@ def merge_cumulative(target: DataFrame, source: DataFrame, keys: Sequence[str] =
     """Apply a cumulative batch to a latest-state table (type 1).
 
     Matched rows are replaced, new keys inserted, and every target row whose
-    key the batch lacks is deleted.  Every target row is therefore either
-    replaced or deleted, and the new state is the batch itself, in the
-    target's columns: no join with the target is needed.
+    key the batch lacks is deleted.
+    """
+    return cumulative_changes(target, source, keys, check).where("operation <> 'delete'").drop("operation")
+
+
+def cumulative_changes(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("key",), check: bool = True) -> DataFrame:
+    """What a cumulative batch does to each row of a latest-state table: ``operation`` replace, insert or delete.
+
+    Replaced and inserted rows have the batch's values, deleted ones the
+    target's.  A NULL key matches nothing.
     """
     if check:
         assert_unique(source, list(keys))
-    return source.select(*target.columns)
+    held = target.select(*keys, F.struct(*target.columns).alias("_old"))
+    sent = source.select(*keys, F.struct(*target.columns).alias("_new"))
+    joined = held.join(sent, list(keys), "full")
+    operation = F.when(F.col("_new").isNull(), "delete").when(F.col("_old").isNull(), "insert").otherwise("replace")
+    return joined.select(operation.alias("operation"), F.coalesce("_new", "_old").alias("_row")).select("operation", "_row.*")
 
 
 def replay(table, batches, step, seed_operation: str = "create", operation: str = "merge") -> None:

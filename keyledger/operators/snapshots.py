@@ -60,3 +60,42 @@ def history_ranges(
         *[F.col(c) for c in cols], F.col("_close").alias("_from"), F.lit(None).cast("int").alias("_to")
     )
     return as_open.where(F.col("_to").isNull() | (F.col("_to") > F.col("_from"))).unionByName(as_closed)
+
+
+def unbroken_runs(
+    ranges: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), first: str = "_from", until: str = "_to"
+) -> DataFrame:
+    """Join adjoining ranges ``[first, until)`` of a key whose ``columns`` are equal, NULL equal to NULL.
+
+    Output: ``keys``, ``columns``, ``first`` and ``until`` (NULL: open-ended),
+    one row per key and unbroken run.  Ranges of one key must not overlap,
+    but for open-ended ones, which nothing adjoins.
+    """
+    by_key = Window.partitionBy(*keys).orderBy(first)
+    before = F.lag(F.struct(F.col(until).alias("_end"), *columns)).over(by_key)
+    goes_on = F.col("_before")["_end"] == F.col(first)
+    for c in columns:
+        goes_on = goes_on & F.col("_before")[c].eqNullSafe(F.col(c))
+    starts = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
+    runs = ranges.withColumn("_before", before).withColumn("_run", F.sum(starts).over(by_key))
+    return (
+        runs.groupBy(*keys, *columns, "_run")
+        .agg(F.min(first).alias("_first"), F.max_by(until, first).alias("_until"))
+        .select(*keys, *columns, F.col("_first").alias(first), F.col("_until").alias(until))
+    )
+
+
+def version_digests(ranges: DataFrame, columns: Sequence[str], first: str = "_from", until: str = "_to") -> DataFrame:
+    """``version, rows, digest``: how many rows each version holds, and the sum of their hashes.
+
+    Versions with equal digests hold the same rows, repeats counted, up to
+    the odds of a 64-bit hash.  A range adds its hash at its start and takes
+    it back at its end, so versions are compared without being written out.
+    Only versions that differ from the one before are listed.
+    """
+    change = lambda at, n: F.struct(F.col(at).alias("version"), F.lit(n).alias("n"))
+    both = F.filter(F.array(change(first, 1), change(until, -1)), lambda x: x["version"].isNotNull())
+    hashed = ranges.select(F.xxhash64(*columns).cast("decimal(38,0)").alias("_h"), F.explode(both).alias("_c"))
+    steps = hashed.groupBy("_c.version").agg(F.sum("_c.n").alias("rows"), F.sum(F.col("_h") * F.col("_c.n")).alias("digest"))
+    upto = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select("version", F.sum("rows").over(upto).alias("rows"), F.sum("digest").over(upto).alias("digest"))

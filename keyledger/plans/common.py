@@ -79,7 +79,7 @@ def feed_history(
     """Type 2 history of the whole feed (cumulative batches close missing keys)."""
     return H.build_history(
         events(spark, data_dir, columns),
-        batches if batches is not None else applied_batches(spark, data_dir),
+        batches if batches is not None else applied_batches(spark, data_dir, with_empty=True),
         keys=["key"],
         tracked=tracked,
         columns=columns,

@@ -88,7 +88,7 @@ def apply_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = storage.run_folder(spark, "apply_landing")
     table = VersionedTable(spark, f"{run}/history")
-    feed_batches = C.applied_batches(spark, data_dir)
+    feed_batches = C.applied_batches(spark, data_dir, with_empty=True)
     last_feed = feed_batches.agg(F.max("batch_seq")).first()[0]
     table.create(C.feed_history(spark, data_dir, batches=feed_batches), batch_seq=last_feed, operation="build")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyledger.operators import batches as B
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 
@@ -94,6 +95,42 @@ def manifest_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: What tells a trip apart where its key is missing.
+TRIP_IDENTITY = ["vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance"]
+
+#: The key that upstream gives to lines whose own key it does not know.
+DEFAULT_KEY = 0
+
+
+def recover_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without a usable key, with the key of the trip they describe where only one fits.
+
+    ``is_newest`` tells whether a recovered line is the last word on its trip,
+    which keyed tables miss while the line is set aside.  Recovered lines are
+    written with their key, ready to be merged; the others are quarantined.
+    """
+    run = storage.run_folder(spark, "recover_missing_keys")
+    lines = C.feed(spark, data_dir).select("key", "batch_seq", "line_no", "vendor_id", "tpep_pickup_datetime", *C.TRIP_COLUMNS)
+    unkeyed = F.col("key").isNull() | (F.col("key") == DEFAULT_KEY)
+    keyed, place = lines.where(~unkeyed), F.struct("batch_seq", "line_no")
+    trips = keyed.dropna(subset=TRIP_IDENTITY).groupBy(*TRIP_IDENTITY).agg(F.min("key").alias("_low"), F.max("key").alias("_high"))
+    outcome = F.when(F.col("_low").isNull(), "unknown").when(F.col("_low") == F.col("_high"), "recovered").otherwise("ambiguous")
+    judged = B.distinct_lines(lines.where(unkeyed)).join(trips, TRIP_IDENTITY, "left").withColumn("outcome", outcome)
+    judged = storage.materialize(judged.withColumn("found_key", F.when(outcome == "recovered", F.col("_low"))).drop("_low", "_high"), f"{run}/judged")
+
+    found = judged.where("outcome = 'recovered'")
+    found.drop("key", "outcome").withColumnRenamed("found_key", "key").write.mode("errorifexists").parquet(f"{run}/recovered")
+    judged.where("outcome <> 'recovered'").drop("found_key").write.mode("errorifexists").parquet(f"{run}/quarantine")
+
+    wanted = found.select(F.col("found_key").alias("key")).distinct()
+    said = keyed.join(wanted, "key", "left_semi").select("key", place.alias("_at"))
+    said = said.unionByName(found.select(F.col("found_key").alias("key"), place.alias("_at")))
+    newest = said.groupBy(F.col("key").alias("found_key")).agg(F.max("_at").alias("_newest"))
+    return judged.join(newest, "found_key", "left").select(
+        "batch_seq", "line_no", "outcome", "found_key", (place == F.col("_newest")).alias("is_newest")
+    )
+
+
 # Expected results in SQL (DuckDB dialect, the tables as views by name); the tests
 # compare each job with its statement.
 

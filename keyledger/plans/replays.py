@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators import history as H
+from keyledger.operators.numbering import with_position
 from keyledger.operators.snapshots import bounded, history_ranges, version_index
 from keyledger.plans import common as C
 from keyledger.plans.revisions import _deliveries
@@ -57,10 +58,87 @@ def replay_upsert(spark: SparkSession, data_dir: str, root: str) -> VersionedTab
     return table
 
 
-def replay_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-state table after upserting every batch in order; one stored version per batch."""
-    table = replay_upsert(spark, data_dir, f"{storage.run_folder(spark, 'replay_upsert')}/state")
-    return table.read()
+def replay_upsert_latest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Latest-state table after upserting every batch in order; one stored version per batch.
+
+    The table at ``path`` (default: a new folder) is replaced, with all its versions.
+    """
+    return replay_upsert(spark, data_dir, path or f"{storage.run_folder(spark, 'replay_upsert')}/state").read()
+
+
+def upsert_batches(spark: SparkSession, data_dir: str, path: str, first: int, last: int, create: bool = False) -> VersionedTable:
+    """Upsert batches ``first`` to ``last`` into the table at ``path``, one version each, in one pass.
+
+    ``create`` starts a new table, which replaces what is at the path.
+    Otherwise the table is continued from its newest version; ``first`` must
+    come after the batches it has.  A batch without lines gives a version that
+    equals the one before.
+    """
+    table = VersionedTable(spark, path)
+    number = 0 if create else table.latest_version() + 1
+    if not create and first <= max(table.applied_batches(), default=first - 1):
+        raise H.LateBatchError(f"batch {first} is not after the batches that {path} has")
+    version = F.col("batch_seq") - F.lit(first - number)
+    wanted = F.col("batch_seq").between(first, last)
+    ev = C.events(spark, data_dir).where(wanted).withColumn("version", version)
+    nulls = C.null_key_lines(spark, data_dir).where(wanted).select("key", "batch_seq", *C.TRIP_COLUMNS).withColumn("version", version)
+    if not create:
+        kept = table.read().select("key", F.col("effectiveDate").alias("batch_seq"), *C.TRIP_COLUMNS, F.lit(number).alias("version"))
+        nulls = nulls.unionByName(kept.where("key is null"))
+        # A key in the first new batch has no place for its earlier row.
+        old = kept.where("key is not null").join(ev.where(F.col("version") == number), "key", "left_anti")
+        ev = ev.unionByName(old)
+    rows = C.stamped(upsert_ranges(ev, nulls), extra=("_from", "_to"))
+    plan = [(number + i, "merge" if number + i else "create", b) for i, b in enumerate(range(first, last + 1))]
+    (table.create_ranged if create else table.append_ranged)(rows, plan)
+    return table
+
+
+def versions_by_key(table: VersionedTable) -> DataFrame:
+    """Every stored version sorted by key, then trip columns and batch: version, row_pos from 1, the row.
+
+    Rows are placed by range partitions of all versions together, so no task
+    has to sort a whole version.
+    """
+    order = ["version", "key", *C.TRIP_COLUMNS, "effectiveDate"]
+    placed = with_position(table.read_versions(), order, name="_pos", start=1)
+    counts = table.log().select("version", "row_count")
+    before = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bounded(counts.select("version", F.coalesce(F.sum("row_count").over(before), F.lit(0)).alias("_before")))
+    return placed.join(offsets, "version").select("version", (F.col("_pos") - F.col("_before")).alias("row_pos"), *C.TABLE_COLUMNS)
+
+
+def resume_table_at_path(
+    spark: SparkSession, data_dir: str, path: str | None = None, first: int = 100, resumed: int = 120, last: int = 139
+) -> DataFrame:
+    """Create a table at ``path``, continue it in a second run that knows the path alone, read all versions by key.
+
+    The table stays at ``path`` (default: a new folder) for later runs.
+    """
+    path = path or f"{storage.run_folder(spark, 'resume_table')}/state"
+    upsert_batches(spark, data_dir, path, first, resumed - 1, create=True)
+    upsert_batches(spark, data_dir, path, resumed, last)
+    return versions_by_key(VersionedTable(spark, path))
+
+
+def compare_merge_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip by trip, what the close-and-insert table lost against the upsert table.
+
+    Both replays run over the same batches.  A revised row closes without a
+    successor in the former, and a trip that the first batch lacks is inserted
+    without its key.
+    """
+    upserted = replay_upsert_latest(spark, data_dir).where("key is not null")
+    history = _replay_close_insert(spark, data_dir, keep_key=False, name="close_insert_compared").where("key is not null")
+    rows = history.select("key", F.col("total_amount").alias("history_amount"), F.col("endDate").alias("closed_at"), F.lit(True).alias("_held"))
+    outcome = (
+        F.when(F.col("_held").isNull(), "key_lost")
+        .when(F.col("closed_at").isNotNull(), "closed")
+        .when(F.col("upsert_amount").eqNullSafe(F.col("history_amount")), "same")
+        .otherwise("stale")
+    )
+    both = upserted.select("key", F.col("total_amount").alias("upsert_amount")).join(rows, "key", "left")
+    return both.select("key", outcome.alias("outcome"), "upsert_amount", "history_amount", "closed_at")
 
 
 def table_read_version(spark: SparkSession, data_dir: str, version: int = 10) -> DataFrame:
@@ -189,7 +267,9 @@ def close_insert_rows(ev: DataFrame, nulls: DataFrame, first_batch: int, keep_ke
     return opened.unionByName(reinserted).unionByName(loose)
 
 
-def _replay_close_insert(spark: SparkSession, data_dir: str, keep_key: bool, name: str) -> DataFrame:
+def _replay_close_insert(
+    spark: SparkSession, data_dir: str, keep_key: bool, name: str, path: str | None = None
+) -> DataFrame:
     versions = _batch_versions(spark, data_dir)
     first_batch = versions.where(F.col("version") == 0).first()["batch_seq"]
     rows = close_insert_rows(
@@ -198,19 +278,19 @@ def _replay_close_insert(spark: SparkSession, data_dir: str, keep_key: bool, nam
         first_batch,
         keep_key,
     )
-    table = VersionedTable(spark, f"{storage.run_folder(spark, name)}/history")
+    table = VersionedTable(spark, path or f"{storage.run_folder(spark, name)}/history")
     table.create_ranged(_close_insert_ranges(rows, versions), _plan(versions))
     return table.read()
 
 
-def replay_close_insert_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_close_insert_as_written(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Close-changed-and-insert replay exactly as first written: inserted rows lose their key."""
-    return _replay_close_insert(spark, data_dir, keep_key=False, name="close_insert_as_written")
+    return _replay_close_insert(spark, data_dir, keep_key=False, name="close_insert_as_written", path=path)
 
 
-def replay_close_insert_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_close_insert_keyed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Close-changed-and-insert replay with inserted rows keeping their key."""
-    return _replay_close_insert(spark, data_dir, keep_key=True, name="close_insert_keyed")
+    return _replay_close_insert(spark, data_dir, keep_key=True, name="close_insert_keyed", path=path)
 
 
 def replay_upsert_delivery_order(spark: SparkSession, data_dir: str) -> DataFrame:

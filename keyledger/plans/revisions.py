@@ -52,7 +52,7 @@ def history_as_of(spark: SparkSession, data_dir: str, t: int = 125) -> DataFrame
 
 def _annotated(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.annotate_events(
-        C.events(spark, data_dir), C.applied_batches(spark, data_dir), ["key"], C.TRACKED
+        C.events(spark, data_dir), C.applied_batches(spark, data_dir, with_empty=True), ["key"], C.TRACKED
     )
 
 
@@ -170,7 +170,7 @@ def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     items = [_item(F.col("batch_seq"), k, when=cls == k) for k in kinds]
     items.append(_item(F.col("_deleted_at"), "deleted", when=F.col("_deleted_at").isNotNull()))
     tally = _per_batch_tally(ev, items, [*kinds, "deleted"])
-    return _per_batch(C.applied_batches(spark, data_dir), tally, [*kinds, "deleted"])
+    return _per_batch(C.applied_batches(spark, data_dir, with_empty=True), tally, [*kinds, "deleted"])
 
 
 def state_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def state_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         _item(F.col("_deleted_at"), "d_closed", when=F.col("_deleted_at").isNotNull()),
     ]
     cols = ["d_up", "d_t1", "d_hist", "d_closed"]
-    per = _per_batch(C.applied_batches(spark, data_dir), _per_batch_tally(ev, items, cols), cols)
+    per = _per_batch(C.applied_batches(spark, data_dir, with_empty=True), _per_batch_tally(ev, items, cols), cols)
     upto = Window.orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)
     return per.select(
         "batch_seq",
@@ -215,7 +215,7 @@ def cumulative_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted in one aggregation over the annotated lines.
     """
     ev = _annotated(spark, data_dir)
-    batches = C.applied_batches(spark, data_dir)
+    batches = C.applied_batches(spark, data_dir, with_empty=True)
     cums = batches.where("cumulative").select("batch_seq")
     first_cum = cums.agg(F.min("batch_seq")).first()[0]
     at_cum = ev.join(cums.withColumn("_cum", F.lit(True)), "batch_seq", "left")
@@ -358,7 +358,7 @@ def extend_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     cont = H.continue_history(
         table.read(),
         C.events(spark, data_dir),
-        C.applied_batches(spark, data_dir),
+        C.applied_batches(spark, data_dir, with_empty=True),
         ["key"],
         C.TRACKED,
         C.TRIP_COLUMNS,

@@ -4,7 +4,7 @@ Layout under a table root::
 
     <root>/data/<generation>/attempts/v<n>-<id>/   one written version (full copy or change set)
     <root>/data/<generation>/ranged/               many versions as row ranges [_from, _to)
-    <root>/data/<generation>/version=<n>/          many versions written in one partitioned job
+    <root>/data/<generation>/attempts/r<n>-<id>/   further versions as row ranges, from version n
     <root>/_log/<generation>-<n>.json              one commit per version, naming its data
 
 A version counts only once its log file is written, after its data, so a
@@ -173,32 +173,6 @@ class VersionedTable:
         self._append_log(gen, [(version, operation, batch_seq, n, path)])
         return version
 
-    def create_many(
-        self,
-        df: DataFrame,
-        version_col: str,
-        plan: Sequence[tuple[int, str, int | None]],
-    ) -> None:
-        """Write many versions in one job, as a new generation.
-
-        ``df`` carries each row's version number in ``version_col``; ``plan``
-        lists every version ``(version, operation, batch_seq)`` in order, the
-        first being 0.  Versions without rows are written empty, so that they
-        stay readable.
-        """
-        generation = uuid.uuid4().hex
-        base = self._data_path(generation)
-        df.write.mode("errorifexists").partitionBy(version_col).parquet(base)
-        counts = {
-            r[0]: r[1]
-            for r in self.spark.read.parquet(base).groupBy(version_col).count().collect()
-        }
-        empty = self.spark.createDataFrame([], df.drop(version_col).schema)
-        for v, _, _ in plan:
-            if v not in counts:
-                empty.write.mode("errorifexists").parquet(self._data_path(generation, v))
-        self._append_log(generation, [(v, op, b, counts.get(v, 0)) for v, op, b in plan])
-
     def create_ranged(
         self,
         df: DataFrame,
@@ -216,7 +190,27 @@ class VersionedTable:
         ``(version, operation, batch_seq)``, the first being 0.
         """
         generation = uuid.uuid4().hex
-        path = f"{self._data_path(generation)}/ranged"
+        self._write_ranged(df, generation, f"{self._data_path(generation)}/ranged", plan, first, until)
+
+    def append_ranged(
+        self,
+        df: DataFrame,
+        plan: Sequence[tuple[int, str, int | None]],
+        first: str = "_from",
+        until: str = "_to",
+    ) -> None:
+        """Store further versions at once, after those the table has.
+
+        As in :meth:`create_ranged`; ``df`` also holds the rows of earlier
+        versions that last, from the first new version on.
+        """
+        if [v for v, _, _ in plan] != list(range(self.latest_version() + 1, self.latest_version() + 1 + len(plan))):
+            raise ValueError(f"new versions must follow version {self.latest_version()} without a gap")
+        generation = self._generation()
+        path = f"{self._data_path(generation)}/attempts/r{plan[0][0]}-{uuid.uuid4().hex[:12]}"
+        self._write_ranged(df, generation, path, plan, first, until)
+
+    def _write_ranged(self, df: DataFrame, generation: str, path: str, plan, first: str, until: str) -> None:
         (
             df.withColumn(first, F.col(first).cast("int"))
             .withColumn(until, F.col(until).cast("int"))
@@ -235,7 +229,7 @@ class VersionedTable:
         rows, running = [], 0
         for v, op, b in plan:
             running += deltas.get(v, 0)
-            rows.append((v, op, b, running))
+            rows.append((v, op, b, running, path))
         self._append_log(generation, rows, layout="ranged")
 
     def commit_changes(
@@ -310,8 +304,8 @@ class VersionedTable:
     def _copy_path(self, entry: dict) -> str:
         return entry.get("path") or self._data_path(entry["generation"], entry["version"])
 
-    def _ranged(self, generation: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._data_path(generation)}/ranged")
+    def _ranged(self, entry: dict) -> DataFrame:
+        return self.spark.read.parquet(entry.get("path") or f"{self._data_path(entry['generation'])}/ranged")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: newest); unknown versions raise."""
@@ -328,7 +322,7 @@ class VersionedTable:
         if entry.get("layout") == "ranged":
             v = F.lit(int(version))
             return (
-                self._ranged(entry["generation"])
+                self._ranged(entry)
                 .where((F.col("_from") <= v) & (F.col("_to").isNull() | (F.col("_to") > v)))
                 .drop("_from", "_to")
             )
@@ -364,6 +358,38 @@ class VersionedTable:
         newest = F.max("_v").over(Window.partitionBy(*groups))
         return rows.withColumn("_newest", newest).where(F.col("_v") == F.col("_newest")).drop("_v", "_newest")
 
+    @staticmethod
+    def _segments(entries: list[dict]) -> list[list[dict]]:
+        """The entries of versions stored as row ranges, grouped by the files that hold them."""
+        by_path: dict = {}
+        for e in entries:
+            if e.get("layout") == "ranged":
+                by_path.setdefault(e.get("path"), []).append(e)
+        return list(by_path.values())
+
+    def read_ranges(self) -> DataFrame:
+        """Every version at once, as rows with the versions ``[_from, _to)`` that hold them.
+
+        ``_to`` is NULL for rows of the newest version.  A row that lasts over
+        several files has one range in each of them.
+        """
+        current = self._current()
+        newest = self.latest_version()
+        parts = []
+        for segment in self._segments(current):
+            end = segment[-1]["version"] + 1
+            until = F.col("_to") if end > newest else F.coalesce("_to", F.lit(end))
+            parts.append(self._ranged(segment[0]).withColumn("_to", until))
+        for e in current:
+            if e.get("layout") != "ranged":
+                v = e["version"]
+                end = F.lit(v + 1 if v < newest else None).cast("int")
+                parts.append(self.read(v).withColumns({"_from": F.lit(v), "_to": end}))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def read_versions(self, below: int | None = None, version_col: str = "version") -> DataFrame:
         """Every committed version under ``below`` (default: all) in one result, tagged by version.
 
@@ -375,17 +401,15 @@ class VersionedTable:
         wanted = [e for e in current if below is None or e["version"] < below]
         if not wanted:
             raise VersionNotFoundError(f"no committed version of {self.root} below {below}")
-        gen = current[0]["generation"]
         parts = []
         for e in wanted:
             if e.get("layout") == "ranged":
                 continue
             df = self.read(e["version"]).withColumn(version_col, F.lit(int(e["version"])))
             parts.append(df.select(version_col, *[c for c in df.columns if c != version_col]))
-        ranged = [e["version"] for e in wanted if e.get("layout") == "ranged"]
-        if ranged:
-            lo, hi = min(ranged), max(ranged)
-            rows = self._ranged(gen).where(
+        for segment in self._segments(wanted):
+            lo, hi = segment[0]["version"], segment[-1]["version"]
+            rows = self._ranged(segment[0]).where(
                 (F.col("_from") <= F.lit(hi)) & (F.col("_to").isNull() | (F.col("_to") > F.lit(lo)))
             )
             last = F.least(F.coalesce(F.col("_to") - F.lit(1), F.lit(hi)), F.lit(hi))

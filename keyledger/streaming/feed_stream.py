@@ -146,8 +146,8 @@ def history_stream(
     """Maintain the type 2 history at ``root`` from the feed stream; NULL-key lines quarantined.
 
     A micro-batch rebuilds the history of the keys it touched and appends
-    those keys' rows as a group change set (merged on read); the first line
-    of a new cumulative batch rebuilds everything as a full copy.  The event
+    those keys' rows as a group change set (merged on read); a new cumulative
+    batch, with or without lines, rebuilds everything as a full copy.  The event
     and quarantine tables take change sets; every ``compact_every`` change
     sets a table is written as a full copy.
     """
@@ -186,14 +186,19 @@ def history_stream(
             quarantine.commit_changes(loose, ids=["batch_seq", "line_no"], order=["line_no"], operation=tag)
 
         stored = ev_table.read().select("batch_seq", "key", *C.TRIP_COLUMNS)
-        batch_list = stored.select("batch_seq").distinct().join(kinds, "batch_seq", "left").select(
+        present = stored.select("batch_seq").distinct()
+        highest = present.agg(F.max("batch_seq")).first()[0]
+        # A batch delivered without lines counts from the first higher one on.
+        listed = present.union(kinds.where(F.col("batch_seq") < F.lit(highest)).select("batch_seq")).distinct()
+        batch_list = listed.join(kinds, "batch_seq", "left").select(
             "batch_seq", F.coalesce(F.col("cumulative"), F.lit(False)).alias("cumulative")
         )
-        new_cums = [
-            r[0]
-            for r in keyed.select("batch_seq").distinct().join(kinds.where("cumulative"), "batch_seq").collect()
-            if r[0] not in old_batches
-        ]
+        # A cumulative batch is new with its first lines, and also when a higher
+        # batch shows that it was delivered without any.
+        cumulative = {r[0] for r in kinds.where("cumulative").collect()}
+        arrived = {r[0] for r in keyed.select("batch_seq").distinct().collect()} - old_batches
+        passed = {b for b in cumulative if max(old_batches, default=b) < b < (highest or b)}
+        new_cums = (cumulative & arrived) | passed
         if not hist_table.versions() or new_cums:
             history = H.build_history(stored, batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS)
             _commit(hist_table, history.select(*C.TABLE_COLUMNS), tag)

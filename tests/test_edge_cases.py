@@ -111,14 +111,6 @@ def test_versions_empty_and_unknown(spark):
     assert [(r["version"], r["batch_seq"], r["operation"], r["row_count"]) for r in log] == [(0, 9, "create", 1)]
 
 
-def test_create_many_writes_empty_versions(spark):
-    table = VersionedTable(spark, f"{storage.run_folder(spark, 't-versions')}/t")
-    df = spark.createDataFrame([(1, 1.0, 0), (2, 2.0, 0), (1, 3.0, 2)], "key BIGINT, v DOUBLE, version INT")
-    table.create_many(df, "version", [(0, "create", 10), (1, "merge", 11), (2, "merge", 12)])
-    assert [table.read(v).count() for v in (0, 1, 2)] == [2, 0, 1]
-    assert table.read_versions().count() == 3
-
-
 def test_stamp_and_range_filters(spark):
     df = spark.createDataFrame([(1000,), (1001,), (200000,), (200001,), (None,)], "key BIGINT")
     assert sorted(r["key"] for r in B.key_range(df, 1000, 200000).collect()) == [1001, 200000]
