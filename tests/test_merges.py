@@ -1,4 +1,4 @@
-"""Merges: three small revision batches traced by hand, and single merges over the feed."""
+"""Merges: three small batches traced by hand, and single merges over the feed."""
 
 from __future__ import annotations
 
@@ -17,56 +17,51 @@ SCHEMA = "key BIGINT, tpep_dropoff_datetime TIMESTAMP_NTZ, trip_distance DOUBLE,
 TABLE = ["key", "tpep_dropoff_datetime", "trip_distance", "total_amount", "current", "effectiveDate", "endDate"]
 
 
-def _ts(s):
-    return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+# Invented trips: a seed of six, a batch that revises three of them, and one that revises two again and adds one.
+DROPPED_OFF = dt.datetime(2026, 3, 1, 8)
+AMOUNTS = [
+    {11: 10.0, 12: 25.5, 13: 7.25, 14: 40.0, 15: 3.5, 16: 12.0},
+    {11: 11.0, 12: 28.0, 13: 8.0},
+    {11: 12.5, 12: 30.0, 17: 6.5},
+]
 
 
-# Three small revision batches: a seed of eight trips and two revisions of some of them.
-F1_ROWS = {
-    1: ("2018-12-01 01:11:37", 2.3), 2: ("2018-12-01 00:36:23", 0.0), 3: ("2018-12-01 00:43:11", 3.9),
-    4: ("2018-12-01 01:15:13", 12.8), 5: ("2018-12-01 00:29:26", 18.8), 6: ("2018-12-01 01:09:07", 1.0),
-    7: ("2018-12-01 00:22:19", 0.3), 8: ("2018-12-01 01:09:02", 3.3), 10: ("2018-12-01 01:22:35", 17.3),
-}
-F1_AMOUNTS = [
-    {1: 17.15, 2: 3.8, 3: 16.55, 4: 55.55, 5: 62.15, 6: 9.24, 8: 18.8, 10: 68.56},
-    {2: 4.18, 3: 18.205000000000002, 6: 10.164000000000001, 8: 20.680000000000003},
-    {2: 4.598, 3: 20.025500000000005, 7: 5.3},
-]
+def batch_rows(i):
+    return [(k, DROPPED_OFF + dt.timedelta(minutes=k), k / 4, a) for k, a in AMOUNTS[i].items()]
 
 
-def f1_batch(spark, i):
-    rows = [(k, _ts(F1_ROWS[k][0]), F1_ROWS[k][1], a) for k, a in sorted(F1_AMOUNTS[i].items())]
-    return B.stamp(spark.createDataFrame(rows, SCHEMA), i)
+def small_batch(spark, i):
+    return B.stamp(spark.createDataFrame(batch_rows(i), SCHEMA), i)
 
 
-def test_f1_upsert(spark):
-    state = f1_batch(spark, 0)
+def test_small_upsert(spark):
+    state = small_batch(spark, 0)
     counts = [state.count()]
     for i in (1, 2):
-        state = M.upsert(state, f1_batch(spark, i), ["key"])
+        state = M.upsert(state, small_batch(spark, i), ["key"])
         counts.append(state.count())
-    assert counts == [8, 8, 9]
+    assert counts == [6, 6, 7]
     eff = {r["key"]: r["effectiveDate"] for r in state.collect()}
-    assert eff == {1: 0, 4: 0, 5: 0, 10: 0, 6: 1, 8: 1, 2: 2, 3: 2, 7: 2}
+    assert eff == {14: 0, 15: 0, 16: 0, 13: 1, 11: 2, 12: 2, 17: 2}
 
 
-def test_f1_close_insert_as_written(spark):
-    state = f1_batch(spark, 0)
+def test_small_close_insert_as_written(spark):
+    state = small_batch(spark, 0)
     counts = [state.count()]
     for i in (1, 2):
-        state = M.close_changed_and_insert(state, f1_batch(spark, i), insert_key=False)
+        state = M.close_changed_and_insert(state, small_batch(spark, i), insert_key=False)
         counts.append(state.count())
-    assert counts == [8, 8, 9]
+    assert counts == [6, 6, 7]
     rows = state.collect()
     closed = {r["key"]: (r["endDate"], r["total_amount"]) for r in rows if not r["current"]}
-    assert closed == {2: (1, 3.8), 3: (1, 16.55), 6: (1, 9.24), 8: (1, 18.8)}
+    assert closed == {11: (1, 10.0), 12: (1, 25.5), 13: (1, 7.25)}
     opened = sorted((r["key"] is None, r["total_amount"], r["effectiveDate"]) for r in rows if r["current"])
-    assert (True, 5.3, 2) in opened and sum(1 for o in opened if o[0]) == 1
+    assert (True, 6.5, 2) in opened and sum(1 for o in opened if o[0]) == 1
 
 
-def test_f1_type2(spark):
+def test_small_type2(spark):
     events = B.union_batches(
-        [f1_batch(spark, i).withColumnRenamed("effectiveDate", "batch_seq") for i in range(3)]
+        [small_batch(spark, i).withColumnRenamed("effectiveDate", "batch_seq") for i in range(3)]
     ).select("key", "batch_seq", "tpep_dropoff_datetime", "trip_distance", "total_amount")
     batches = spark.createDataFrame([(0, False), (1, False), (2, False)], "batch_seq INT, cumulative BOOLEAN")
     counts = []
@@ -74,36 +69,35 @@ def test_f1_type2(spark):
         h = H.build_history(events.where(f"batch_seq <= {upto}"), batches.where(f"batch_seq <= {upto}"),
                             columns=["tpep_dropoff_datetime", "trip_distance", "total_amount"])
         counts.append(h.count())
-    assert counts == [8, 12, 15]
+    assert counts == [6, 9, 12]
     spans = {}
     for r in h.collect():
         spans.setdefault(r["key"], []).append((r["effectiveDate"], r["endDate"]))
-    assert sorted(spans[2]) == [(0, 1), (1, 2), (2, None)]
-    assert sorted(spans[6]) == [(0, 1), (1, None)]
-    assert spans[7] == [(2, None)]
-    assert spans[1] == [(0, None)]
+    assert sorted(spans[11], key=str) == [(0, 1), (1, 2), (2, None)]
+    assert sorted(spans[13], key=str) == [(0, 1), (1, None)]
+    assert spans[17] == [(2, None)]
+    assert spans[14] == [(0, None)]
 
 
-def test_f3_partial_columns(spark):
+def test_small_partial_columns(spark):
     def side(i, start, end):
-        rows = [(k, _ts(F1_ROWS[k][0]), F1_ROWS[k][1], a) for k, a in sorted(F1_AMOUNTS[i].items())]
-        return spark.createDataFrame(rows, SCHEMA).selectExpr("*", f"{start} as start", f"{end} as `end`")
+        return spark.createDataFrame(batch_rows(i), SCHEMA).selectExpr("*", f"{start} as start", f"{end} as `end`")
 
     t = side(0, 0, 0)
     t = M.merge(t, side(1, 1, 0), matched_set={"start": "s.start"}, insert_values={"end": "s.end"})
-    assert {r["key"]: r["start"] for r in t.collect()} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0, 6: 1, 8: 1, 10: 0}
+    assert {r["key"]: r["start"] for r in t.collect()} == {11: 1, 12: 1, 13: 1, 14: 0, 15: 0, 16: 0}
     upd = M.merge(t, side(2, 2, 1), matched_set={"start": "s.start"})
-    assert upd.count() == 8
-    assert {r["key"]: r["start"] for r in upd.collect()} == {1: 0, 2: 2, 3: 2, 4: 0, 5: 0, 6: 1, 8: 1, 10: 0}
+    assert upd.count() == 6
+    assert {r["key"]: r["start"] for r in upd.collect()} == {11: 2, 12: 2, 13: 1, 14: 0, 15: 0, 16: 0}
     ins = M.merge(t, side(2, 2, 1), matched_set={"start": "s.start"}, insert_values={"end": "s.end"}).collect()
-    assert len(ins) == 9
+    assert len(ins) == 7
     new = [r for r in ins if r["key"] is None]
     assert len(new) == 1 and new[0]["end"] == 1 and new[0]["start"] is None and new[0]["total_amount"] is None
 
 
 def test_duplicate_source_key_rejected(spark):
-    t = f1_batch(spark, 0)
-    dup = f1_batch(spark, 1).unionByName(f1_batch(spark, 1))
+    t = small_batch(spark, 0)
+    dup = small_batch(spark, 1).unionByName(small_batch(spark, 1))
     with pytest.raises(M.DuplicateKeyError):
         M.upsert(t, dup, ["key"])
 
