@@ -2,8 +2,9 @@
 
 A text is looked at in blocks: overlapping stretches of words that run across
 line breaks, since notices are often wrapped.  A block meets a template when
-it holds at least nine tenths of the template's distinct words.  The join never compares a block with a template
-it cannot meet:
+it holds at least nine tenths of the template's distinct words, close enough
+together to be the notice rather than words of a longer passage.  The join
+never compares a block with a template it cannot meet:
 
 * words are ordered by how many documents hold them, rarest first, over the
   whole corpus; a block that meets a template holds one of the template's
@@ -32,7 +33,10 @@ from keyledger.llm.text_arrays import NOT_ALPHANUMERIC, Words, chunks, texts_of
 #: Share of a template's distinct words that a block must hold.
 LEAST_CONTAINMENT = 0.9
 
-#: Words of a block, or twice those of the longest template if that is more.  Blocks start half a block apart, so one holds all of a notice.
+#: A notice may stretch over this many times the words of its template.
+LONGEST_STRETCH = 1.5
+
+#: Words of a block, or twice the stretch of the longest template if that is more.  Blocks start half a block apart, so one holds all of a notice.
 BLOCK_WORDS = 128
 
 #: Phrases that name a licence by themselves, by label.
@@ -89,7 +93,8 @@ class _Templates:
     def __init__(self, templates: Mapping[str, str], least: float) -> None:
         self.labels, words = list(templates), _words(list(templates.values()))
         hashes, owner = words.hashes(), words.text_index()
-        self.step = max(BLOCK_WORDS // 2, int(words.counts().max(initial=0)))
+        self.stretch = np.floor(LONGEST_STRETCH * words.counts()).astype(np.int64)
+        self.step = max(BLOCK_WORDS // 2, int(self.stretch.max(initial=0)))
         self.vocabulary = np.unique(hashes)
         self.holds = np.zeros((len(self.labels), len(self.vocabulary)), dtype=bool)
         self.holds[owner, np.searchsorted(self.vocabulary, hashes)] = True
@@ -105,8 +110,16 @@ class _Templates:
         place = np.cumsum(self.by_rank, axis=1)
         self.prefix = self.by_rank & (place <= (self.size - self.least + 1)[:, None])
 
+    def _densest(self, ranks: np.ndarray, template: int) -> tuple[int, int]:
+        """(place, number) of the most distinct template words within its stretch; ``ranks`` is -1 for other words."""
+        places = np.flatnonzero((ranks >= 0) & self.by_rank[template][ranks])
+        ends = np.searchsorted(places, places + self.stretch[template])
+        held = [len(set(ranks[places[i:j]].tolist())) for i, j in enumerate(ends)]
+        best = int(np.argmax(held))
+        return int(places[best]), held[best]
+
     def join(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first word of the block, template, share held), for every block and template that meet."""
+        """(first word of the notice, template, share held), for every block and template that meet."""
         lengths = words.counts()
         pieces = np.where(lengths > 0, np.maximum(1, -(-(lengths - self.step) // self.step)), 0)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -131,8 +144,12 @@ class _Templates:
         room = np.minimum((held[b] & from_first).sum(axis=1), (self.by_rank[t] & from_first).sum(axis=1))
         b, t, both = b[room >= self.least[t]], t[room >= self.least[t]], both[room >= self.least[t]]
         shared = both.sum(axis=1)
+        b, t = b[shared >= self.least[t]], t[shared >= self.least[t]]
+        ranks = np.where(known, self.rank[at], -1)
+        notices = [self._densest(ranks[first[i] : first[i] + size[i]], k) for i, k in zip(b, t)]
+        place, shared = np.array(notices, dtype=np.int64).reshape(-1, 2).T
         found = shared >= self.least[t]
-        return first[b[found]], t[found], shared[found] / self.size[t[found]]
+        return first[b[found]] + place[found], t[found], shared[found] / self.size[t[found]]
 
 
 def _lists(owner: np.ndarray, texts: int, fields: dict[str, pa.Array]) -> pa.Array:
