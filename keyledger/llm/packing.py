@@ -107,6 +107,26 @@ def byte_level_encoding(tokenizer_json: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class _Encoder:
+    """Token ids of texts by a tokenizer file."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self.fast, self.file = byte_level_encoding(tokenizer_json), tokenizer_json
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            # A run of some hundred thousand spaces is more than tiktoken can split.
+            return self.whole().encode(text, add_special_tokens=False).ids
+
+    @lru_cache(maxsize=1)
+    def whole(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.file)
+
+
 class _Packer:
     """Pieces of one task on their way into sequences."""
 
@@ -158,11 +178,10 @@ def pack(docs: DataFrame, tokenizer_json: str, room: int = SEQUENCE_TOKENS, end_
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = _encoding(shared.value), _Packer(TaskContext.get().partitionId(), room)
+        encoder, packer = _encoder(shared.value), _Packer(TaskContext.get().partitionId(), room)
         for part, _ in chunks(batches, "text"):
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = encoding.encode(text or "", allowed_special="all")
-                packer.add(doc_id, np.array([*ids, end_id], dtype="<u4"))
+                packer.add(doc_id, np.array([*encoder.ids(text or ""), end_id], dtype="<u4"))
             if len(packer.rests) > WAITING_RESTS:
                 packer.pack(everything=False)
             if packer.rows:
@@ -174,9 +193,9 @@ def pack(docs: DataFrame, tokenizer_json: str, room: int = SEQUENCE_TOKENS, end_
 
 
 @lru_cache(maxsize=1)
-def _encoding(tokenizer_json: str):
+def _encoder(tokenizer_json: str) -> _Encoder:
     """One encoder per Python worker."""
-    return byte_level_encoding(tokenizer_json)
+    return _Encoder(tokenizer_json)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
