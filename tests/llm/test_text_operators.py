@@ -129,6 +129,55 @@ def test_licences_across_line_breaks_and_blocks(spark):
     assert labels == {0: {"mit-notice"}, 1: {"bsd"}} | {i: {"long"} for i, _ in rows[2:]}
 
 
+def test_scattered_words_are_no_notice(spark):
+    # Made-up texts that hold all words of a short template, but far apart or in passing.
+    texts = [
+        "The report was released on Monday. Students at MIT said the driving license rules under review are unclear.",
+        "The Apache helicopter flew under the bridge; a new version is licensed for export, says the owner of that driving license.",
+        "Code here is released under the MIT license.",
+    ]
+    found = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(b.label, b.first_word) for b in r.blocks] for r in found} == {0: [], 1: [], 2: [("mit", 3)]}
+
+
+def test_packing_texts_that_are_hard_to_split(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = packing.read_tokenizer()
+    texts = [" " * 2_000_000 + "end", "\n" * 1_200_000, "plain <|endoftext|> text  with   spaces"]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer).collect()
+    found = {}
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        found.setdefault(p.doc_id, []).extend(np.frombuffer(p.token_ids, "<u4").tolist())
+    plain = Tokenizer.from_str(tokenizer)
+    assert found == {i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
+def test_probabilities_of_the_language_model(spark):
+    # Made-up texts.  The scores of all words that can follow a history are probabilities; together they make one.
+    texts = ["a b c a b d", "a b c", "b c a", "c a b c d", "d a"] * 4 + ["rare", "words", "come", "once"]
+    model, counts = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    seen = sorted({w for t in texts for w in t.split()})
+    after = [["a", "b"], ["d"], ["b"]]
+    rows = [" ".join(h + [w]) for h in after for w in [*seen, "neverseen"]]
+    ended = [" ".join(h) for h in after]
+    table = spark.createDataFrame(list(enumerate(rows + ended)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm_scoring.score(table, model, counts).collect()}
+    tokens = lm_scoring.tokens_of(text_arrays.texts_of(pa.array(rows + ended)))
+    _, shares, kind = model.shares(tokens, model.filters)
+    weights = np.array([[1.0, 0, 0], [*model.pair_weights, 0], model.triple_weights])
+    unseen = model.discount * model.types / model.tokens
+    known = model.shares(tokens, model.filters)[0] > 0
+    single = np.where(known, shares[0], unseen)
+    expected = np.log10((weights[kind] * np.stack([single, shares[1], shares[2]]).T).sum(axis=1))
+    sums = np.add.reduceat(expected, tokens.bounds[:-1])
+    np.testing.assert_allclose([score[i] for i in range(len(sums))], sums, atol=1e-9)
+    last = tokens.bounds[1:] - 2
+    for h in range(len(after)):
+        mass = (10.0 ** expected[last[h * (len(seen) + 1) : (h + 1) * (len(seen) + 1)]]).sum()
+        assert mass < 1.05
+
+
 def test_language_model(docs):
     model, counts = lm_scoring.train(docs)
     rows = lm_scoring.score(docs, model, counts).collect()
