@@ -43,7 +43,19 @@ STRATA_ORDERED = 256
 #: Scores that are added up at once.
 _ADDED = 1 << 18
 
-_STRATUM = "m int, docs array<long>, terms array<long>, first array<int>, tf array<int>, size array<int>, places array<int>"
+_LISTS = ["docs", "terms", "first", "tf", "size", "places"]
+
+
+def _packed(x: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs (eight if any is negative), then that width."""
+    kind = np.dtype(np.int64) if x.min(initial=0) < 0 else np.min_scalar_type(x.max(initial=0))
+    return x.astype(kind).tobytes() + bytes([kind.itemsize])
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    numbers = memoryview(data)
+    width = numbers[-1]
+    return np.frombuffer(numbers[:-1], dtype=np.int64 if width == 8 else f"u{width}")
 
 
 @dataclass(frozen=True)
@@ -54,7 +66,7 @@ class Index:
     ``docs``.  Term ``terms[t]`` (hashes, ascending) has the lists ``first[t]``
     to ``first[t + 1]``.  List ``l`` holds the ``size[l]`` documents with
     ``tf[l]`` occurrences, as places in ``docs``; ``places`` has all lists end
-    to end.
+    to end.  All but ``m`` are packed numbers, which tasks read as arrays.
     """
 
     strata: DataFrame
@@ -116,11 +128,11 @@ def build_index(docs: DataFrame) -> Index:
             for a, b, p, q in zip(starts[:-1], starts[1:], postings[:-1], postings[1:]):
                 l0, l1, t0, t1 = *np.searchsorted(lists, (p, q)), *np.searchsorted(firsts, (p, q))
                 columns = [ids[a:b], terms[term[firsts[t0:t1]]], of_lists[t0 : t1 + 1] - l0, tf[lists[l0:l1]], size[l0:l1], doc[p:q] - a]
-                kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4]
-                cells = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c).cast(k)) for c, k in zip(columns, kinds)]
-                yield pa.RecordBatch.from_arrays([pa.array([int(m[a])], pa.int32()), *cells], names=["m", "docs", "terms", "first", "tf", "size", "places"])
+                cells = [pa.array([_packed(c)], pa.binary()) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array([int(m[a])]), *cells], names=["m", *_LISTS])
 
-    return Index(materialize(rows.mapInArrow(strata, _STRATUM), f"{run_folder(docs.sparkSession, 'lexical-index')}/strata"), documents, all_terms)
+    schema = ", ".join(["m long", *(f"{name} binary" for name in _LISTS)])
+    return Index(materialize(rows.mapInArrow(strata, schema), f"{run_folder(docs.sparkSession, 'lexical-index')}/strata"), documents, all_terms)
 
 
 @dataclass(frozen=True)
@@ -173,7 +185,7 @@ class _Stratum:
         at = np.minimum(np.searchsorted(row["terms"], queries.terms), len(row["terms"]) - 1)
         held = row["terms"][at] == queries.terms
         lists, ends = row["first"][at] * held, row["first"][at + 1] * held
-        most = queries.weights * _impact(row["tf"][ends - 1].astype(np.int64), row["m"]) * held
+        most = queries.weights * _impact(row["tf"][ends - 1], row["m"]) * held
         sums = np.append(0, np.cumsum(most[queries.term]))
         return cls(row, lists, ends, sums[queries.bounds[1:]] - sums[queries.bounds[:-1]])
 
@@ -183,8 +195,8 @@ class _Stratum:
         if not len(going):
             return
         row, docs = self.row, self.row["docs"]
-        impact = _impact(row["tf"].astype(np.int64), row["m"])
-        starts = np.append(0, np.cumsum(row["size"], dtype=np.int64))
+        impact = _impact(row["tf"], row["m"])
+        starts = np.append(0, np.cumsum(row["size"]))
         sizes = starts[self.ends] - starts[self.lists]
         work = np.append(0, np.cumsum(sizes[queries.term]))
         work = np.cumsum(work[queries.bounds[going + 1]] - work[queries.bounds[going]] + len(docs))
@@ -212,10 +224,10 @@ def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
     """A batch's strata, their lists as arrays."""
-    m = batch.column("m").to_numpy()
-    lists = {name: (c.offsets.to_numpy(), c.values.to_numpy()) for name, c in zip(batch.schema.names, batch.columns) if name != "m"}
-    for i in range(batch.num_rows):
-        yield {"m": int(m[i])} | {name: values[at[i] : at[i + 1]] for name, (at, values) in lists.items()}
+    for m, *lists in zip(*batch.columns):
+        found = {name: _unpacked(x.as_buffer()) for name, x in zip(batch.schema.names[1:], lists)}
+        # Places are the bulk and stay as small as they are.
+        yield {"m": m.as_py()} | {name: x if name == "places" else x.astype(np.int64) for name, x in found.items()}
 
 
 def _query_blocks(items: DataFrame) -> Iterator[list[tuple[int | None, np.ndarray]]]:
@@ -252,7 +264,7 @@ def _weighted(index: Index, block: list[tuple[int | None, np.ndarray]]) -> Queri
         for batch in batches:
             for row in _rows(batch):
                 at = np.minimum(np.searchsorted(row["terms"], wanted), len(row["terms"]) - 1)
-                starts = np.append(0, np.cumsum(row["size"], dtype=np.int64))
+                starts = np.append(0, np.cumsum(row["size"]))
                 held += (starts[row["first"][at + 1]] - starts[row["first"][at]]) * (row["terms"][at] == wanted)
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], names=["term", "df"])
