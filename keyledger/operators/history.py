@@ -251,7 +251,7 @@ def continue_touched(
 
     The other keys' rows are unchanged by incremental batches, so a store can
     replace just these keys' rows (see
-    :meth:`keyledger.sources.versions.VersionedTable.commit_group_changes`).
+    :meth:`keyledger.sources.versions.VersionedTable.replace_rows`).
     """
     keys = list(keys)
     columns = list(columns) if columns is not None else list(tracked)

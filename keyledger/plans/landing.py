@@ -8,12 +8,15 @@ file, line number and reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyledger.operators import batches as B
 from keyledger.operators import history as H
 from keyledger.operators import landing as LV
 from keyledger.plans import common as C
+from keyledger.plans.replays import append_upserts
+from keyledger.plans.revisions import normalize_legacy
 from keyledger.sources import storage, tables
 from keyledger.sources.local import local_table
 from keyledger.sources.versions import VersionedTable
@@ -101,12 +104,11 @@ def apply_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, batch_list = _landing_batches(spark, data_dir, accepted.where(F.col("batch_seq") > F.lit(applied)))
     last = batch_list.agg(F.max("batch_seq")).first()[0]
     if batch_list.where("cumulative").limit(1).count() == 0:
-        # Incremental catch-up: only the keys the batches carry change; their
-        # rows replace the stored ones, merged on read.
+        # Incremental catch-up: only the keys the batches carry change.
         changed = H.continue_touched(
             table.read(), rows, batch_list, keys=["key"], tracked=C.TRACKED, columns=C.TRIP_COLUMNS
         )
-        table.commit_group_changes(changed.select(*C.TABLE_COLUMNS), ["key"], operation="landing", batch_seq=last)
+        table.replace_rows(changed.select(*C.TABLE_COLUMNS), ["key"], operation="landing", batch_seq=last)
     else:
         extended = H.continue_history(
             table.read(), rows, batch_list, keys=["key"], tracked=C.TRACKED, columns=C.TRIP_COLUMNS
@@ -154,18 +156,10 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = landing_classified(spark, data_dir)
     LV.rejected_lines(classified).write.mode("errorifexists").parquet(f"{run}/quarantine")
     rows = LV.landing_batch_rows(LV.accepted_rows(classified))
-    rows.write.mode("errorifexists").partitionBy("batch_seq").parquet(f"{run}/landing_rows")
-    batches = sorted(
-        r[0] for r in spark.read.schema(rows.schema).parquet(f"{run}/landing_rows").select("batch_seq").distinct().collect()
-    )
-    for b in batches:
-        if b <= max(table.applied_batches()):
-            raise H.LateBatchError(f"landing batch {b} is not after the batches already applied")
-        batch = C.stamped(spark.read.parquet(f"{run}/landing_rows/batch_seq={b}").withColumn("batch_seq", F.lit(b)))
-        # Landing rows are unique per (batch, key) and numbered after every
-        # stored row, so the upsert is "newest row per key": the batch is
-        # appended as a change set and merged on read.
-        table.commit_changes(batch, ids=["key"], order=["effectiveDate"], operation="upsert", batch_seq=b)
+    rows = storage.materialize(rows.select("key", "batch_seq", *C.TRIP_COLUMNS), f"{run}/landing_rows")
+    batches = sorted(r[0] for r in rows.select("batch_seq").distinct().collect())
+    if batches:
+        append_upserts(table, rows, batches)
     return table.read()
 
 
@@ -180,3 +174,43 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.groupBy("file_name", "batch_seq", "reason").agg(
         F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
     )
+
+
+def upsert_changing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One latest-state table through the legacy table, the feed and the pending files, whose columns differ.
+
+    A source sets the columns that it brings, to NULL too, and leaves a known
+    trip's other columns as they are.  Version 0 has the legacy rows and their
+    columns; the feed widens the table, and each batch from there on gives a
+    version.  Rejected lines and rows without a key are quarantined.
+    """
+    run = storage.run_folder(spark, "upsert_changing_columns")
+    legacy = normalize_legacy(tables.read_table(spark, data_dir, "trip_history")).where("current").drop("current", "endDate")
+    feed, classified = C.feed(spark, data_dir), landing_classified(spark, data_dir)
+    accepted = LV.accepted_rows(classified)
+    LV.rejected_lines(classified).write.mode("errorifexists").parquet(f"{run}/quarantine/rejected")
+    for name, rows in {"legacy": legacy, "feed": B.distinct_lines(feed), "landing": accepted}.items():
+        rows.where("key is null").write.mode("errorifexists").parquet(f"{run}/quarantine/{name}")
+
+    wide = [c for c in feed.columns if c not in ("key", "batch_seq", "line_no", *C.TRIP_COLUMNS)]
+    order = ["effectiveDate", "total_amount", "tpep_dropoff_datetime", "trip_distance"]
+    first = B.keep_one(legacy.where("key is not null"), ["key"], order, keep="last")
+    sent = B.batch_unique(feed).select("key", "batch_seq", *C.TRIP_COLUMNS, F.struct(*wide).alias("_wide"))
+    pending = LV.landing_batch_rows(accepted).where("key is not null").select("key", "batch_seq", *C.TRIP_COLUMNS)
+    later = storage.materialize(sent.unionByName(pending, allowMissingColumns=True), f"{run}/batches")
+
+    table = VersionedTable(spark, f"{run}/state")
+    table.create(first.select("key", *C.TRIP_COLUMNS, "effectiveDate"), operation="legacy")
+    numbers = sorted(r[0] for r in later.select("batch_seq").distinct().collect())
+    if not numbers:
+        return table.read()
+    versions = list(enumerate(numbers, 1))
+    places = local_table(spark, [(b, v) for v, b in versions], [("batch_seq", "INT"), ("_from", "INT")])
+    placed = later.join(places, "batch_seq").withColumnRenamed("batch_seq", "effectiveDate")
+    rows = placed.unionByName(table.read().withColumn("_from", F.lit(0)), allowMissingColumns=True)
+    by_key = Window.partitionBy("key").orderBy("_from")
+    held = rows.select("*", F.last("_wide", ignorenulls=True).over(by_key).alias("_held"), F.lead("_from").over(by_key).alias("_to"))
+    lasting = held.where("_to is null or _to > 1").withColumn("_from", F.greatest("_from", F.lit(1)))
+    columns = ["key", *C.TRIP_COLUMNS, *[F.col("_held")[c].alias(c) for c in wide], "effectiveDate"]
+    table.append_ranged(lasting.select(*columns, "_from", "_to"), [(v, "upsert", b) for v, b in versions])
+    return table.read()

@@ -10,6 +10,8 @@ The tests check these closed forms against batch-by-batch folds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from keyledger.operators.snapshots import bounded, history_ranges, version_index
 from keyledger.plans import common as C
 from keyledger.plans.revisions import _deliveries
 from keyledger.sources import storage
+from keyledger.sources.local import local_table
 from keyledger.sources.versions import VersionedTable
 
 
@@ -74,24 +77,33 @@ def upsert_batches(spark: SparkSession, data_dir: str, path: str, first: int, la
     come after the batches it has.  A batch without lines gives a version that
     equals the one before.
     """
+    wanted = F.col("batch_seq").between(first, last)
+    nulls = C.null_key_lines(spark, data_dir).where(wanted).select("key", "batch_seq", *C.TRIP_COLUMNS)
+    rows = C.events(spark, data_dir).where(wanted).unionByName(nulls)
     table = VersionedTable(spark, path)
+    append_upserts(table, rows, range(first, last + 1), create)
+    return table
+
+
+def append_upserts(table: VersionedTable, rows: DataFrame, batches: Sequence[int], create: bool = False) -> None:
+    """Upsert ``rows`` (key, batch_seq, trip columns; one per key and batch) batch by batch, written in one pass.
+
+    Each of ``batches``, in ascending order, gives a version.
+    """
     number = 0 if create else table.latest_version() + 1
-    if not create and first <= max(table.applied_batches(), default=first - 1):
-        raise H.LateBatchError(f"batch {first} is not after the batches that {path} has")
-    version = F.col("batch_seq") - F.lit(first - number)
-    wanted = F.col("batch_seq").between(first, last)
-    ev = C.events(spark, data_dir).where(wanted).withColumn("version", version)
-    nulls = C.null_key_lines(spark, data_dir).where(wanted).select("key", "batch_seq", *C.TRIP_COLUMNS).withColumn("version", version)
+    if not create and min(batches) <= max(table.applied_batches(), default=min(batches) - 1):
+        raise H.LateBatchError(f"batch {min(batches)} is not after the batches that {table.root} has")
+    versions = [(b, number + i) for i, b in enumerate(batches)]
+    placed = rows.join(local_table(table.spark, versions, [("batch_seq", "INT"), ("version", "INT")]), "batch_seq")
+    ev, nulls = placed.where("key is not null"), placed.where("key is null")
     if not create:
         kept = table.read().select("key", F.col("effectiveDate").alias("batch_seq"), *C.TRIP_COLUMNS, F.lit(number).alias("version"))
         nulls = nulls.unionByName(kept.where("key is null"))
         # A key in the first new batch has no place for its earlier row.
         old = kept.where("key is not null").join(ev.where(F.col("version") == number), "key", "left_anti")
         ev = ev.unionByName(old)
-    rows = C.stamped(upsert_ranges(ev, nulls), extra=("_from", "_to"))
-    plan = [(number + i, "merge" if number + i else "create", b) for i, b in enumerate(range(first, last + 1))]
-    (table.create_ranged if create else table.append_ranged)(rows, plan)
-    return table
+    plan = [(v, "merge" if v else "create", b) for b, v in versions]
+    (table.create_ranged if create else table.append_ranged)(C.stamped(upsert_ranges(ev, nulls), extra=("_from", "_to")), plan)
 
 
 def versions_by_key(table: VersionedTable) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Layout under a table root::
 
-    <root>/data/<generation>/attempts/v<n>-<id>/   one written version (full copy or change set)
+    <root>/data/<generation>/attempts/v<n>-<id>/   one written version
     <root>/data/<generation>/ranged/               many versions as row ranges [_from, _to)
     <root>/data/<generation>/attempts/r<n>-<id>/   further versions as row ranges, from version n
     <root>/_log/<generation>-<n>.json              one commit per version, naming its data
@@ -13,11 +13,8 @@ committing leaves an attempt folder that nothing reads.  ``create`` replaces
 a table by starting a new generation: earlier versions disappear from the
 log's view, while their files stay untouched (nothing is deleted).
 
-A version is stored in one of four ways: a full copy; row ranges shared by
-many versions (replays); a change set whose newest row per id wins; or a
-change set that replaces whole groups (a key's history).  Change sets are
-merged on read and compacted into a full copy on request.  One writer at a
-time is assumed; unlike a transactional table format there is no
+A version is stored as a full copy, or as row ranges that many versions share
+(replays).  One writer at a time is assumed; unlike a transactional table format there is no
 concurrency control.
 """
 
@@ -88,9 +85,7 @@ class VersionedTable:
         gen = self._generation()
         return sorted((e for e in self._entries() if e["generation"] == gen), key=lambda e: e["version"])
 
-    def _append_log(
-        self, generation: str, rows: Sequence[tuple], layout: str = "copy", ids=None, order=None
-    ) -> None:
+    def _append_log(self, generation: str, rows: Sequence[tuple], layout: str = "copy") -> None:
         jvm, path, fs = self._fs()
         fs.mkdirs(path)
         for row in rows:
@@ -103,8 +98,6 @@ class VersionedTable:
                 "batch_seq": None if b is None else int(b),
                 "row_count": int(n),
                 "layout": layout,
-                "ids": ids,
-                "order": order,
                 "committed_at": time.time_ns(),
             }
             target = jvm.org.apache.hadoop.fs.Path(path, f"{generation}-{int(v):010d}.json")
@@ -232,61 +225,19 @@ class VersionedTable:
             rows.append((v, op, b, running, path))
         self._append_log(generation, rows, layout="ranged")
 
-    def commit_changes(
-        self,
-        df: DataFrame,
-        ids: Sequence[str],
-        order: Sequence[str],
-        operation: str = "changes",
-        batch_seq: int | None = None,
+    def replace_rows(
+        self, df: DataFrame, keys: Sequence[str], operation: str = "merge", batch_seq: int | None = None
     ) -> int:
-        """Append changed rows as the next version, merged on read (no rewrite of the table).
+        """Write the next version: ``df`` in place of all rows that have one of its ``keys``.
 
-        A reader of this version takes, for each ``ids`` value, the row with
-        the highest ``order`` among the newest full copy and the change sets
-        after it.  :meth:`compact` writes a full copy again.
+        Rows of other keys, and rows whose key is NULL, are kept.  The stored
+        rows are the streamed side of an anti join, so a small ``df`` does not
+        move them.
         """
-        gen = self._generation()
-        if gen is None:
-            gen = uuid.uuid4().hex
-            version = 0
-        else:
-            version = self.latest_version() + 1
-        path, n = self._write(df, gen, version)
-        self._append_log(
-            gen, [(version, operation, batch_seq, n, path)], layout="changes", ids=list(ids), order=list(order)
-        )
-        return version
-
-    def commit_group_changes(
-        self, df: DataFrame, groups: Sequence[str], operation: str = "group_changes", batch_seq: int | None = None
-    ) -> int:
-        """Append rows that replace, group by group, the rows of earlier versions (merged on read).
-
-        For every ``groups`` value present in ``df``, a reader of this version
-        sees exactly the rows of ``df``; other groups keep their rows.  Use
-        it when a change rewrites all rows of a key, such as its history.
-        """
-        gen = self._generation()
-        if gen is None:
+        if self._generation() is None:
             return self.create(df, batch_seq, operation=operation)
-        version = self.latest_version() + 1
-        path, n = self._write(df, gen, version)
-        self._append_log(gen, [(version, operation, batch_seq, n, path)], layout="groups", ids=list(groups))
-        return version
-
-    def compact(self, operation: str = "compact") -> int:
-        """Write the newest version as a full copy, so that reads stop merging change sets."""
-        return self.commit(self.read(), operation=operation)
-
-    def changes_since_copy(self) -> int:
-        """How many change sets a read of the newest version merges."""
-        n = 0
-        for e in reversed(self._current()):
-            if e.get("layout") not in ("changes", "groups"):
-                break
-            n += 1
-        return n
+        kept = self.read().join(df.select(*keys).distinct(), list(keys), "left_anti")
+        return self.commit(kept.unionByName(df), operation=operation, batch_seq=batch_seq)
 
     def restore(self, version: int) -> int:
         """Write the content of ``version`` as a new newest version."""
@@ -315,10 +266,6 @@ class VersionedTable:
         if version is None:
             version = current[-1]["version"]
         entry = self._entry(version)
-        if entry.get("layout") == "changes":
-            return self._merge_on_read(entry)
-        if entry.get("layout") == "groups":
-            return self._replace_groups_on_read(entry)
         if entry.get("layout") == "ranged":
             v = F.lit(int(version))
             return (
@@ -328,36 +275,6 @@ class VersionedTable:
             )
         return self.spark.read.parquet(self._copy_path(entry))
 
-    def _merge_on_read(self, entry: dict) -> DataFrame:
-        """Newest row per id over the last full copy and the change sets after it."""
-        chain = [e for e in self._current() if e["version"] <= entry["version"]]
-        start = 0
-        for i, e in enumerate(chain):
-            if e.get("layout") != "changes":
-                start = i
-        parts = [self.read(chain[start]["version"])] if chain[start].get("layout") != "changes" else []
-        parts += [self.spark.read.parquet(self._copy_path(e)) for e in chain[start:] if e.get("layout") == "changes"]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        ids, order = list(entry["ids"]), list(entry["order"])
-        rest = [c for c in rows.columns if c not in ids and c not in order]
-        packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_r")
-        merged = rows.groupBy(*ids).agg(packed)
-        return merged.select(*ids, *[F.col("_r")[c].alias(c) for c in order + rest]).select(*rows.columns)
-
-    def _replace_groups_on_read(self, entry: dict) -> DataFrame:
-        """Per group, the rows of the newest version that wrote it (last full copy or a change set)."""
-        chain = [e for e in self._current() if e["version"] <= entry["version"]]
-        start = max(i for i, e in enumerate(chain) if e.get("layout") not in ("changes", "groups"))
-        rows = self.read(chain[start]["version"]).withColumn("_v", F.lit(chain[start]["version"]))
-        for e in chain[start + 1 :]:
-            part = self.spark.read.parquet(self._copy_path(e))
-            rows = rows.unionByName(part.withColumn("_v", F.lit(e["version"])))
-        groups = list(entry["ids"])
-        newest = F.max("_v").over(Window.partitionBy(*groups))
-        return rows.withColumn("_newest", newest).where(F.col("_v") == F.col("_newest")).drop("_v", "_newest")
-
     @staticmethod
     def _segments(entries: list[dict]) -> list[list[dict]]:
         """The entries of versions stored as row ranges, grouped by the files that hold them."""

@@ -8,13 +8,11 @@ its output independent of arrival order:
   state and appends to a Parquet file sink (exactly once by its commit log);
 * the latest state is a streaming ``max`` per trip key of
   ``(batch_seq, line_no, row)``, so a late older line can never win; each
-  micro-batch appends only its changed rows to a versioned table that is
-  merged on read and compacted every few micro-batches;
+  micro-batch replaces the rows that it changed in a versioned table;
 * the history keeps batch-unique events (a streaming ``max`` per batch and
-  key) and rebuilds the history of the keys a micro-batch touched, appended
-  as a group change set.  When a micro-batch brings the first line of a
-  cumulative batch, every key may be closed by it, and the whole history is
-  rebuilt.
+  key) and rebuilds the history of the keys a micro-batch touched.  When a
+  micro-batch brings the first line of a cumulative batch, every key may be
+  closed by it, and the whole history is rebuilt.
 
 A micro-batch whose version is already committed (the stream stopped after
 writing but before checkpointing) is skipped on replay, so nothing is
@@ -29,6 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.operators import batches as B
 from keyledger.operators import history as H
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
@@ -86,6 +85,13 @@ def _commit(table: VersionedTable, df: DataFrame, tag: str) -> None:
         table.create(df, operation=tag)
 
 
+def _staged(spark: SparkSession, batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """A micro-batch, written once so that its rows can be read several times, in the table's session."""
+    path = f"{root}/_incoming/{epoch}-{uuid.uuid4().hex[:8]}"
+    batch.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _line_id() -> F.Column:
     """Identity of a state row: the key, or for a NULL key its own line."""
     return F.when(F.col("key").isNotNull(), F.concat(F.lit("k:"), F.col("key").cast("string"))).otherwise(
@@ -94,23 +100,15 @@ def _line_id() -> F.Column:
 
 
 def upsert_stream(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    files_per_trigger: int | None = None,
-    compact_every: int = 10,
+    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None
 ) -> VersionedTable:
-    """Keep the latest-state table at ``root`` current from the feed stream.
-
-    Each micro-batch appends only the rows it changed (merged on read); every
-    ``compact_every`` micro-batches the table is written as a full copy.
-    """
+    """Keep the latest-state table at ``root`` current from the feed stream: one version per micro-batch."""
     lines = read_feed_stream(spark, source, files_per_trigger)
     latest = lines.groupBy(_line_id().alias("_id")).agg(
         F.max(F.struct("batch_seq", "line_no", "key", *C.TRIP_COLUMNS)).alias("_r")
     )
     rows = latest.select(
-        "_id", "_r.key", *[f"_r.{c}" for c in C.TRIP_COLUMNS], "_r.batch_seq", F.col("_r.line_no").alias("_line_no")
+        "_id", "_r.key", *[f"_r.{c}" for c in C.TRIP_COLUMNS], "_r.batch_seq"
     )
     table = VersionedTable(spark, f"{root}/state")
 
@@ -118,11 +116,9 @@ def upsert_stream(
         tag = f"stream:{epoch}"
         if _committed(table, tag):
             return
-        updates = C.stamped(batch, extra=("_id", "_line_no")).withColumnRenamed("effectiveDate", "_seq")
-        updates = updates.withColumn("effectiveDate", F.col("_seq"))
-        table.commit_changes(updates, ids=["_id"], order=["_seq", "_line_no"], operation=tag)
-        if table.changes_since_copy() >= compact_every:
-            table.compact(operation=f"compact:{epoch}")
+        # The stream's state holds each row's newest line, so what it sends replaces what is stored.
+        updates = _staged(spark, C.stamped(batch, extra=("_id",)), root, epoch)
+        table.replace_rows(updates, ["_id"], operation=tag)
 
     q = (
         rows.writeStream.outputMode("update")
@@ -141,15 +137,14 @@ def history_stream(
     manifest: DataFrame,
     root: str,
     files_per_trigger: int | None = None,
-    compact_every: int = 10,
 ) -> VersionedTable:
     """Maintain the type 2 history at ``root`` from the feed stream; NULL-key lines quarantined.
 
-    A micro-batch rebuilds the history of the keys it touched and appends
-    those keys' rows as a group change set (merged on read); a new cumulative
-    batch, with or without lines, rebuilds everything as a full copy.  The event
-    and quarantine tables take change sets; every ``compact_every`` change
-    sets a table is written as a full copy.
+    A micro-batch rebuilds the history of the keys it touched, and a new
+    cumulative batch, with or without lines, that of all keys.  Events,
+    quarantined lines and the numbers of the batches seen are plain Parquet
+    folders that every micro-batch adds its own rows to; one that is replayed
+    after a stop adds them again, so readers count equal lines once.
     """
     lines = read_feed_stream(spark, source, files_per_trigger)
     own_line = F.when(F.col("key").isNull(), F.col("line_no"))
@@ -158,35 +153,23 @@ def history_stream(
     )
     rows = events.select("batch_seq", "key", "_null_line", "_r.line_no", *[f"_r.{c}" for c in C.TRIP_COLUMNS])
     kinds = tables.batch_kinds(manifest).select("batch_seq", "cumulative")
-    ev_table = VersionedTable(spark, f"{root}/events")
-    quarantine = VersionedTable(spark, f"{root}/quarantine")
     hist_table = VersionedTable(spark, f"{root}/history")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         tag = f"stream:{epoch}"
         if _committed(hist_table, tag):
             return
-        staged = f"{root}/_incoming/{epoch}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(staged)
-        batch = spark.read.parquet(staged)
-        keyed = batch.where(F.col("key").isNotNull()).select("batch_seq", "key", "line_no", *C.TRIP_COLUMNS)
-        loose = batch.where(F.col("key").isNull()).select("batch_seq", "line_no", "key", *C.TRIP_COLUMNS)
-        # Batches seen before this micro-batch: the events as they stood before
-        # its commit (which a replay after a stop may already find written).
-        mine = [e["version"] for e in ev_table.entries() if e["operation"] == tag]
-        before = (mine[0] - 1) if mine else (ev_table.versions() or [-1])[-1]
-        old_batches = set()
-        if before >= 0:
-            old_batches = {r[0] for r in ev_table.read(before).select("batch_seq").distinct().collect()}
-        if not _committed(ev_table, tag):
-            ev_table.commit_changes(keyed, ids=["batch_seq", "key"], order=["line_no"], operation=tag)
-            if ev_table.changes_since_copy() >= compact_every:
-                ev_table.compact(operation=f"compact:{epoch}")
-        if not _committed(quarantine, tag):
-            quarantine.commit_changes(loose, ids=["batch_seq", "line_no"], order=["line_no"], operation=tag)
-
-        stored = ev_table.read().select("batch_seq", "key", *C.TRIP_COLUMNS)
-        present = stored.select("batch_seq").distinct()
+        staged = _staged(spark, batch, root, epoch)
+        columns = ["batch_seq", "key", "line_no", *C.TRIP_COLUMNS]
+        keyed = staged.where("key is not null").select(*columns)
+        parts = {"events": keyed, "quarantine": staged.where("key is null").select(*columns), "batches": keyed.select("batch_seq").distinct()}
+        for name, rows_of_part in parts.items():
+            rows_of_part.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{root}/{name}")
+        # Batches seen before this micro-batch, which a replay after a stop may already find written.
+        seen = spark.read.parquet(f"{root}/batches")
+        old_batches = {r[0] for r in seen.where(F.col("epoch") < epoch).select("batch_seq").distinct().collect()}
+        stored = spark.read.parquet(f"{root}/events").drop("epoch")
+        present = seen.select("batch_seq").distinct()
         highest = present.agg(F.max("batch_seq")).first()[0]
         # A batch delivered without lines counts from the first higher one on.
         listed = present.union(kinds.where(F.col("batch_seq") < F.lit(highest)).select("batch_seq")).distinct()
@@ -200,16 +183,13 @@ def history_stream(
         passed = {b for b in cumulative if max(old_batches, default=b) < b < (highest or b)}
         new_cums = (cumulative & arrived) | passed
         if not hist_table.versions() or new_cums:
-            history = H.build_history(stored, batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS)
+            events_held = B.batch_unique(stored)
+            history = H.build_history(events_held, batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS)
             _commit(hist_table, history.select(*C.TABLE_COLUMNS), tag)
         else:
-            touched = keyed.select("key").distinct()
-            redone = H.build_history(
-                stored.join(touched, "key", "left_semi"), batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS
-            )
-            hist_table.commit_group_changes(redone.select(*C.TABLE_COLUMNS), ["key"], operation=tag)
-            if hist_table.changes_since_copy() >= compact_every:
-                hist_table.compact(operation=f"compact:{epoch}")
+            mine = B.batch_unique(stored.join(keyed.select("key").distinct(), "key", "left_semi"))
+            redone = H.build_history(mine, batch_list, ["key"], C.TRACKED, C.TRIP_COLUMNS)
+            hist_table.replace_rows(redone.select(*C.TABLE_COLUMNS), ["key"], operation=tag)
 
     q = (
         rows.writeStream.outputMode("update")

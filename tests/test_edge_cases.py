@@ -119,27 +119,14 @@ def test_stamp_and_range_filters(spark):
     assert (s["current"], s["effectiveDate"], s["endDate"]) == (True, 7, None)
 
 
-def test_change_sets_merged_on_read(spark):
-    table = VersionedTable(spark, f"{storage.run_folder(spark, 't-changes')}/t")
-    schema = "id BIGINT, seq INT, v DOUBLE"
-    table.create(spark.createDataFrame([(1, 1, 1.0), (2, 1, 2.0)], schema))
-    table.commit_changes(spark.createDataFrame([(2, 2, 20.0), (3, 2, 3.0)], schema), ids=["id"], order=["seq"])
-    table.commit_changes(spark.createDataFrame([(3, 1, 99.0)], schema), ids=["id"], order=["seq"])
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1, 1.0), (2, 2, 20.0), (3, 2, 3.0)]
-    assert sorted(tuple(r) for r in table.read(1).collect()) == [(1, 1, 1.0), (2, 2, 20.0), (3, 2, 3.0)]
-    assert table.changes_since_copy() == 2
-    table.compact()
-    assert table.changes_since_copy() == 0
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1, 1.0), (2, 2, 20.0), (3, 2, 3.0)]
-
-
-def test_group_changes_replace_whole_groups(spark):
-    table = VersionedTable(spark, f"{storage.run_folder(spark, 't-groups')}/t")
+def test_replaced_rows(spark):
+    table = VersionedTable(spark, f"{storage.run_folder(spark, 't-replace')}/t")
     schema = "key BIGINT, eff INT, v DOUBLE"
-    table.create(spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0), (2, 1, 5.0)], schema))
-    table.commit_group_changes(spark.createDataFrame([(1, 3, 3.0)], schema), ["key"])
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 3, 3.0), (2, 1, 5.0)]
-    assert sorted(tuple(r) for r in table.read(0).collect()) == [(1, 1, 1.0), (1, 2, 2.0), (2, 1, 5.0)]
+    table.create(spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0), (2, 1, 5.0), (None, 1, 7.0)], schema))
+    table.replace_rows(spark.createDataFrame([(1, 3, 3.0), (1, 4, 4.0), (None, 2, 8.0)], schema), ["key"])
+    rows = lambda *v: sorted((tuple(r) for r in table.read(*v).collect()), key=str)
+    assert rows() == [(1, 3, 3.0), (1, 4, 4.0), (2, 1, 5.0), (None, 1, 7.0), (None, 2, 8.0)]
+    assert rows(0) == [(1, 1, 1.0), (1, 2, 2.0), (2, 1, 5.0), (None, 1, 7.0)]
 
 
 def test_uncommitted_attempt_is_ignored(spark):

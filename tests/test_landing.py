@@ -142,3 +142,26 @@ def test_landing_quarantine_report(spark, data_dir):
         got[r["file_name"]] = got.get(r["file_name"], 0) + r["lines"]
         assert r["reason"] in {"field_count", "bad_key", "bad_dropoff", "bad_distance", "bad_amount", "no_batch_number"}
     assert got == per
+
+
+def test_upsert_of_changing_columns(spark, data_dir):
+    feed = brute.read_rows(f"{data_dir}/trip_feed.parquet")
+    wide = [c for c in brute.FEED_COLS if c not in ("key", "batch_seq", "line_no", *brute.TRIP)]
+    low = lambda v: (v is not None, v if v is not None else 0)
+    state = {}
+    for r in brute.read_rows(f"{data_dir}/trip_history.parquet"):
+        if r["key"] is None or r["current"].strip().lower() != "true":
+            continue
+        rank = lambda x: [low(x[c]) for c in ("effectiveDate", "total_amount", "tpep_dropoff_datetime", "trip_distance")]
+        if r["key"] not in state or rank(r) > rank(state[r["key"]]):
+            state[r["key"]] = {c: r[c] for c in ("key", *brute.TRIP, "effectiveDate")}
+    legacy = len(state)
+    accepted, _ = brute.parse_landing(brute.read_rows(f"{data_dir}/landing_lines.parquet"))
+    for columns, batches in (((*brute.TRIP, *wide), brute.batch_rows(feed)), (brute.TRIP, brute.landing_batches(accepted))):
+        for b in sorted(batches):
+            for k, r in batches[b].items():
+                state.setdefault(k, {"key": k}).update({c: r[c] for c in columns}, effectiveDate=b)
+    got = L.upsert_changing_columns(spark, data_dir)
+    assert got.columns == ["key", *brute.TRIP, *wide, "effectiveDate"]
+    assert_same_rows(got, [{c: r.get(c) for c in got.columns} for r in state.values()])
+    assert legacy > 0

@@ -73,19 +73,15 @@ def test_history_stream(spark, data_dir, feed_parts):
 
 def test_history_stream_replay_after_partial_commit(spark, sf001):
     """A micro-batch replayed after its event commit but before its history commit lands once."""
-    from keyledger.sources.versions import VersionedTable
-
     root = storage.run_folder(spark, "t-history-replay")
     manifest = spark.read.parquet(f"{sf001}/feed_batches.parquet")
     folder = tempfile.mkdtemp(prefix="feed-parts-", dir="/tmp")
     pq.write_table(pq.read_table(f"{sf001}/trip_feed.parquet"), os.path.join(folder, "part-000.parquet"))
     # The stream stopped after writing this micro-batch's events, before its history.
-    events = VersionedTable(spark, f"{root}/events")
     lines = spark.read.parquet(f"{sf001}/trip_feed.parquet").where("key IS NOT NULL")
     staged = lines.groupBy("batch_seq", "key").agg({"line_no": "max"}).withColumnRenamed("max(line_no)", "line_no")
     full = staged.join(lines, ["batch_seq", "key", "line_no"]).dropDuplicates(["batch_seq", "key"])
-    events.commit_changes(full.select("batch_seq", "key", "line_no", *brute.TRIP), ids=["batch_seq", "key"],
-                          order=["line_no"], operation="stream:0")
+    full.selectExpr("batch_seq", "key", "line_no", *brute.TRIP, "0L AS epoch").write.parquet(f"{root}/events")
     table = FS.history_stream(spark, folder, manifest, root)
     feed = brute.read_rows(f"{sf001}/trip_feed.parquet")
     man = brute.read_rows(f"{sf001}/feed_batches.parquet")
