@@ -174,6 +174,12 @@ class Network:
     def scores(self, logits: np.ndarray) -> np.ndarray:
         return _sigmoid(self.scale[0] * logits + self.scale[1])
 
+    def text_scores(self, texts: Texts) -> np.ndarray:
+        """The score of each text; 0 without a word, since nothing in it can be toxic."""
+        windows = windows_of(texts)
+        logits, top = self.text_logits(windows, len(texts))
+        return np.where((windows.words[top] < 0).all(axis=1), 0, self.scores(logits))
+
 
 def _compact(windows: Windows) -> Windows:
     """With features of the words that occur only."""
@@ -269,14 +275,13 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     """``docs`` (doc_id, text) with a ``score`` from 0 to 1: doc_id, row_key, score.
 
     ``row_key`` is ``xxhash64(doc_id, text)``.  A null text is scored like an
-    empty one.  Null ids and repeated rows are kept; other columns are ignored.
+    empty one, with 0.  Null ids and repeated rows are kept; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in chunks(batches, "text"):
-            logits, _ = shared.value.text_logits(windows_of(texts), len(texts))
-            scores = shared.value.scores(logits).astype(np.float64)
+            scores = shared.value.text_scores(texts).astype(np.float64)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), pa.array(scores)], names=["doc_id", "row_key", "score"])
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -289,8 +294,7 @@ def without_toxic(docs: DataFrame, network: Network, least: float = 0.5) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in chunks(batches, "text"):
-            logits, _ = shared.value.text_logits(windows_of(texts), len(texts))
-            yield part.filter(pa.array(shared.value.scores(logits) < least))
+            yield part.filter(pa.array(shared.value.text_scores(texts) < least))
 
     return docs.mapInArrow(run, docs.schema)
 
