@@ -153,51 +153,67 @@ def test_packing_texts_that_are_hard_to_split(spark):
     assert found == {i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
 
+def brute_language_model(rows, model):
+    """Scores of (text, learned) rows by plain counts, those of pairs and triples rounded to levels, with the weights of ``model``."""
+    split = lambda text: [w.lower() for w in words(text)] + [b"\n"]
+    counts = Counter(tuple(t[i : i + n]) for text, learned in rows if learned for t in [split(text)] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    single = {w: n for w, n in counts.items() if len(w) == 1}
+    rounded = lambda n: n if n < 2 else int(np.ceil(lm_scoring.counts_of(lm_scoring.levels_of(np.array(n), 2.0), 2.0) - 1e-6))
+    counts = Counter({w: n if len(w) == 1 else rounded(n) for w, n in counts.items()})
+    total, times = sum(single.values()), Counter(single.values())
+    discount = times[1] / (times[1] + 2 * times[2]) if times[1] and times[2] else 0.5
+    out = []
+    for text, _ in rows:
+        t, base, score = split(text), 0.0, []
+        for i in range(len(t)):
+            n = lambda k, end=i + 1: counts[tuple(t[end - k : end])] if end >= k > 0 else 0
+            base += np.log10((n(1) + 1) / (total + len(single) + 1))
+            shares = [max(n(1) - discount, 0) / total if n(1) else discount * len(single) / total]
+            if i > 0 and n(1, i):
+                shares.append(n(2) / n(1, i))
+            if i > 1 and n(2, i):
+                shares.append(min(n(3) / n(2, i), 1))
+            weights = [(1.0,), model.pair_weights, model.triple_weights][len(shares) - 1]
+            score.append(np.log10(np.dot(weights, shares)))
+        out.append((len(t), sum((w,) in single for w in t), base, score))
+    return (total, len(single)), out
+
+
+@pytest.mark.parametrize("group_bytes", [8 << 20, 300])
+def test_language_model(spark, monkeypatch, group_bytes):
+    # Made-up texts; with small groups and parts, requests of many groups meet in many parts.
+    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(lm_scoring, "COUNTED_BYTES", group_bytes)
+    rng = np.random.default_rng(3)
+    texts = [*(t for _, t in ROWS), *(" ".join(f"w{i}" for i in rng.zipf(1.5, 25) % 40) for _ in range(60)), "never seen Before"]
+    rows = [(text, i % 5 != 1 and i < len(texts) - 1) for i, text in enumerate(texts)]
+    table = spark.createDataFrame([(i, t, learned, 1) for i, (t, learned) in enumerate(rows)], "doc_id long, text string, learned boolean, score int")
+    scores, model = lm_scoring.score(table, table.learned)
+    found = {r.doc_id: r for r in scores.collect()}
+    sizes, expected = brute_language_model(rows, model)
+    assert (model.tokens, model.types) == sizes and len(found) == len(rows)
+    for i, (n, known, base, score) in enumerate(expected):
+        assert (found[i].n_tokens, found[i].n_known) == (n, known)
+        assert found[i].base_score == pytest.approx(base)
+    # The filter answers a few probes in a thousand wrongly.
+    assert np.mean([np.isclose(found[i].score, sum(score)) for i, (*_, score) in enumerate(expected)]) > 0.9
+
+
 def test_probabilities_of_the_language_model(spark):
-    # Made-up texts.  The scores of all words that can follow a history are probabilities; together they make one.
+    # Made-up texts.  The words that can follow a history, an unseen one and the end have probabilities that together make one.
     texts = ["a b c a b d", "a b c", "b c a", "c a b c d", "d a"] * 4 + ["rare", "words", "come", "once"]
-    model, counts = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     seen = sorted({w for t in texts for w in t.split()})
-    after = [["a", "b"], ["d"], ["b"]]
-    rows = [" ".join(h + [w]) for h in after for w in [*seen, "neverseen"]]
-    ended = [" ".join(h) for h in after]
-    table = spark.createDataFrame(list(enumerate(rows + ended)), "doc_id long, text string")
-    score = {r.doc_id: r.score for r in lm_scoring.score(table, model, counts).collect()}
-    tokens = lm_scoring.tokens_of(text_arrays.texts_of(pa.array(rows + ended)))
-    _, shares, kind = model.shares(tokens, model.filters)
-    weights = np.array([[1.0, 0, 0], [*model.pair_weights, 0], model.triple_weights])
-    unseen = model.discount * model.types / model.tokens
-    known = model.shares(tokens, model.filters)[0] > 0
-    single = np.where(known, shares[0], unseen)
-    expected = np.log10((weights[kind] * np.stack([single, shares[1], shares[2]]).T).sum(axis=1))
-    sums = np.add.reduceat(expected, tokens.bounds[:-1])
-    np.testing.assert_allclose([score[i] for i in range(len(sums))], sums, atol=1e-9)
-    last = tokens.bounds[1:] - 2
-    for h in range(len(after)):
-        mass = (10.0 ** expected[last[h * (len(seen) + 1) : (h + 1) * (len(seen) + 1)]]).sum()
-        assert mass < 1.05
-
-
-def test_language_model(docs):
-    model, counts = lm_scoring.train(docs)
-    rows = lm_scoring.score(docs, model, counts).collect()
-    tokens = Counter(w.lower() for _, t in ROWS for w in [*words(t), b"\n"])
-    assert (model.tokens, model.types) == (sum(tokens.values()), len(tokens))
-    assert len(rows) == len(ROWS) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
-
-
-def test_every_ngram_is_counted_however_large_the_corpus(spark, monkeypatch):
-    # Made-up texts: most of the tokens are one word, and "rare pair here" comes twice among them.
-    monkeypatch.setattr(lm_scoring, "LEAST_SHARE", 0.01)
-    monkeypatch.setattr(lm_scoring, "FILTER_PLACES", 500)
-    texts = ["rare pair here", "rare pair here", *(f"once{i} " + "x " * 50 for i in range(40))]
-    model, _ = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert len(model.filters) > 1
-    tokens = lm_scoring.tokens_of(text_arrays.texts_of(pa.array(["rare pair here", "once7 x x", "here rare"])))
-    counts, shares, _ = model.shares(tokens, model.filters)
-    assert counts.tolist()[:3] == [2, 2, 2] and counts[4] == 1
-    assert shares[1].tolist()[:6] == [0, 1, 1, 1, 0, 1] and shares[2].tolist()[:7] == [0, 0, 1, 1, 0, 0, 1]
-    assert shares[1:, -2:].tolist() == [[0, 0], [0, 0]]
+    after = ["a b", "d", "b"]
+    asked = [(h, f"{h} {w}") for h in after for w in [*seen, "neverseen"]]
+    rows = [*((i, t, True) for i, t in enumerate(texts)), *((100 + i, t, False) for i, (_, t) in enumerate(asked)), *((200 + i, h, False) for i, h in enumerate(after))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
+    scores, model = lm_scoring.score(table, table.learned)
+    found = {r.doc_id: r.score for r in scores.collect()}
+    expected = {i: score for (i, _, _), (*_, score) in zip(rows, brute_language_model([r[1:] for r in rows], model)[1])}
+    assert np.mean([np.isclose(found[i], sum(score)) for i, score in expected.items()]) > 0.9
+    for i, h in enumerate(after):
+        following = [expected[100 + k][len(h.split())] for k, (of, _) in enumerate(asked) if of == h] + [expected[200 + i][-1]]
+        assert 0.5 < (10.0 ** np.array(following)).sum() < 1.05
 
 
 def test_filter_levels():
@@ -274,5 +290,6 @@ def test_empty_table(spark):
         line_dedup.remove_repeated_lines(none),
         license_scan.license_notices(none),
         packing.pack(none, packing.read_tokenizer()),
+        lm_scoring.score(none, none.doc_id > 0)[0],
     ):
         assert result.count() == 0
