@@ -1,13 +1,14 @@
-"""Find benchmark items in documents, also slightly edited ones.
-
-Windows as long as an item are laid over a document wherever it shares three
-consecutive words with the item, aligned so that these words fall together.
-A window and its item are compared by the CGK random-walk embedding: both
-are read by walks that, at each step, write down the current character and
-stay on it or move on, as a random function of step and character says.
-After an edit the walks soon fall into step again, so few edits leave few
-differing places.  Windows that agree in all sampled places of one of several
-samples are compared exactly, by edit distance.
+"""Find benchmark items in documents, also edited ones.
+
+Windows are laid over a document from every word on, and over an item too.
+They are compared by the CGK random-walk embedding: a walk writes down, at
+each step, the current character and stays on it or moves on, as a random
+function of step and character says.  After an edit two walks soon fall into
+step again, so few edits leave few differing places.  Windows that agree in all
+sampled places of one of several samples are candidates.  The places lie in a
+walk's first steps, so one walk from a word serves items of all sizes, and an
+item has as many chances to be found as it has words.  Where the item would
+then stand, it is compared exactly, by edit distance.
 """
 
 from __future__ import annotations
@@ -20,57 +21,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.text_arrays import Words, chunks, run_hashes, texts_of
+from keyledger.llm.text_arrays import NOT_ALPHANUMERIC, Words, chunks, texts_of
 
 #: An item is found when this share of its characters or fewer are edited.
 MOST_EDITS = 0.15
 
-#: Samples of the embedding, and places in each: a fifth of all places equal is enough in 3 of 5 cases, a third in 99 of 100.
-SAMPLES, SAMPLED_PLACES = 120, 3
+#: Samples of a walk.
+SAMPLES = 8
 
-#: Items that are looked for in one pass over the documents; they go to every task.
-ITEMS_PER_PASS = 20_000
+#: Steps of walks from which places are sampled; an item takes the longest that three fifths of its size allow.
+WALKS = (40, 24, 16, 10, 6, 4, 2, 1)
 
-#: Consecutive words that a document must share with an item for a window to be looked at.
-RUN_WORDS = 3
+#: Items of fewer words are only found as exact copies that are whole words: others would be chance.
+LEAST_EDITED_WORDS = 3
+
+#: Bytes of items that are looked for in one pass over the documents; they go to every task.
+PASS_BYTES = 1 << 20
+
+#: Characters of the runs by which regions are ruled out: an edit changes as many runs at most.
+GRAM = 5
+
+#: Windows that are embedded together.
+_BLOCK = 1 << 14
 
 
 @dataclass(frozen=True)
 class _Items:
-    """Benchmark items: lowered bytes, samples of their embeddings, and where each run of words stands."""
+    """Benchmark items: lowered bytes, and for each sample the sorted keys of their windows with item and offset."""
 
     ids: list[int]
     texts: list[np.ndarray]
-    runs: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
+    n_words: np.ndarray
     moves: np.ndarray
-    sizes: np.ndarray
-    places: np.ndarray
-    samples: np.ndarray
-
-
-def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of consecutive words in one text, and the first word of each."""
-    hashes, owner = words.hashes(), words.text_index()
-    runs = run_hashes(hashes, RUN_WORDS)
-    at = np.flatnonzero(owner[: len(runs)] == owner[RUN_WORDS - 1 : RUN_WORDS - 1 + len(runs)])
-    return runs[at], at
-
-
-def _items(rows: list) -> _Items:
-    random = np.random.default_rng(31)
-    texts = texts_of(pa.array([r.text for r in rows], pa.string())).lowered()
-    words = texts.words()
-    runs, at = _runs(words)
-    order = np.argsort(runs, kind="stable")
-    owner = words.text_index()[at]
-    data, sizes = _plain(texts.data), np.diff(texts.offsets)
-    held = [data[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
-    moves = random.integers(0, 2, (2 * int(sizes.max(initial=1)), 256), dtype=np.int32)
-    places = (random.random((SAMPLES, SAMPLED_PLACES)) * 1.5 * sizes[:, None, None]).astype(np.int64)
-    samples = sampled(data, texts.offsets[:-1], sizes, moves, places) if len(data) else places
-    return _Items([r.item_id for r in rows], held, runs[order], owner[order], (words.start[at] - texts.offsets[owner])[order], moves, sizes, places, samples)
+    weights: np.ndarray
+    windows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    seen: np.ndarray
 
 
 def _plain(data: np.ndarray) -> np.ndarray:
@@ -78,21 +63,47 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return np.where((data < 33) & (data > 8), np.uint8(32), data)
 
 
-def sampled(data: np.ndarray, start: np.ndarray, size: np.ndarray, moves: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The characters at ``places`` of the CGK embedding of each window ``data[start:start + size]``."""
-    steps = int(places.max(initial=0)) + 1
-    out = np.zeros((steps, len(start)), dtype=np.uint8)
-    at, end = start.astype(np.int64), start + size
-    for step in range(steps):
-        out[step] = seen = np.where(at < end, data[np.minimum(at, len(data) - 1)], np.uint8(0))
-        at += moves[step][seen]
-    return out[places, np.arange(len(start))[:, None, None]]
+def sample_keys(data: np.ndarray, start: np.ndarray, moves: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each sample (row of ``weights``) the keys of the sampled places of the CGK walks from ``start`` on.
+
+    A key is a weighted sum of characters; sums stay below 2**53, so they are exact.  ``data`` ends with a zero.
+    """
+    walk, at = np.empty((len(moves), len(start))), start.astype(np.int64)
+    for step, move in enumerate(moves):
+        walk[step] = char = data[at]
+        at = np.minimum(at + move[char], len(data) - 1)
+    return (weights @ walk).astype(np.int64)
+
+
+def _items(rows: list) -> _Items:
+    random = np.random.default_rng(31)
+    texts = texts_of(pa.array([r.text.strip(" \t\n\r\f\v") for r in rows], pa.string())).lowered()
+    words, sizes = texts.words(NOT_ALPHANUMERIC), np.diff(texts.offsets)
+    data, owner = np.append(_plain(texts.data), np.uint8(0)), words.text_index()
+    offset = words.start - texts.offsets[owner]
+    walks = np.array(WALKS)
+    own = walks[np.argmax(walks <= np.maximum(0.6 * sizes, 1)[:, None], axis=1)]
+    used = [n for n in WALKS if (own == n).any()]
+    moves = random.integers(0, 2, (max(used, default=1), 256))
+    weights = np.zeros((SAMPLES * len(used), len(moves)))
+    for row, n in zip(weights, np.repeat(used, SAMPLES)):
+        places = random.choice(n, min(16, n // 2 + 1), replace=False)
+        row[places] = random.integers(1 << 39, 1 << 40, len(places))
+    windows, seen = [], np.zeros(1 << 22, dtype=bool)
+    for row, n in zip(weights, np.repeat(used, SAMPLES)):
+        at = np.flatnonzero((own[owner] == n) & (sizes[owner] - offset >= n))
+        keys = sample_keys(data, words.start[at], moves, row[None])[0]
+        order = np.argsort(keys, kind="stable")
+        windows.append((keys[order], owner[at][order], offset[at][order]))
+        seen[keys & len(seen) - 1] = True
+    held = [data[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]
+    return _Items([r.item_id for r in rows], held, words.counts(), moves, weights, windows, seen)
 
 
 def edit_distances(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """For each row of ``regions`` the least edit distance between ``item`` and any part of it."""
-    steps = np.arange(regions.shape[1] + 1)
-    row = np.zeros((len(regions), len(steps)), dtype=np.int64)
+    steps = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(regions), len(steps)), dtype=np.int32)
     for i, char in enumerate(item, 1):
         new = np.empty_like(row)
         new[:, 0] = i
@@ -101,61 +112,100 @@ def edit_distances(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return row.min(axis=1)
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """16-bit hashes of all runs of :data:`GRAM` characters in each row."""
+    x, n = data.astype(np.uint32), data.shape[-1] - GRAM + 1
+    out = np.zeros((*data.shape[:-1], max(n, 0)), dtype=np.uint32)
+    for k in range(GRAM if n > 0 else 0):
+        out = out * np.uint32(0x9E3779B1) + x[..., k : k + n]
+    return out * np.uint32(0x85EBCA6B) >> np.uint32(16)
+
+
+def may_hold(item: np.ndarray, regions: np.ndarray, most: int) -> np.ndarray:
+    """False for rows of ``regions`` that lack more of the item's runs of characters than ``most`` edits can change."""
+    own, times = np.unique(_grams(item), return_counts=True)
+    nth = np.full(1 << 16, len(own))
+    nth[own] = np.arange(len(own))
+    held = np.zeros((len(regions), len(own) + 1), dtype=bool)
+    held[np.arange(len(regions))[:, None], nth[_grams(regions)]] = True
+    return held[:, :-1] @ times >= len(item) - GRAM + 1 - GRAM * most
+
+
+def _candidates(words: Words, data: np.ndarray, items: _Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, item, start): where items would begin whose windows agree with those of a chunk of texts in a sample."""
+    owner, out = words.text_index(), [np.empty((3, 0), dtype=np.int64)]
+    for a in range(0, len(words) if items.windows else 0, _BLOCK):
+        start, text = words.start[a : a + _BLOCK], owner[a : a + _BLOCK]
+        keys = sample_keys(data, start, items.moves, items.weights)
+        maybe = items.seen[keys & len(items.seen) - 1]
+        for key, hit, (held, item, offset) in zip(keys, maybe, items.windows):
+            at = np.flatnonzero(hit)
+            low, high = np.searchsorted(held, key[at], "left"), np.searchsorted(held, key[at], "right")
+            times = high - low
+            entry = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            at = np.repeat(at, times)
+            out.append(np.stack([text[at], item[entry], start[at] - offset[entry]]))
+    return tuple(np.unique(np.concatenate(out, axis=1), axis=1))
+
+
 def _found(words: Words, items: _Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, item, edits) of items that texts of a chunk hold; one entry for each text and item."""
-    runs, at = _runs(words)
-    low, high = np.searchsorted(items.runs, runs, "left"), np.searchsorted(items.runs, runs, "right")
-    hit = np.flatnonzero(high > low)
-    times = (high - low)[hit]
-    entry = np.repeat(low[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    word = np.repeat(at[hit], times)
-    item, text = items.item[entry], words.text_index()[word]
-    offsets, data = words.texts.offsets, _plain(words.texts.data)
-    start = np.maximum(words.start[word] - items.offset[entry], offsets[text])
-    item, start, text = np.unique(np.stack([item, start, text]), axis=1)
-    alike = np.zeros(len(item), dtype=bool)
-    for a in range(0, len(item), 8192):
-        j = item[a : a + 8192]
-        seen = sampled(data, start[a : a + 8192], items.sizes[j], items.moves, items.places[j])
-        alike[a : a + 8192] = (seen == items.samples[j]).all(axis=2).any(axis=1)
-    item, start, text = item[alike], start[alike], text[alike]
-    out = []
-    for j in np.unique(item):
+    offsets, data = words.texts.offsets, np.append(_plain(words.texts.data), np.uint8(0))
+    text, item, start = _candidates(words, data, items)
+    best: dict[tuple[int, int], int] = {}
+    for j in np.unique(item).tolist():
         own = items.texts[j]
-        s, t = start[item == j], text[item == j]
+        t, s = text[item == j], start[item == j]
         size, most = len(own), int(MOST_EDITS * len(own))
-        same = s + size <= offsets[t + 1]
-        same[same] = (data[s[same][:, None] + np.arange(size)] == own).all(axis=1)
-        out += [(x, int(j), 0) for x in t[same].tolist()]
-        s, t = s[~same], t[~same]
-        for a in range(0, len(s), 512):
-            first, last = s[a : a + 512] - most, offsets[t[a : a + 512] + 1]
-            columns = first[:, None] + np.arange(size + 2 * most)
-            inside = (columns >= offsets[t[a : a + 512]][:, None]) & (columns < last[:, None])
-            edits = edit_distances(own, np.where(inside, data[np.clip(columns, 0, len(data) - 1)], np.uint8(0)))
-            out += [(x, int(j), int(e)) for x, e in zip(t[a : a + 512].tolist(), edits.tolist()) if e <= most]
-    best: dict[tuple[int, int], int] = {}
-    for x, j, e in out:
-        best[x, j] = min(e, best.get((x, j), e))
+        same = (s >= offsets[t]) & (s + size <= offsets[t + 1])
+        for a in range(0, len(s), 4096):
+            at = a + np.flatnonzero(same[a : a + 4096])
+            same[at] = (data[s[at][:, None] + np.arange(size)] == own).all(axis=1)
+        if items.n_words[j] < LEAST_EDITED_WORDS:
+            before, after = (s == offsets[t]) | NOT_ALPHANUMERIC[data[s - 1]], (s + size == offsets[t + 1]) | NOT_ALPHANUMERIC[data[np.minimum(s + size, len(data) - 1)]]
+            best |= {(x, j): 0 for x in t[same & before & after].tolist()}
+            continue
+        best |= {(x, j): 0 for x in t[same].tolist()}
+        # Windows of one copy disagree by a few characters on where it begins: a region covers all that fall into one step.
+        step = max(1, most)
+        t, s = np.unique(np.stack([t, s // step * step])[:, ~np.isin(t, t[same])], axis=1)
+        columns = np.arange(-most, step + size + most)
+        block = max(1, (1 << 17) // len(columns))
+        for a in range(0, len(s) if most else 0, block):
+            x, at = t[a : a + block], s[a : a + block, None] + columns
+            inside = (at >= offsets[x][:, None]) & (at < offsets[x + 1][:, None])
+            regions = np.where(inside, data[np.clip(at, 0, len(data) - 1)], np.uint8(0))
+            likely = may_hold(own, regions, most)
+            x, edits = x[likely], edit_distances(own, regions[likely])
+            for k, e in zip(x[edits <= most].tolist(), edits[edits <= most].tolist()):
+                best[k, j] = min(e, best.get((k, j), e))
     keys = sorted(best)
     return np.array([k[0] for k in keys], np.int64), np.array([k[1] for k in keys], np.int64), np.array([best[k] for k in keys], np.int64)
 
 
 def _passes(docs: DataFrame, benchmark: DataFrame) -> list:
     """The items to look for, as broadcasts of a bounded size."""
-    rows = benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
-    starts = range(0, max(len(rows), 1), ITEMS_PER_PASS)
-    return [docs.sparkSession.sparkContext.broadcast(_items(rows[a : a + ITEMS_PER_PASS])) for a in starts]
+    share, held, size, out = docs.sparkSession.sparkContext.broadcast, [], 0, []
+    for row in benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
+        if held and size + len(row.text) > PASS_BYTES:
+            out.append(share(_items(held)))
+            held, size = [], 0
+        held.append(row)
+        size += len(row.text)
+    return [*out, share(_items(held))]
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``text`` contains no item (see :func:`find_items`)."""
+    """The rows of ``docs``, with all their columns, whose ``text`` contains no item (see :func:`find_items`).
+
+    Rows without text stay, and so do repeated rows without items.
+    """
     for shared in _passes(docs, benchmark):
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for part, texts in chunks(batches, "text", 4 << 20):
                 clean = np.ones(len(texts), dtype=bool)
-                clean[_found(texts.lowered().words(), shared.value)[0]] = False
+                clean[_found(texts.lowered().words(NOT_ALPHANUMERIC), shared.value)[0]] = False
                 yield part.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)
@@ -167,9 +217,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A-Z count as small letters and all white space as spaces.  ``edits`` is
     the least edit distance between the item and a part of the document.
-    ``row_key`` is ``xxhash64(doc_id, text)``.  Null texts contain nothing;
-    items of fewer than three words, and null ones, are not looked for.
-    Repeated rows are found as often as they come.  Benchmarks are small next
+    ``row_key`` is ``xxhash64(doc_id, text)``.  Null texts contain nothing, and
+    null items and those without letters or digits are in no text.  Items of one or two words are found
+    as exact copies between other words, longer ones with up to 15 % of their
+    characters edited.  Repeated rows are found as often as they come.  Benchmarks are small next
     to a corpus; a large one is looked for in several passes.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -179,7 +230,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for part, texts in chunks(batches, "text", 4 << 20):
-                text, item, edits = _found(texts.lowered().words(), shared.value)
+                text, item, edits = _found(texts.lowered().words(NOT_ALPHANUMERIC), shared.value)
                 ids = pa.array([shared.value.ids[j] for j in item], pa.int64())
                 columns = [part.column("doc_id").take(pa.array(text)), part.column("row_key").take(pa.array(text)), ids, pa.array(edits)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "item_id", "edits"])

@@ -238,6 +238,49 @@ def test_benchmark_items(spark, docs):
     assert found == {(1, 1, 1), (2, 1, 1), (3, 1, 1), (8, 1, 1)}
 
 
+def edited(text, share, random):
+    """``text`` with a share of its characters replaced, left out or followed by another."""
+    text = list(text)
+    for _ in range(int(share * len(text))):
+        i, char = random.integers(len(text)), "abcdefghij "[random.integers(11)]
+        text[i : i + 1] = [[char], [], [text[i], char]][random.integers(3)]
+    return "".join(text)
+
+
+def test_edited_benchmark_items(spark):
+    # Made-up items of 10 to 40 words, each edited and put between other words; all other documents are clean.
+    random = np.random.default_rng(8)
+    said = lambda n: " ".join("".join(chr(97 + c) for c in random.integers(0, 26, random.integers(2, 9))) for _ in range(n))
+    items = [said(n) for n in random.integers(10, 40, 60)]
+    rows = [(1000 * k + i, f"{said(50)} {edited(item, share, random)} {said(50)}") for k, share in enumerate((0, 0.05, 0.1, 0.14)) for i, item in enumerate(items)]
+    rows += [(9000 + i, said(150)) for i in range(100)]
+    read = lambda rows, names: spark.createDataFrame(rows, names)
+    found = decontamination.find_items(read(rows, "doc_id long, text string"), read(list(enumerate(items)), "item_id long, text string")).collect()
+    assert all(r.doc_id % 1000 == r.item_id and r.doc_id < 9000 for r in found)
+    assert [sum(r.doc_id // 1000 == k for r in found) >= least * len(items) for k, least in enumerate((1, 1, 0.95, 0.9))] == [True] * 4
+
+
+def test_runs_of_characters_rule_out_no_edited_copy():
+    random = np.random.default_rng(9)
+    for size in (9, 30, 200):
+        item = random.integers(97, 105, size).astype(np.uint8)
+        regions = np.stack([np.resize(np.frombuffer(edited(item.tobytes().decode(), share, random).encode(), np.uint8), size + 9) for share in random.random(200) / 3])
+        near = decontamination.edit_distances(item, regions) <= size // 7
+        assert near.any() and decontamination.may_hold(item, regions, size // 7)[near].all()
+
+
+def test_short_benchmark_items_and_long_documents(spark):
+    # Made-up texts; the last one has 2 MB.
+    texts = ["say Yes", "yesterday", "(yes)", "blue\nwhale.", "blue whales", None, "", "a b " * 500_000 + "blue whale"]
+    items = [(1, "yes"), (2, " Blue whale "), (3, ""), (4, None), (5, "x")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_items(table, benchmark).collect()}
+    assert found == {(0, 1, 0), (2, 1, 0), (3, 2, 0), (7, 2, 0)}
+    assert {r.doc_id for r in decontamination.without_items(table, benchmark).collect()} == {1, 4, 5, 6}
+    assert decontamination.without_items(table, benchmark.limit(0)).count() == len(texts)
+
+
 def test_conversations(spark):
     # Made-up chat turns: conversation 1 is an early snapshot of 2, and 3 equals 2.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yo"), (3, 0, "user", "hi"), (3, 1, "assistant", "yo"), (None, 0, "user", "?"), (4, 0, None, None)]
