@@ -11,6 +11,8 @@ the same normalisation:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,21 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_feed(spark, data_dir)
 
 
+#: Delivered lines for each task that works on whole keys.
+LINES_PER_TASK = 100_000
+
+
 def events(spark: SparkSession, data_dir: str, columns=TRIP_COLUMNS) -> DataFrame:
-    """Batch-unique lines: one row per (batch_seq, key), NULL keys left out."""
+    """Batch-unique lines: one row per (batch_seq, key), NULL keys left out.
+
+    Rows of a key lie together, dealt over a number of tasks that grows with
+    the feed.  What follows sorts and multiplies a key's rows where they lie,
+    so a task's memory would grow with the feed if the number stayed the same.
+    """
     lines = feed(spark, data_dir).select("key", "batch_seq", "line_no", *columns)
-    return B.batch_unique(lines).select("key", "batch_seq", *columns)
+    unique = B.batch_unique(lines).select("key", "batch_seq", *columns)
+    tasks = math.ceil(lines.count() / LINES_PER_TASK)
+    return unique if tasks < 2 else unique.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key")
 
 
 def null_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:

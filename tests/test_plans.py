@@ -11,6 +11,7 @@ from keyledger.plans import batch_tools as T
 from keyledger.plans import common as C
 from keyledger.plans import quality as Q
 from keyledger.plans import revisions as R
+from keyledger.plans import timelines
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -85,3 +86,20 @@ def test_a_dominant_key_is_split_when_lines_are_rejected(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def small_feed(spark, folder) -> str:
+    """Five batches of 400 trips each, the last but one delivered late."""
+    trips = "id % 400 AS key, CAST(100 + id DIV 400 AS INT) AS batch_seq, id AS line_no, timestamp_ntz'2024-01-01' AS tpep_dropoff_datetime"
+    spark.range(2000).selectExpr(*trips.split(", "), "1.0D AS trip_distance", "CAST(id AS DOUBLE) AS total_amount").write.parquet(f"{folder}/trip_feed.parquet")
+    late = "timestamp'2024-01-01' + make_dt_interval(IF(id = 3, 9, CAST(id AS INT))) AS delivered_at"
+    spark.range(5).selectExpr("CAST(100 + id AS INT) AS batch_seq", late, "'incremental' AS kind").write.parquet(f"{folder}/feed_batches.parquet")
+    return str(folder)
+
+
+def test_tasks_of_the_known_history_grow_with_the_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "LINES_PER_TASK", 100)
+    known = timelines.history_as_known(spark, small_feed(spark, tmp_path))
+    # A key's rows of batches 100 and 101 are known as open, then as closed; that of 102 is closed at 104, then at 103.
+    assert known.count() == 400 * (2 + 2 + 3 + 1 + 1)
+    assert len(known.inputFiles()) == 20
