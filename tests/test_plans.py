@@ -103,3 +103,11 @@ def test_tasks_of_the_known_history_grow_with_the_feed(spark, tmp_path, monkeypa
     # A key's rows of batches 100 and 101 are known as open, then as closed; that of 102 is closed at 104, then at 103.
     assert known.count() == 400 * (2 + 2 + 3 + 1 + 1)
     assert len(known.inputFiles()) == 20
+
+
+def test_tasks_of_the_history_without_late_batches_grow_with_the_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "LINES_PER_TASK", 100)
+    history = R.history_skip_late_batches(spark, small_feed(spark, tmp_path))
+    # Batch 103 is refused.
+    assert history.groupBy("effectiveDate").count().count() == 4 and history.count() == 1600
+    assert len(history.inputFiles()) >= 20
