@@ -12,15 +12,18 @@ is in it q times, as (n-gram, 1) to (n-gram, q), and a reader asks for level
 after level until one is missing, so a false answer is rare and mostly only one
 level off.  The others, whose number grows with the corpus, are answered to the
 groups that asked, one byte each; so no process holds more when the corpus grows.
+Each text is then stored with its words' counts and its pairs' and triples' levels.
 
 A token's probability mixes the share of its triple, its pair and its word;
-weights come from expectation maximisation on a bounded sample of training
-tokens.  Words never seen share the mass that absolute discounting frees.
+weights come from expectation maximisation over all training tokens, which are
+tallied by how the three shares relate, so that each round reads a small table.
+Words never seen share the mass that absolute discounting frees.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.text_arrays import Texts, mix, texts_of
+from keyledger.llm.text_arrays import Texts, chunks, mix
 from keyledger.sources.storage import materialize, run_folder
 
 #: The closing token of every text.
@@ -43,8 +46,14 @@ LEVEL_RATIO = 2**0.25
 #: Hash functions and bits per entry of the filter: one probe in about 1,700 for an absent entry is answered wrongly.
 PROBES, BITS_PER_ENTRY = 8, 16
 
-#: Training tokens from which the mixing weights are estimated, from each of a few groups of texts.
-SAMPLED_GROUPS, SAMPLED_TOKENS = 4, 25_000
+#: Training tokens are tallied together when their shares relate alike, up to this many steps for each doubling.
+TALLY_STEPS = 4
+
+#: Steps to either side of equal shares; more than any count of tokens needs.
+_MOST_STEPS = 50 * TALLY_STEPS
+
+#: N-grams that are looked up in the filter together.
+_LOOKUP = 1 << 18
 
 #: Bytes of text that ask for their n-grams together.
 GROUP_BYTES = 8 << 20
@@ -143,46 +152,49 @@ def _bounds(items: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(items >> np.uint64(1) >> np.uint64(63 - bits), np.arange(parts + 1, dtype=np.uint64))
 
 
-@dataclass(frozen=True)
-class _Asked:
-    """The tokens of a group of texts, and its distinct words and n-grams (hashes, ascending) with where each occurs."""
+def _distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and how often each occurs."""
+    x = np.sort(x)
+    first = np.flatnonzero(np.append(True, x[1:] != x[:-1])[: len(x)])
+    return x[first], np.diff(np.append(first, len(x)))
 
-    tokens: Tokens
-    words: np.ndarray
-    word_at: np.ndarray
-    found: list[tuple[np.ndarray, np.ndarray]]
-    ngrams: np.ndarray
-    ngram_at: np.ndarray
 
-    @classmethod
-    def by(cls, texts: Texts) -> _Asked:
-        tokens = tokens_of(texts)
-        found = ngrams_of(tokens)
-        return cls(tokens, *np.unique(tokens.hashes, return_inverse=True), found, *np.unique(np.concatenate([h for _, h in found]), return_inverse=True))
+def _parts(group: pa.Table) -> list[tuple[pa.RecordBatch, Tokens]]:
+    """A group of texts in parts of bounded size, so that only hashes are held for the whole group."""
+    return [(rows, tokens_of(texts)) for rows, texts in chunks(group.to_batches(), "text")]
 
 
-def _texts(group: pa.Table) -> Texts:
-    return texts_of(pa.concat_arrays(group.column("text").chunks))
+def _hashes(parts: list[tuple[pa.RecordBatch, Tokens]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and of all pairs and triples."""
+    return np.concatenate([t.hashes for _, t in parts]), np.concatenate([h for _, t in parts for _, h in ngrams_of(t)])
 
 
 def _requests(texts: DataFrame, parts: int) -> DataFrame:
     """Distinct words and n-grams of each group of texts with their counts in its training texts, cut into ``parts`` by hash."""
 
+    def learned_times(items: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        found, n = _distinct(learned)
+        times = np.zeros(len(items), dtype=np.uint32)
+        times[np.searchsorted(items, found)] = n
+        return times
+
     def ask(group: pa.Table) -> pa.Table:
-        asked = _Asked.by(_texts(group))
-        learned = np.repeat(group.column("learned").to_numpy(), np.diff(asked.tokens.bounds))
-        word_n = np.bincount(asked.word_at, weights=learned, minlength=len(asked.words)).astype(np.uint32)
-        in_training = np.concatenate([learned[at] for at, _ in asked.found])
-        ngram_n = np.bincount(asked.ngram_at, weights=in_training, minlength=len(asked.ngrams)).astype(np.uint32)
-        by_word, by_ngram = _bounds(asked.words, parts), _bounds(asked.ngrams, parts)
+        held = _parts(group)
+        learned = [np.repeat(rows.column("learned").to_numpy(zero_copy_only=False), np.diff(t.bounds)) for rows, t in held]
+        words, ngrams = _hashes(held)
+        of_words, of_ngrams = np.concatenate(learned), np.concatenate([x[at] for x, (_, t) in zip(learned, held) for at, _ in ngrams_of(t)])
+        of_words, of_ngrams = words[of_words], ngrams[of_ngrams]
+        (words, _), (ngrams, _) = _distinct(words), _distinct(ngrams)
+        word_n, ngram_n = learned_times(words, of_words), learned_times(ngrams, of_ngrams)
+        by_word, by_ngram = _bounds(words, parts), _bounds(ngrams, parts)
         used = np.flatnonzero(np.diff(by_word) + np.diff(by_ngram))
         cut = lambda x, bounds: pa.array([_packed(x[bounds[i] : bounds[i + 1]]) for i in used], pa.binary())
         columns = {
             "part": pa.array(used.astype(np.int32)),
             "asker": pa.array(np.full(len(used), group.column("asker")[0].as_py())),
-            "words": cut(asked.words, by_word),
+            "words": cut(words, by_word),
             "word_n": cut(word_n, by_word),
-            "ngrams": cut(asked.ngrams, by_ngram),
+            "ngrams": cut(ngrams, by_ngram),
             "ngram_n": cut(ngram_n, by_ngram),
         }
         return pa.table(columns)
@@ -190,12 +202,14 @@ def _requests(texts: DataFrame, parts: int) -> DataFrame:
     return texts.groupBy("asker").applyInArrow(ask, "part int, asker long, words binary, word_n binary, ngrams binary, ngram_n binary")
 
 
-def _added(items: list[bytes], n: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct items of all askers and their counts; for each request the place of its item; and where each asker's start."""
+def _added(items: list[bytes], n: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct items of all askers and their counts, and the items of each asker."""
     held = [_unpacked(x, np.uint64) for x in items]
-    item, at = np.unique(np.concatenate(held), return_inverse=True)
-    counts = np.bincount(at, weights=np.concatenate([_unpacked(x, np.uint32) for x in n]), minlength=len(item)).astype(np.int64)
-    return item, counts, at, np.cumsum([0, *map(len, held)])
+    item, _ = _distinct(np.concatenate(held))
+    counts = np.zeros(len(item), dtype=np.int64)
+    for x, times in zip(held, n):
+        counts[np.searchsorted(item, x)] += _unpacked(times, np.uint32)
+    return item, counts, held
 
 
 _ANSWERS = "asker long, part int, words binary, levels binary, tokens long, types long, once long, twice long, ngrams binary, counts binary"
@@ -210,19 +224,18 @@ def _answers(requests: DataFrame, least: int) -> DataFrame:
 
     def answer(part: pa.Table) -> pa.Table:
         column = lambda name: part.column(name).to_pylist()
-        _, word_n, word_at, by_word = _added(column("words"), column("word_n"))
-        ngrams, ngram_n, ngram_at, by_ngram = _added(column("ngrams"), column("ngram_n"))
+        words, word_n, words_of = _added(column("words"), column("word_n"))
+        ngrams, ngram_n, ngrams_of_asker = _added(column("ngrams"), column("ngram_n"))
         often = ngram_n >= least
         levels = np.where((ngram_n > 0) & ~often, levels_of(ngram_n, 1.0), 0).astype(np.uint8)
-        word_answers, levels = word_n[word_at], levels[ngram_at]
         askers, nth = column("asker"), part.column("part")[0].as_py()
         none = [None] * len(askers)
         sums = {"tokens": int(word_n.sum()), "types": int((word_n > 0).sum()), "once": int((word_n == 1).sum()), "twice": int((word_n == 2).sum())}
         columns = {
             "asker": pa.array([*askers, None], pa.int64()),
             "part": pa.array([nth] * (len(askers) + 1), pa.int32()),
-            "words": pa.array([*(_packed(word_answers[a:b]) for a, b in zip(by_word[:-1], by_word[1:])), None], pa.binary()),
-            "levels": pa.array([*(levels[a:b].tobytes() for a, b in zip(by_ngram[:-1], by_ngram[1:])), None], pa.binary()),
+            "words": pa.array([*(_packed(word_n[np.searchsorted(words, x)]) for x in words_of), None], pa.binary()),
+            "levels": pa.array([*(levels[np.searchsorted(ngrams, x)].tobytes() for x in ngrams_of_asker), None], pa.binary()),
             **{name: pa.array([*none, n], pa.int64()) for name, n in sums.items()},
             "ngrams": pa.array([*none, ngrams[often].tobytes()], pa.binary()),
             "counts": pa.array([*none, ngram_n[often].tobytes()], pa.binary()),
@@ -232,37 +245,71 @@ def _answers(requests: DataFrame, least: int) -> DataFrame:
     return requests.groupBy("part").applyInArrow(answer, _ANSWERS)
 
 
+def _counted(texts: DataFrame, answers: DataFrame, frequent: LogFrequencyFilter, rare: int, kind: type) -> DataFrame:
+    """Each text with a number for each token: its word's count, and the levels of the pair and triple that it ends.
+
+    Levels up to ``rare`` are those of the answers, higher ones those of the
+    filter, counted on.  Word counts are of type ``kind``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def cells(x: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        offsets = (bounds * x.itemsize).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(x)]).cast(pa.binary())
+
+    def count(group: pa.Table, answers: pa.Table) -> pa.Table:
+        held, answers = _parts(group), answers.sort_by("part")
+        (words, _), (ngrams, _) = map(_distinct, _hashes(held))
+        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("words").to_pylist()]).astype(kind)
+        levels = np.frombuffer(b"".join(answers.column("levels").to_pylist()), dtype=np.uint8).copy()
+        for a in range(0, len(levels), _LOOKUP):
+            asked = a + np.flatnonzero(levels[a : a + _LOOKUP] == 0)
+            found = shared.value.levels(ngrams[asked])
+            levels[asked] = np.where(found > 0, rare + found, 0)
+        out = []
+        for rows, tokens in held:
+            ends = np.zeros((2, len(tokens.hashes)), dtype=np.uint8)
+            for row, (at, hashes) in zip(ends, ngrams_of(tokens)):
+                row[at] = levels[np.searchsorted(ngrams, hashes)]
+            columns = [counts[np.searchsorted(words, tokens.hashes)], *ends]
+            out.append(pa.table([rows.column("doc_id"), rows.column("learned"), *(cells(x, tokens.bounds) for x in columns)], ["doc_id", "learned", "words", "pairs", "triples"]))
+        return pa.concat_tables(out)
+
+    schema = "doc_id long, learned boolean, words binary, pairs binary, triples binary"
+    return texts.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(count, schema)
+
+
 @dataclass(frozen=True)
 class Model:
-    """What every task needs to score texts; ``tokens`` and ``types`` are those of all training texts."""
+    """What scores counted texts; ``tokens`` and ``types`` are those of all training texts, ``counts`` those of each level."""
 
     tokens: int
     types: int
     discount: float
-    frequent: LogFrequencyFilter
+    counts: np.ndarray
+    kind: type
     pair_weights: tuple[float, float] = (1.0, 0.0)
     triple_weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
-    def shares(self, asked: _Asked, answers: pa.Table, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word counts, and for each token the shares of word, pair and triple and what its history allows.
+    def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """Counted texts in parts of bounded size: rows, bounds of their tokens, word counts, and counts of pairs and triples."""
+        for rows, words in chunks(batches, "words"):
+            levels = [np.frombuffer(b"".join(rows.column(c).to_pylist()), dtype=np.uint8) for c in ("pairs", "triples")]
+            yield rows, words.offsets // np.dtype(self.kind).itemsize, words.data.view(self.kind).astype(np.int64), self.counts[np.stack(levels)]
+
+    def shares(self, bounds: np.ndarray, counts: np.ndarray, ngrams: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """For each token the shares of word, pair and triple and what its history allows.
 
         ``own`` is 1 to leave the token itself out of all counts.
         """
-        answers, tokens = answers.sort_by("part"), asked.tokens
-        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("words").to_pylist()])[asked.word_at]
-        levels = np.frombuffer(b"".join(answers.column("levels").to_pylist()), dtype=np.uint8)
-        held, open_ = counts_of(levels, 1.0), np.flatnonzero(levels == 0)
-        held[open_] = self.frequent.count(self.frequent.levels(asked.ngrams[open_]))
-        held = np.ceil(held - 1e-6)[asked.ngram_at]
-        pair, triple = np.zeros((2, len(tokens.hashes)))
-        (second, _), (third, _) = asked.found
-        pair[second], triple[third] = held[: len(second)], held[len(second) :]
-        before = np.where(tokens.place > 0, np.append(0, counts[:-1]), 0)
-        history = np.where(tokens.place > 1, np.append(0, pair[:-1]), 0)
+        place = np.arange(len(counts)) - np.repeat(bounds[:-1], np.diff(bounds))
+        pair, triple = ngrams
+        before = np.where(place > 0, np.append(0, counts[:-1]), 0)
+        history = np.where(place > 1, np.append(0, pair[:-1]), 0)
         share = lambda n, of: np.clip(np.divide(n - own, of - own, out=np.zeros(len(n)), where=of > own), 0, 1)
         unseen = self.discount * max(self.types, 1) / max(self.tokens, 1)
         word = np.where(counts > 0, np.maximum(counts - own - self.discount, 0) / max(self.tokens, 1), unseen)
-        return counts, np.stack([word, share(pair, before), share(triple, history)]), 1 * (before > 0) + (history > 0)
+        return np.stack([word, share(pair, before), share(triple, history)]), 1 * (before > 0) + (history > 0)
 
     def probabilities(self, shares: np.ndarray, kind: np.ndarray) -> np.ndarray:
         """The mixture of shares that each token's history allows."""
@@ -270,27 +317,40 @@ class Model:
         return (weights[kind].T * shares).sum(axis=0)
 
 
-def _weights(model: Model, texts: DataFrame, answers: DataFrame) -> Model:
-    """Mixing weights under which sampled training tokens are likeliest, each token left out of its own counts."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _weighted(model: Model, counted: DataFrame) -> Model:
+    """The model with the weights under which all training tokens are likeliest, each left out of its own counts.
 
-    def sample(group: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = _Asked.by(_texts(group))
-        _, shares, kind = shared.value.shares(asked, answers, own=1)
-        learned = np.flatnonzero(np.repeat(group.column("learned").to_numpy(), np.diff(asked.tokens.bounds)))
-        at = learned[:: max(1, math.ceil(len(learned) / SAMPLED_TOKENS))]
-        return pa.table({"kind": kind[at].astype(np.int64), "word": shares[0, at], "pair": shares[1, at], "triple": shares[2, at]})
-
-    few = lambda df: df.where(F.col("asker") < SAMPLED_GROUPS).groupBy("asker")
-    found = few(texts).cogroup(few(answers)).applyInArrow(sample, "kind long, word double, pair double, triple double").toArrow()
-    kind, shares = found.column("kind").to_numpy(), np.stack([found.column(c).to_numpy() for c in ("word", "pair", "triple")])
-    shares[0] = np.maximum(shares[0], 0.5 / max(model.tokens, 1))
-    fitted = []
+    Only the ratios of a token's shares matter.  Tokens are tallied by both
+    ratios, and each tally keeps the mean ratios of its tokens; the number of
+    tallies has a fixed bound.
+    """
+    side = 2 * _MOST_STEPS + 2
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, 2 * side * side))
+        for _, bounds, counts, ngrams in model.read(batches):
+            shares, kind = model.shares(bounds, counts, ngrams, own=1)
+            shares, kind = shares[:, kind > 0], kind[kind > 0]
+            ratios = shares[1:] / np.maximum(shares[0], 0.5 / max(model.tokens, 1))
+            ratios[1, kind == 1] = 0
+            steps = np.round(TALLY_STEPS * np.log2(ratios, out=np.zeros(ratios.shape), where=ratios > 0))
+            steps = np.where(ratios > 0, np.clip(steps, -_MOST_STEPS, _MOST_STEPS) + _MOST_STEPS + 1, 0).astype(np.int64)
+            at = ((kind - 1) * side + steps[0]) * side + steps[1]
+            for total, x in zip(sums, (None, *ratios)):
+                total += np.bincount(at, weights=x, minlength=len(total))
+        used = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *sums[:, used])], names=["tally", "n", "pair", "triple"])
+
+    tallies = counted.where("learned").mapInArrow(tally, "tally long, n double, pair double, triple double")
+    found = tallies.groupBy("tally").agg(*[F.sum(c).alias(c) for c in ("n", "pair", "triple")]).toArrow()
+    at, n, pair, triple = (found.column(c).to_numpy() for c in ("tally", "n", "pair", "triple"))
+    shares, fitted = np.stack([np.ones(len(n)), pair / n, triple / n]), []
     for parts in (2, 3):
-        x, weights = shares[:parts, kind == parts - 1], np.full(parts, 1 / parts)
+        mine = at // (side * side) == parts - 2
+        x, times, weights = shares[:parts, mine], n[mine], np.full(parts, 1 / parts)
         for _ in range(30 if x.shape[1] else 0):
             mixed = weights[:, None] * x
-            weights = (mixed / mixed.sum(axis=0)).mean(axis=1)
+            weights = (mixed / mixed.sum(axis=0)) @ times / times.sum()
         weights = np.maximum(weights, 0.01)
         fitted.append(tuple((weights / weights.sum()).tolist()))
     return replace(model, pair_weights=fitted[0], triple_weights=fitted[1])
@@ -305,8 +365,8 @@ def score(docs: DataFrame, learned: Column) -> tuple[DataFrame, Model]:
     added to every count, ``score`` the model's.  A null text counts as empty,
     which is one closing token; null ids and repeated rows are kept, other
     columns are ignored, and a null ``learned`` is false.  An empty table has
-    no scores.  Writes the answers to the texts' requests as a table under the
-    session's shared folder.
+    no scores.  Writes the answers to the texts' requests and the counted texts
+    as tables under the session's shared folder.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned, F.lit(False)).alias("learned"))
@@ -314,33 +374,37 @@ def score(docs: DataFrame, learned: Column) -> tuple[DataFrame, Model]:
     groups, parts = math.ceil(size / GROUP_BYTES) or 1, 1 << max(0, math.ceil(math.log2(max(1, size / COUNTED_BYTES))))
     least = max(2, math.ceil(size / FREQUENT_BYTES))
     texts = rows.withColumn("asker", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-    made = materialize(_answers(_requests(texts, parts), least), f"{run_folder(spark, 'lm-scoring')}/answers")
+    folder = run_folder(spark, "lm-scoring")
+    made = materialize(_answers(_requests(texts, parts), least), f"{folder}/answers")
     answers = made.where("asker is not null").select("asker", "part", "words", "levels")
 
     sums = made.where("asker is null").select("tokens", "types", "once", "twice", "ngrams", "counts").toArrow()
     tokens, types, once, twice = (sum(sums.column(c).to_pylist()) for c in ("tokens", "types", "once", "twice"))
     often = [np.frombuffer(b"".join(sums.column(c).to_pylist()), dtype=kind) for c, kind in (("ngrams", np.uint64), ("counts", np.int64))]
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    model = _weights(Model(tokens, types, discount, LogFrequencyFilter(*often, float(least))), texts, answers)
-    shared = spark.sparkContext.broadcast(model)
-
-    def run(group: pa.Table, answers: pa.Table) -> pa.Table:
-        asked, m = _Asked.by(_texts(group)), shared.value
-        counts, shares, kind = m.shares(asked, answers)
-        total = lambda x: np.diff(np.append(0, np.cumsum(x))[asked.tokens.bounds])
-        return pa.table(
-            {
-                "doc_id": group.column("doc_id"),
-                "learned": group.column("learned"),
-                "n_tokens": np.diff(asked.tokens.bounds),
+    frequent, rare = LogFrequencyFilter(*often, float(least)), int(levels_of(np.array(least - 1), 1.0))
+    counts = np.append(counts_of(np.arange(rare + 1), 1.0), frequent.count(np.arange(1, frequent.top + 1)))
+    kind = np.uint32 if tokens < 2**32 else np.uint64
+    counted = _counted(texts, answers, frequent, rare, kind)
+    counted.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/counted")
+    counted = spark.read.parquet(f"{folder}/counted")
+    model = _weighted(Model(tokens, types, discount, np.ceil(counts - 1e-6), kind), counted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds, counts, ngrams in model.read(batches):
+            total = lambda x: np.diff(np.append(0, np.cumsum(x))[bounds])
+            columns = {
+                "doc_id": rows.column("doc_id"),
+                "learned": rows.column("learned"),
+                "n_tokens": np.diff(bounds),
                 "n_known": total(counts > 0),
-                "base_score": total(np.log10((counts + 1) / (m.tokens + m.types + 1))),
-                "score": total(np.log10(m.probabilities(shares, kind))),
+                "base_score": total(np.log10((counts + 1) / (model.tokens + model.types + 1))),
+                "score": total(np.log10(model.probabilities(*model.shares(bounds, counts, ngrams)))),
             }
-        )
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
-    return texts.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(run, schema), model
+    return counted.mapInArrow(run, schema), model
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

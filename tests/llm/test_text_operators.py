@@ -216,6 +216,38 @@ def test_probabilities_of_the_language_model(spark):
         assert 0.5 < (10.0 ** np.array(following)).sum() < 1.05
 
 
+def likeliest_weights(texts, model):
+    """Mixing weights by expectation maximisation over each token of ``texts``, left out of its own counts."""
+    split = [[w.lower() for w in words(text)] + [b"\n"] for text in texts]
+    counts = Counter(tuple(t[i : i + n]) for t in split for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    rounded = lambda n: n if n < 2 else int(np.ceil(lm_scoring.counts_of(lm_scoring.levels_of(np.array(n), 2.0), 2.0) - 1e-6))
+    shares = {2: [], 3: []}
+    for t in split:
+        for i in range(1, len(t)):
+            n = lambda k, end=i + 1: counts[tuple(t[end - k : end])] if k == 1 else rounded(counts[tuple(t[end - k : end])])
+            ratio = lambda x, of: min((x - 1) / (of - 1), 1) if of > 1 else 0
+            word = max((n(1) - 1 - model.discount) / model.tokens, 0.5 / model.tokens)
+            shares[min(i, 2) + 1].append([word, ratio(n(2), n(1, i)), *([ratio(n(3), n(2, i))] if i > 1 else [])])
+    for x in map(np.array, shares.values()):
+        weights = np.full(x.shape[1], 1 / x.shape[1])
+        for _ in range(30):
+            weights = (weights * x / (x @ weights)[:, None]).mean(axis=0)
+        yield np.maximum(weights, 0.01) / np.maximum(weights, 0.01).sum()
+
+
+def test_mixing_weights_come_from_all_training_texts(spark, monkeypatch):
+    # Made-up texts: some repeat whole phrases, others are words in any order, so that a few groups of texts do not stand for all.
+    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", 400)
+    rng = np.random.default_rng(5)
+    phrases = [" ".join(f"w{i}" for i in rng.integers(0, 30, 12)) for _ in range(4)]
+    texts = [phrases[rng.integers(4)] if i % 3 else " ".join(f"w{i}" for i in rng.integers(0, 30, 40)) for i in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, model = lm_scoring.score(table, table.doc_id >= 0)
+    pairs, triples = likeliest_weights(texts, model)
+    assert model.pair_weights == pytest.approx(pairs, abs=0.01)
+    assert model.triple_weights == pytest.approx(triples, abs=0.01)
+
+
 def test_filter_levels():
     items = text_arrays.mix(np.arange(3000, dtype=np.uint64))
     counts = np.random.default_rng(2).integers(1, 1000, 3000)
