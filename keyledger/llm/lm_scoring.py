@@ -159,6 +159,13 @@ def _distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return x[first], np.diff(np.append(first, len(x)))
 
 
+def _places(items: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Where each of ``x`` is in ``items`` (ascending); looked up in order, which is faster in a long list."""
+    order, places = np.argsort(x), np.empty(len(x), dtype=np.int64)
+    places[order] = np.searchsorted(items, x[order])
+    return places
+
+
 def _parts(group: pa.Table) -> list[tuple[pa.RecordBatch, Tokens]]:
     """A group of texts in parts of bounded size, so that only hashes are held for the whole group."""
     return [(rows, tokens_of(texts)) for rows, texts in chunks(group.to_batches(), "text")]
@@ -270,8 +277,8 @@ def _counted(texts: DataFrame, answers: DataFrame, frequent: LogFrequencyFilter,
         for rows, tokens in held:
             ends = np.zeros((2, len(tokens.hashes)), dtype=np.uint8)
             for row, (at, hashes) in zip(ends, ngrams_of(tokens)):
-                row[at] = levels[np.searchsorted(ngrams, hashes)]
-            columns = [counts[np.searchsorted(words, tokens.hashes)], *ends]
+                row[at] = levels[_places(ngrams, hashes)]
+            columns = [counts[_places(words, tokens.hashes)], *ends]
             out.append(pa.table([rows.column("doc_id"), rows.column("learned"), *(cells(x, tokens.bounds) for x in columns)], ["doc_id", "learned", "words", "pairs", "triples"]))
         return pa.concat_tables(out)
 
