@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyledger.operators import batches as B
 from keyledger.operators import history as H
 from keyledger.operators import landing as LV
+from keyledger.operators.snapshots import bounded
 from keyledger.plans import common as C
 from keyledger.plans.replays import append_upserts
 from keyledger.plans.revisions import normalize_legacy
@@ -206,7 +207,7 @@ def upsert_changing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read()
     versions = list(enumerate(numbers, 1))
     places = local_table(spark, [(b, v) for v, b in versions], [("batch_seq", "INT"), ("_from", "INT")])
-    placed = later.join(places, "batch_seq").withColumnRenamed("batch_seq", "effectiveDate")
+    placed = later.join(bounded(places), "batch_seq").withColumnRenamed("batch_seq", "effectiveDate")
     rows = placed.unionByName(table.read().withColumn("_from", F.lit(0)), allowMissingColumns=True)
     by_key = Window.partitionBy("key").orderBy("_from")
     held = rows.select("*", F.last("_wide", ignorenulls=True).over(by_key).alias("_held"), F.lead("_from").over(by_key).alias("_to"))

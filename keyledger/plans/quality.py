@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators import batches as B
+from keyledger.operators.snapshots import bounded
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 
@@ -189,7 +190,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, days: int = 14) -> D
     )
     late = F.datediff(F.col("business_date"), F.to_date(F.col("tpep_dropoff_datetime"))) > F.lit(int(days))
     return (
-        lines.join(dates, "batch_seq", "left")
+        lines.join(bounded(dates), "batch_seq", "left")
         .groupBy("batch_seq", "business_date")
         .agg(
             F.count(F.lit(1)).alias("lines"),

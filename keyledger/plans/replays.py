@@ -94,7 +94,7 @@ def append_upserts(table: VersionedTable, rows: DataFrame, batches: Sequence[int
     if not create and min(batches) <= max(table.applied_batches(), default=min(batches) - 1):
         raise H.LateBatchError(f"batch {min(batches)} is not after the batches that {table.root} has")
     versions = [(b, number + i) for i, b in enumerate(batches)]
-    placed = rows.join(local_table(table.spark, versions, [("batch_seq", "INT"), ("version", "INT")]), "batch_seq")
+    placed = rows.join(bounded(local_table(table.spark, versions, [("batch_seq", "INT"), ("version", "INT")])), "batch_seq")
     ev, nulls = placed.where("key is not null"), placed.where("key is null")
     if not create:
         kept = table.read().select("key", F.col("effectiveDate").alias("batch_seq"), *C.TRIP_COLUMNS, F.lit(number).alias("version"))

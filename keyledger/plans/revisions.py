@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.expressions import parse_text_flag, parse_text_int_or_null
 from keyledger.operators import batches as B
 from keyledger.operators import history as H
-from keyledger.operators.snapshots import history_ranges, version_index
+from keyledger.operators.snapshots import bounded, history_ranges, version_index
 from keyledger.plans import common as C
 from keyledger.sources import storage, tables
 from keyledger.sources.versions import VersionedTable
@@ -218,7 +218,7 @@ def cumulative_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = C.applied_batches(spark, data_dir, with_empty=True)
     cums = batches.where("cumulative").select("batch_seq")
     first_cum = cums.agg(F.min("batch_seq")).first()[0]
-    at_cum = ev.join(cums.withColumn("_cum", F.lit(True)), "batch_seq", "left")
+    at_cum = ev.join(bounded(cums.withColumn("_cum", F.lit(True))), "batch_seq", "left")
     is_cum = F.col("_cum").isNotNull()
     shared = F.col("_prev_seq").isNotNull() & (F.col("_prev_next_cum") == F.col("batch_seq"))
     same = F.col("_prev_total_amount").eqNullSafe(F.col("total_amount"))
@@ -276,7 +276,8 @@ def history_skip_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     judged.where("refused").select("batch_seq", "delivered_at").write.mode("errorifexists").parquet(f"{run}/refused")
     accepted = judged.where(~F.col("refused")).select("batch_seq", "cumulative")
 
-    ev = C.events(spark, data_dir).join(accepted.select("batch_seq"), "batch_seq", "left_semi")
+    # Shuffled by batch, all lines of a cumulative batch would meet in one task.
+    ev = C.events(spark, data_dir).join(bounded(accepted.select("batch_seq")), "batch_seq", "left_semi")
     hist = H.build_history(ev, accepted, ["key"], C.TRACKED, C.TRIP_COLUMNS)
     versions = version_index(accepted.select("batch_seq"), ["batch_seq"])
     plan = [(r["version"], "create" if r["version"] == 0 else "merge", r["batch_seq"]) for r in versions.orderBy("version").collect()]

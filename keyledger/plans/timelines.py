@@ -104,8 +104,8 @@ def late_changes(events: DataFrame, deliveries: list[tuple]) -> DataFrame:
             scopes.append((late, True, late, cumulative))
     sets = local_table(spark, scopes, [("late_batch", "INT"), ("after", "BOOLEAN"), ("batch_seq", "INT"), ("cumulative", "BOOLEAN")])
     late = local_table(spark, carried, [("late_batch", "INT"), ("any_key", "BOOLEAN")])
-    scoped = events.join(sets.drop("cumulative"), "batch_seq").join(late, "late_batch")
-    keys = events.join(late.where("not any_key"), F.col("batch_seq") == F.col("late_batch")).select("late_batch", "key")
+    scoped = events.join(bounded(sets.drop("cumulative")), "batch_seq").join(bounded(late), "late_batch")
+    keys = events.join(bounded(late.where("not any_key")), F.col("batch_seq") == F.col("late_batch")).select("late_batch", "key")
     touched = scoped.where("any_key").unionByName(scoped.where("not any_key").join(keys, ["late_batch", "key"], "left_semi"))
     rows = H.build_histories(touched, sets, ["late_batch", "after"], ["key"], C.TRACKED, C.TRIP_COLUMNS)
     times = F.sum(F.when(F.col("after"), 1).otherwise(-1))
@@ -137,7 +137,7 @@ def histories_as_known(events: DataFrame, deliveries: list[tuple]) -> DataFrame:
     # Set d holds the batches delivered at place d or before.
     sets = batches.select("batch_seq", "cumulative", F.explode(F.sequence("_place", F.lit(len(times) - 1))).alias("_known"))
 
-    placed = events.join(batches.select("batch_seq", "_place"), "batch_seq")
+    placed = events.join(bounded(batches.select("batch_seq", "_place")), "batch_seq")
     cumulative = F.array(*[F.lit(p) for _, p, cum in listed if cum]).cast("array<int>")
     own = placed.groupBy("key").agg(F.collect_set("_place").alias("_own"), F.min("_place").alias("_first"))
     later = F.filter(cumulative, lambda p: p > F.col("_first"))

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from keyledger.operators import history as H
 from keyledger.plans import batch_tools as T
 from keyledger.plans import common as C
 from keyledger.plans import quality as Q
@@ -111,3 +112,27 @@ def test_tasks_of_the_history_without_late_batches_grow_with_the_feed(spark, tmp
     # Batch 103 is refused.
     assert history.groupBy("effectiveDate").count().count() == 4 and history.count() == 1600
     assert len(history.inputFiles()) >= 20
+
+
+@pytest.mark.parametrize(
+    "job, builder",
+    [
+        (R.history_skip_late_batches, "build_history"),
+        (timelines.late_batch_correction, "build_histories"),
+    ],
+)
+def test_lines_are_not_gathered_by_batch(spark, tmp_path, monkeypatch, job, builder):
+    """Lines meet the batch list by broadcast, also where Spark broadcasts nothing by itself."""
+    plans, build = [], getattr(H, builder)
+    monkeypatch.setattr(H, builder, lambda events, *rest, **named: plans.append(plan(events)) or build(events, *rest, **named))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        job(spark, small_feed(spark, tmp_path))
+    finally:
+        spark.conf.set(threshold, before)
+    for text in plans:
+        gathered = [line for line in text.splitlines() if line.strip().startswith("Arguments: hashpartitioning(batch_seq")]
+        assert "BroadcastHashJoin" in text and all("key" in line for line in gathered), gathered
+    assert plans
