@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyledger.operators.snapshots import bounded
+
 _PART_SHIFT = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
 
@@ -25,27 +27,33 @@ def with_position(
     name: str = "pos",
     start: int = 0,
     partitions: int | None = None,
+    within: Sequence[str] = (),
+    placed: bool = False,
 ) -> DataFrame:
     """Add ``name``: the row's position in ``order`` (ascending, NULLs first), from ``start``.
 
     Rows that tie on every order column get consecutive positions in an
-    unspecified order among themselves.
+    unspecified order among themselves.  ``within`` numbers the rows of each
+    group of these columns apart.  ``placed`` says that the rows already lie in
+    range partitions of ``order``, so that they need not move again.
     """
     cols = [F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged = df
+    if not placed:
+        ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     tagged = (
-        ranged.sortWithinPartitions(*cols)
+        ranged.sortWithinPartitions(*within, *cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright(F.col("_mid"), _PART_SHIFT).cast("int"))
     )
-    part = F.shiftright(F.col("_mid"), _PART_SHIFT)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), _PART_SHIFT)
+    counts = tagged.groupBy("_part", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *within, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_off"))
+    # Groups multiply the rows of this table, so its size has to be checked.
+    offsets = bounded(offsets.checkpoint(eager=True)) if within else F.broadcast(offsets)
     return (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_off") + local + F.lit(int(start))).cast("long"))
-        .drop("_part", "_off", "_mid")
+        tagged.join(offsets, ["_part", *within])
+        .withColumn(name, (F.col("_mid") + F.col("_off") + F.lit(int(start))).cast("long"))
+        .select(*df.columns, name)
     )

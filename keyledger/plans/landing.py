@@ -160,7 +160,7 @@ def upsert_landing_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = storage.materialize(rows.select("key", "batch_seq", *C.TRIP_COLUMNS), f"{run}/landing_rows")
     batches = sorted(r[0] for r in rows.select("batch_seq").distinct().collect())
     if batches:
-        append_upserts(table, rows, batches)
+        append_upserts(table, rows.where("key is not null"), rows.where("key is null"), batches)
     return table.read()
 
 

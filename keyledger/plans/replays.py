@@ -10,6 +10,7 @@ The tests check these closed forms against batch-by-batch folds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,45 +80,53 @@ def upsert_batches(spark: SparkSession, data_dir: str, path: str, first: int, la
     """
     wanted = F.col("batch_seq").between(first, last)
     nulls = C.null_key_lines(spark, data_dir).where(wanted).select("key", "batch_seq", *C.TRIP_COLUMNS)
-    rows = C.events(spark, data_dir).where(wanted).unionByName(nulls)
     table = VersionedTable(spark, path)
-    append_upserts(table, rows, range(first, last + 1), create)
+    append_upserts(table, C.events(spark, data_dir).where(wanted), nulls, range(first, last + 1), create)
     return table
 
 
-def append_upserts(table: VersionedTable, rows: DataFrame, batches: Sequence[int], create: bool = False) -> None:
-    """Upsert ``rows`` (key, batch_seq, trip columns; one per key and batch) batch by batch, written in one pass.
+def append_upserts(
+    table: VersionedTable, events: DataFrame, nulls: DataFrame, batches: Sequence[int], create: bool = False
+) -> None:
+    """Upsert ``events`` and ``nulls`` (key, batch_seq, trip columns) batch by batch, written in one pass.
 
-    Each of ``batches``, in ascending order, gives a version.
+    ``events`` hold one row per key and batch, ``nulls`` the rows without a
+    key.  They come apart, since a union would move events again that already
+    lie together by key.  Each of ``batches``, in ascending order, gives a version.
     """
     number = 0 if create else table.latest_version() + 1
     if not create and min(batches) <= max(table.applied_batches(), default=min(batches) - 1):
         raise H.LateBatchError(f"batch {min(batches)} is not after the batches that {table.root} has")
     versions = [(b, number + i) for i, b in enumerate(batches)]
-    placed = rows.join(bounded(local_table(table.spark, versions, [("batch_seq", "INT"), ("version", "INT")])), "batch_seq")
-    ev, nulls = placed.where("key is not null"), placed.where("key is null")
+    places = bounded(local_table(table.spark, versions, [("batch_seq", "INT"), ("version", "INT")]))
+    ev, loose = events.join(places, "batch_seq"), nulls.join(places, "batch_seq")
+    rows = C.stamped(upsert_ranges(ev, loose), extra=("_from", "_to"))
     if not create:
-        kept = table.read().select("key", F.col("effectiveDate").alias("batch_seq"), *C.TRIP_COLUMNS, F.lit(number).alias("version"))
-        nulls = nulls.unionByName(kept.where("key is null"))
-        # A key in the first new batch has no place for its earlier row.
-        old = kept.where("key is not null").join(ev.where(F.col("version") == number), "key", "left_anti")
-        ev = ev.unionByName(old)
+        # An earlier row lasts until its key comes again; a NULL key never does.
+        nth = F.row_number().over(Window.partitionBy("key").orderBy("version"))
+        again = ev.select("key", F.col("version").alias("_to"), nth.alias("_nth")).where("_nth = 1").drop("_nth")
+        kept = table.read().select(*C.TABLE_COLUMNS, F.lit(number).alias("_from")).join(again, "key", "left")
+        rows = rows.unionByName(kept.where(F.col("_to").isNull() | (F.col("_to") > number)))
     plan = [(v, "merge" if v else "create", b) for b, v in versions]
-    (table.create_ranged if create else table.append_ranged)(C.stamped(upsert_ranges(ev, nulls), extra=("_from", "_to")), plan)
+    (table.create_ranged if create else table.append_ranged)(rows, plan)
+
+
+#: Rows for each task that puts the rows of all versions in order.
+ROWS_PER_TASK = 500_000
 
 
 def versions_by_key(table: VersionedTable) -> DataFrame:
     """Every stored version sorted by key, then trip columns and batch: version, row_pos from 1, the row.
 
-    Rows are placed by range partitions of all versions together, so no task
-    has to sort a whole version.
+    A row that lasts over many versions is moved once, to its place among the
+    keys, and repeated there, so no task has to sort a whole version.  Any one
+    version's rows come out in their order.
     """
-    order = ["version", "key", *C.TRIP_COLUMNS, "effectiveDate"]
-    placed = with_position(table.read_versions(), order, name="_pos", start=1)
-    counts = table.log().select("version", "row_count")
-    before = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bounded(counts.select("version", F.coalesce(F.sum("row_count").over(before), F.lit(0)).alias("_before")))
-    return placed.join(offsets, "version").select("version", (F.col("_pos") - F.col("_before")).alias("row_pos"), *C.TABLE_COLUMNS)
+    order = ["key", *C.TRIP_COLUMNS, "effectiveDate"]
+    tasks = math.ceil(table.log().agg(F.sum("row_count")).first()[0] / ROWS_PER_TASK)
+    rows = table.read_versions(order=order, partitions=max(tasks, 1))
+    placed = with_position(rows, order, name="row_pos", start=1, within=["version"], placed=True)
+    return placed.select("version", "row_pos", *C.TABLE_COLUMNS)
 
 
 def resume_table_at_path(

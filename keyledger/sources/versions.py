@@ -307,17 +307,27 @@ class VersionedTable:
             out = out.unionByName(p)
         return out
 
-    def read_versions(self, below: int | None = None, version_col: str = "version") -> DataFrame:
+    def read_versions(
+        self, below: int | None = None, version_col: str = "version", order: Sequence[str] = (), partitions: int | None = None
+    ) -> DataFrame:
         """Every committed version under ``below`` (default: all) in one result, tagged by version.
 
         Copied versions are partitions of one directory, so the version
         filter prunes whole directories before any file is opened; ranged
-        rows are expanded over the wanted versions they span.
+        rows are expanded over the wanted versions they span.  With ``order``,
+        the result lies in ``partitions`` range partitions of these columns: a
+        row is moved there once, before it is expanded.
         """
         current = self._current()
         wanted = [e for e in current if below is None or e["version"] < below]
         if not wanted:
             raise VersionNotFoundError(f"no committed version of {self.root} below {below}")
+        if order:
+            newest = F.lit(wanted[-1]["version"])
+            rows = self.read_ranges().where(F.col("_from") <= newest).repartitionByRange(partitions, *order)
+            last = F.least(F.coalesce(F.col("_to") - F.lit(1), newest), newest)
+            held = F.explode(F.sequence("_from", last)).alias(version_col)
+            return rows.select(held, *[c for c in rows.columns if c not in ("_from", "_to")])
         parts = []
         for e in wanted:
             if e.get("layout") == "ranged":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -11,8 +12,10 @@ from keyledger.operators import history as H
 from keyledger.plans import batch_tools as T
 from keyledger.plans import common as C
 from keyledger.plans import quality as Q
+from keyledger.plans import replays
 from keyledger.plans import revisions as R
 from keyledger.plans import timelines
+from keyledger.sources.versions import VersionedTable
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -136,3 +139,21 @@ def test_lines_are_not_gathered_by_batch(spark, tmp_path, monkeypatch, job, buil
         gathered = [line for line in text.splitlines() if line.strip().startswith("Arguments: hashpartitioning(batch_seq")]
         assert "BroadcastHashJoin" in text and all("key" in line for line in gathered), gathered
     assert plans
+
+
+def test_a_resumed_table_moves_each_row_once(spark, tmp_path, monkeypatch):
+    """Upserts use the lines as they lie by key; rows reach their place by key before they are repeated for each version."""
+    monkeypatch.setattr(C, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(replays, "ROWS_PER_TASK", 100)
+    written, numbered = [], []
+    for name in ("create_ranged", "append_ranged"):
+        write = getattr(VersionedTable, name)
+        monkeypatch.setattr(VersionedTable, name, lambda t, df, *rest, _write=write: written.append(plan(df)) or _write(t, df, *rest))
+    place = replays.with_position
+    monkeypatch.setattr(replays, "with_position", lambda df, *rest, **named: numbered.append(plan(df)) or place(df, *rest, **named))
+    found = replays.resume_table_at_path(spark, small_feed(spark, tmp_path), f"{tmp_path}/table", 100, 103, 104)
+    assert found.count() == 400 * 5
+    for text in written:
+        assert set(re.findall(r"hashpartitioning\(key#\w+, (\d+)\)", text)) == {"20"}
+    tree, details = numbered[0].split("\n\n", 1)
+    assert tree.index("Generate") < tree.index("Exchange") and "rangepartitioning(key" in details

@@ -163,6 +163,28 @@ def test_a_resumed_table_has_versions_for_batches_without_lines(spark, sf001, tm
     assert len(got) == 40 and got[20] == got[19]
 
 
+def test_earlier_rows_last_until_their_key_comes_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replays, "ROWS_PER_TASK", 3)
+    at = dt.datetime(2026, 3, 1)
+    # Made-up lines. Key 1 comes again in the first new batch, 2 in a later one, 3 never, 4 is new; keyless lines stay.
+    sent = [(1, 100), (2, 100), (3, 100), (None, 100), (None, 100), (2, 101), (1, 102), (4, 102), (None, 102), (2, 103), (1, 103)]
+    lines = [(k, b, i, at, 1.0, None if i % 3 == 0 else float(i % 2)) for i, (k, b) in enumerate(sent)]
+    schema = "key BIGINT, batch_seq INT, line_no BIGINT, tpep_dropoff_datetime TIMESTAMP_NTZ, trip_distance DOUBLE, total_amount DOUBLE"
+    spark.createDataFrame(lines + lines[:5], schema).write.parquet(f"{tmp_path}/trip_feed.parquet")
+    got = replays.resume_table_at_path(spark, str(tmp_path), f"{tmp_path}/table", 100, 102, 103).collect()
+    expected, keyed, loose = [], {}, []
+    for version, batch in enumerate(range(100, 104)):
+        for k, b, _, _, _, amount in (r for r in lines if r[1] == batch):
+            if k is None:
+                loose.append((-1, amount is not None, amount or 0.0, b))
+            else:
+                keyed[k] = (k, amount is not None, amount or 0.0, b)
+        expected.append([(version, i, *r) for i, r in enumerate(sorted([*loose, *keyed.values()]), 1)])
+    row = lambda r: (r.version, r.row_pos, -1 if r.key is None else r.key, r.total_amount is not None, r.total_amount or 0.0, r.effectiveDate)
+    # A version's rows come out in their order.
+    assert [[row(r) for r in got if r.version == v] for v in range(4)] == expected
+
+
 def test_merge_methods_compared(spark, data_dir):
     feed, _ = _inputs(data_dir)
     history = {r["key"]: r for r in brute.close_insert_fold(feed, keep_key=False)[-1] if r["key"] is not None}
