late_batch_correction: move feed lines by key once for each history

Symptom: Finding what late batches change shuffled about five times the size of the feed.
Evidence: On 0.05 GB of input, 244 MB of shuffle were written and as much read. Each of the two histories moved all lines twice, by batch and key and then by key, and the search for the keys of late batches moved them again.
Fix: Lines go to their key's task once and are made unique there; keys with more lines than a task's share are made unique before they move. The late batches that carry a key are found where its lines lie. All jobs over keyed feed lines share the first part, for feeds of more than 100,000 lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 672 s, shuffle 2.44 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.38 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 211 -> 206 MB; at 6 GB of input CPU 3399 -> 2061 s, shuffle 14.96 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 8.27 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 1007 -> 268 MB; with hot keys, at 1 GB of input CPU 717 -> 661 s, shuffle 2.03 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.36 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 210 -> 204 MB.

@@ -118,7 +118,25 @@ def batch_unique(
     twice share ``(seq, line)`` and collapse into one.
     """
     not_null = lines.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else lines.dropna(subset=list(keys))
-    return keep_one(not_null, [seq, *keys], [line], keep="last")
+    return keep_one(not_null, [*keys, seq], [line], keep="last")
+
+
+#: The smallest share of the lines for which frequent keys are looked up, so that their list stays short.
+MIN_SHARE = 1e-4
+
+
+def gather_keys(lines: DataFrame, tasks: int, key: str = "key") -> DataFrame:
+    """Lines with a key, dealt over ``tasks`` so that all lines of a key lie together.
+
+    :func:`batch_unique` and windows by key then move nothing.  A key with
+    more lines than one task's share is made unique within its batches first,
+    where its lines lie, so that few of them move to its task.  The search
+    for such keys may name others too, which changes no result.
+    """
+    keyed = lines.where(F.col(key).isNotNull())
+    frequent = keyed.freqItems([key], max(1 / tasks, MIN_SHARE)).first()[0]
+    crowded = F.col(key).isin(frequent)
+    return batch_unique(keyed.where(crowded), [key]).unionByName(keyed.where(~crowded)).repartition(tasks, key)
 
 
 def null_key_lines(lines: DataFrame, key: str = "key", seq: str = "batch_seq", line: str = "line_no") -> DataFrame:

@@ -46,9 +46,10 @@ def events(spark: SparkSession, data_dir: str, columns=TRIP_COLUMNS) -> DataFram
     so a task's memory would grow with the feed if the number stayed the same.
     """
     lines = feed(spark, data_dir).select("key", "batch_seq", "line_no", *columns)
-    unique = B.batch_unique(lines).select("key", "batch_seq", *columns)
     tasks = math.ceil(lines.count() / LINES_PER_TASK)
-    return unique if tasks < 2 else unique.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key")
+    if tasks > 1:
+        lines = B.gather_keys(lines, max(tasks, spark.sparkContext.defaultParallelism))
+    return B.batch_unique(lines).select("key", "batch_seq", *columns)
 
 
 def null_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,9 +104,11 @@ def late_changes(events: DataFrame, deliveries: list[tuple]) -> DataFrame:
             scopes.append((late, True, late, cumulative))
     sets = local_table(spark, scopes, [("late_batch", "INT"), ("after", "BOOLEAN"), ("batch_seq", "INT"), ("cumulative", "BOOLEAN")])
     late = local_table(spark, carried, [("late_batch", "INT"), ("any_key", "BOOLEAN")])
-    scoped = events.join(bounded(sets.drop("cumulative")), "batch_seq").join(bounded(late), "late_batch")
-    keys = events.join(bounded(late.where("not any_key")), F.col("batch_seq") == F.col("late_batch")).select("late_batch", "key")
-    touched = scoped.where("any_key").unionByName(scoped.where("not any_key").join(keys, ["late_batch", "key"], "left_semi"))
+    # Found by key, where its lines already lie together; a join would move them again.
+    own = F.when(F.col("batch_seq").isin([b for b, cumulative in carried if not cumulative]), F.col("batch_seq"))
+    lines = events.withColumn("_own", F.collect_set(own).over(Window.partitionBy("key")))
+    scoped = lines.join(bounded(sets.drop("cumulative")), "batch_seq").join(bounded(late), "late_batch")
+    touched = scoped.where("any_key or array_contains(_own, late_batch)").drop("_own", "any_key")
     rows = H.build_histories(touched, sets, ["late_batch", "after"], ["key"], C.TRACKED, C.TRIP_COLUMNS)
     times = F.sum(F.when(F.col("after"), 1).otherwise(-1))
     found = rows.groupBy("late_batch", *C.TABLE_COLUMNS).agg(times.alias("_n")).where("_n <> 0")

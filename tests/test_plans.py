@@ -157,3 +157,14 @@ def test_a_resumed_table_moves_each_row_once(spark, tmp_path, monkeypatch):
         assert set(re.findall(r"hashpartitioning\(key#\w+, (\d+)\)", text)) == {"20"}
     tree, details = numbered[0].split("\n\n", 1)
     assert tree.index("Generate") < tree.index("Exchange") and "rangepartitioning(key" in details
+
+
+def test_late_changes_move_the_feed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "LINES_PER_TASK", 100)
+    plans, build = [], H.build_histories
+    monkeypatch.setattr(H, "build_histories", lambda *given, **named: plans.append(plan(build(*given, **named))) or build(*given, **named))
+    assert timelines.late_batch_correction(spark, small_feed(spark, tmp_path)).count() == 400 * 3
+    # Only keys that fill a task by themselves are grouped before all lines move by key.
+    moved = re.findall(r"Arguments: hashpartitioning\(([^)]*), \d+\)", plans[0])
+    by_key = sorted(re.sub(r"#\w+", "", columns) for columns in moved if "key" in columns)
+    assert by_key == ["key", "key, batch_seq"]
