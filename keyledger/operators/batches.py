sort_by_key: deal feed lines in key order, so that the sort moves nothing

Symptom: Putting the feed's history in key order shuffled two to three times the size of the feed and built the history twice.
Evidence: On 0.05 GB of input, 106 MB of shuffle were written and 146 MB read. Spark built the whole history once to find the ranges of the sort and again to fill them.
Fix: Lines are dealt over tasks in ascending ranges of keys before the history is built, so its rows already lie where the sort needs them. Other histories are dealt by hash as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 464 s, shuffle 1.09 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.99 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 2120 -> 1528 s, shuffle 6.68 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 5.94 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 582 -> 451 s, shuffle 0.94 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.98 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 201 -> 73 MB.

@@ -125,18 +125,20 @@ def batch_unique(
 MIN_SHARE = 1e-4
 
 
-def gather_keys(lines: DataFrame, tasks: int, key: str = "key") -> DataFrame:
+def gather_keys(lines: DataFrame, tasks: int, key: str = "key", in_order: bool = False) -> DataFrame:
     """Lines with a key, dealt over ``tasks`` so that all lines of a key lie together.
 
     :func:`batch_unique` and windows by key then move nothing.  A key with
     more lines than one task's share is made unique within its batches first,
     where its lines lie, so that few of them move to its task.  The search
-    for such keys may name others too, which changes no result.
+    for such keys may name others too, which changes no result.  ``in_order`` deals
+    the keys in ascending ranges, so that a later sort by key moves nothing either.
     """
     keyed = lines.where(F.col(key).isNotNull())
     frequent = keyed.freqItems([key], max(1 / tasks, MIN_SHARE)).first()[0]
     crowded = F.col(key).isin(frequent)
-    return batch_unique(keyed.where(crowded), [key]).unionByName(keyed.where(~crowded)).repartition(tasks, key)
+    few = batch_unique(keyed.where(crowded), [key]).unionByName(keyed.where(~crowded))
+    return few.repartitionByRange(tasks, key) if in_order else few.repartition(tasks, key)
 
 
 def null_key_lines(lines: DataFrame, key: str = "key", seq: str = "batch_seq", line: str = "line_no") -> DataFrame:

@@ -38,12 +38,12 @@ def with_position(
     range partitions of ``order``, so that they need not move again.
     """
     cols = [F.col(c).asc_nulls_first() for c in order]
-    ranged = df
-    if not placed:
-        ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    if partitions and not placed:
+        df, placed = df.repartitionByRange(partitions, *cols), True
+    # A global sort leaves rows where they are if they lie in ranges of the first order columns.
+    ranged = df.sortWithinPartitions(*within, *cols) if placed else df.orderBy(*cols)
     tagged = (
-        ranged.sortWithinPartitions(*within, *cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        ranged.withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
         .withColumn("_part", F.shiftright(F.col("_mid"), _PART_SHIFT).cast("int"))
     )

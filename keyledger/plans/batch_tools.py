@@ -118,7 +118,7 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows come out in that order: range partitions in sequence, each sorted.
     """
-    hist = C.feed_history(spark, data_dir)
+    hist = C.feed_history(spark, data_dir, in_order=True)
     out = with_position(hist, ["key", "effectiveDate"], name="row_pos", start=1)
     return out.select("row_pos", *C.TABLE_COLUMNS)
 

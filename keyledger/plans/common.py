@@ -38,7 +38,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 LINES_PER_TASK = 100_000
 
 
-def events(spark: SparkSession, data_dir: str, columns=TRIP_COLUMNS) -> DataFrame:
+def events(spark: SparkSession, data_dir: str, columns=TRIP_COLUMNS, in_order: bool = False) -> DataFrame:
     """Batch-unique lines: one row per (batch_seq, key), NULL keys left out.
 
     Rows of a key lie together, dealt over a number of tasks that grows with
@@ -48,7 +48,7 @@ def events(spark: SparkSession, data_dir: str, columns=TRIP_COLUMNS) -> DataFram
     lines = feed(spark, data_dir).select("key", "batch_seq", "line_no", *columns)
     tasks = math.ceil(lines.count() / LINES_PER_TASK)
     if tasks > 1:
-        lines = B.gather_keys(lines, max(tasks, spark.sparkContext.defaultParallelism))
+        lines = B.gather_keys(lines, max(tasks, spark.sparkContext.defaultParallelism), in_order=in_order)
     return B.batch_unique(lines).select("key", "batch_seq", *columns)
 
 
@@ -88,11 +88,19 @@ def applied_batches(spark: SparkSession, data_dir: str, with_empty: bool = False
 
 
 def feed_history(
-    spark: SparkSession, data_dir: str, tracked=TRACKED, columns=TRIP_COLUMNS, batches: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tracked=TRACKED,
+    columns=TRIP_COLUMNS,
+    batches: DataFrame | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Type 2 history of the whole feed (cumulative batches close missing keys)."""
+    """Type 2 history of the whole feed (cumulative batches close missing keys).
+
+    ``in_order`` prepares it for a sort by key, which then needs no shuffle of its own.
+    """
     return H.build_history(
-        events(spark, data_dir, columns),
+        events(spark, data_dir, columns, in_order),
         batches if batches is not None else applied_batches(spark, data_dir, with_empty=True),
         keys=["key"],
         tracked=tracked,

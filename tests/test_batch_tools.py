@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import brute
 import pyarrow.parquet as pq
+import pytest
 from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -113,7 +114,8 @@ def test_keep_one_null_keys_form_one_group(spark):
     assert first == {None: 10.0, 5: 1.0}
 
 
-def test_lines_gathered_by_key_give_the_same_events(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("in_order", [False, True])
+def test_lines_gathered_by_key_give_the_same_events(spark, tmp_path, monkeypatch, in_order):
     # Made-up lines: key 0 fills half of them, some have no key or amount, and a third are read twice.
     columns = ["IF(id % 2 = 0, 0, IF(id % 7 = 0, NULL, id % 90)) AS key", "CAST(100 + id DIV 500 AS INT) AS batch_seq", "id AS line_no"]
     values = ["timestamp_ntz'2024-01-01' AS tpep_dropoff_datetime", "1.0D AS trip_distance", "IF(id % 5 = 0, NULL, CAST(id AS DOUBLE)) AS total_amount"]
@@ -121,7 +123,7 @@ def test_lines_gathered_by_key_give_the_same_events(spark, tmp_path, monkeypatch
     lines.unionByName(lines.where("line_no % 3 = 0")).write.parquet(f"{tmp_path}/trip_feed.parquet")
     expected = C.events(spark, str(tmp_path)).collect()
     monkeypatch.setattr(C, "LINES_PER_TASK", 100)
-    gathered = C.events(spark, str(tmp_path))
+    gathered = C.events(spark, str(tmp_path), in_order=in_order)
     assert_same_rows(gathered, [r.asDict() for r in expected])
     homes = gathered.select("key", F.spark_partition_id().alias("task")).distinct()
     assert homes.count() == len({r.key for r in expected}) and homes.select("task").distinct().count() > 5

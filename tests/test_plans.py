@@ -168,3 +168,14 @@ def test_late_changes_move_the_feed_once(spark, tmp_path, monkeypatch):
     moved = re.findall(r"Arguments: hashpartitioning\(([^)]*), \d+\)", plans[0])
     by_key = sorted(re.sub(r"#\w+", "", columns) for columns in moved if "key" in columns)
     assert by_key == ["key", "key, batch_seq"]
+
+
+def test_the_sorted_history_moves_the_feed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "LINES_PER_TASK", 100)
+    given, place = [], T.with_position
+    monkeypatch.setattr(T, "with_position", lambda df, *rest, **named: given.append(df) or place(df, *rest, **named))
+    rows = T.sort_by_key(spark, small_feed(spark, tmp_path)).collect()
+    assert [r.row_pos for r in rows] == list(range(1, 2001))
+    assert [(r.key, r.effectiveDate) for r in rows] == [(key, batch) for key in range(400) for batch in range(100, 105)]
+    text = plan(given[0].orderBy("key", "effectiveDate"))
+    assert text.count("Arguments: rangepartitioning(") == 1 and not re.search(r"hashpartitioning\(key#\w+, \d", text)
